@@ -40,9 +40,11 @@ MESSAGE_COLUMNS = [
 class Equals:
     """Exact, case-sensitive, untrimmed text match."""
 
-    value: str
+    value: str | None
 
     def test(self, column: str) -> Column:
+        if self.value is None:
+            return F.lit(False)
         return F.col(column) == F.lit(self.value)
 
 
@@ -50,9 +52,11 @@ class Equals:
 class Like:
     """Mail-index LIKE match (see ``mailsift.functions.patterns``)."""
 
-    pattern: str
+    pattern: str | None
 
     def test(self, column: str) -> Column:
+        if self.pattern is None:
+            return F.lit(False)
         return like(column, self.pattern)
 
 

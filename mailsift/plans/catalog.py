@@ -64,6 +64,18 @@ def _scope(t: MailTables, pattern: str = SCOPE) -> DataFrame:
     return distinct_messages(in_scope(t.messages, t.mailboxes, pattern))
 
 
+# ---------------------------------------------------------------- reading
+
+
+def scan_mail_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Read all seven tables with declared schemas, checking every one, and
+    return the messages table exactly as stored (repeats, nulls and raw
+    text kept)."""
+    from mailsift.sources.tables import scan_mail_tables as scan
+
+    return scan(spark, root, report=True).messages
+
+
 # ---------------------------------------------------------------- selection
 
 
@@ -460,3 +472,116 @@ def store_overview(spark: SparkSession, root: str) -> DataFrame:
         "store_id", "rows", "messages", "mailboxes", "pending",
         (F.col("pending") > 0).alias("blocked"), "in_scope", "surplus",
     )
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def validate_mail_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Data problems per table, store and kind; message rows that cannot be
+    routed (NULL or dangling folder) are written to a quarantine folder."""
+    from mailsift.operators import quality
+
+    t = _tables(spark, root, "messages", "mailboxes", "addresses", "subjects")
+    quality.unroutable_messages(t.messages, t.mailboxes).write.mode("errorifexists").parquet(
+        new_work_dir(spark, "quarantine")
+    )
+    return quality.validate_tables(t.messages, t.mailboxes, t.addresses, t.subjects)
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Message references to no folder, address or subject of their store."""
+    from mailsift.operators import quality
+
+    t = _tables(spark, root, "messages", "mailboxes", "addresses", "subjects")
+    return quality.orphan_references(t.messages, t.mailboxes, t.addresses, t.subjects)
+
+
+def address_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Sender addresses differing only in case or surrounding white space."""
+    from mailsift.operators import quality
+
+    t = _tables(spark, root, "messages", "addresses")
+    return quality.address_variants(t.messages, t.addresses)
+
+
+def sender_domain_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per sender domain per store over the whole table."""
+    from mailsift.operators import quality
+
+    t = _tables(spark, root, "messages", "addresses")
+    return quality.sender_domains(t.messages, t.addresses)
+
+
+def ambiguous_mailbox_names(spark: SparkSession, root: str) -> DataFrame:
+    """Folder names used twice or more in one account of a store."""
+    from mailsift.operators import quality
+
+    return quality.ambiguous_names(_tables(spark, root, "mailboxes").mailboxes)
+
+
+def mailbox_name_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Account and display name derived from each folder URL, compared with
+    the stored values."""
+    from mailsift.operators import quality
+
+    t = _tables(spark, root, "mailboxes", "accounts")
+    return quality.resolve_folder_names(t.mailboxes, t.accounts)
+
+
+# ---------------------------------------------------------------- saved rules
+
+
+def rule_sanity_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Per saved rule and store: folders exist? same folder? trash in scope?"""
+    from mailsift.plans import rulebook
+
+    t = _tables(spark, root, "cleanup_rules", "mailboxes")
+    return rulebook.rule_sanity_checks(t.cleanup_rules, t.mailboxes)
+
+
+def cleanup_rules_preview(spark: SparkSession, root: str) -> DataFrame:
+    """For every saved rule, candidates per store on the current table."""
+    from mailsift.plans import rulebook
+
+    t = _tables(spark, root, "cleanup_rules", "messages", "mailboxes", "addresses", "subjects",
+                "local_message_actions")
+    return rulebook.cleanup_rules_preview(t, rulebook.saved_rules(t.cleanup_rules))
+
+
+def rule_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Messages selected by two or more saved delete or move rules."""
+    from mailsift.plans import rulebook
+
+    t = _tables(spark, root, "cleanup_rules", "messages", "mailboxes", "addresses", "subjects")
+    return rulebook.rule_overlap(t, rulebook.saved_rules(t.cleanup_rules))
+
+
+def apply_cleanup_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Run the saved non-dry-run rules in priority order; every action."""
+    from mailsift.plans import rulebook
+
+    t = _tables(spark, root, "cleanup_rules", "messages", "mailboxes", "addresses", "subjects",
+                "local_message_actions")
+    result = rulebook.apply_cleanup_rules(t, rulebook.saved_rules(t.cleanup_rules),
+                                          new_work_dir(spark, "rulebook"))
+    return result.actions
+
+
+def batch_rounds_until_empty(spark: SparkSession, root: str) -> DataFrame:
+    """The default delete job as repeated rounds of at most 50 per store.
+
+    A round takes each store's 50 lowest unhandled candidates of the current
+    snapshot.  Handled candidates never come back and nothing new enters
+    the scope during a run, so round ``r`` handles exactly batch ``r`` of
+    the one-pass numbering: the rounds are computed in one pass instead of
+    one Spark job per round.
+    """
+    t = _tables(spark, root, "messages", "mailboxes", "addresses", "local_message_actions")
+    actions = plan_actions(t, DEFAULT_DELETE)
+    return actions.groupBy("store_id").agg(
+        F.max("batch_no").cast("long").alias("rounds"),
+        F.count_if(F.col("status") == "moved").cast("long").alias("moved"),
+        F.count_if(F.col("status") == "skipped").cast("long").alias("skipped"),
+        F.count_if(F.col("status") == "failed").cast("long").alias("failed"),
+    )

@@ -74,6 +74,8 @@ def folder_plan(tables: MailTables, rule: Rule, gate: bool = True) -> DataFrame:
     target a candidate in each would get: (store_id, mailbox_id, status,
     to_mailbox_id)."""
     mailboxes, = tables.require("mailboxes")
+    if rule.store_id is not None:
+        mailboxes = mailboxes.where(F.col("store_id") == rule.store_id)
     targets = folder_targets(mailboxes, rule.source, rule.destination, rule.account)
     scope = mailboxes.where(like("url", rule.mailbox_like)).select("store_id", "mailbox_id")
     plan = targets.join(scope, ["store_id", "mailbox_id"], "left_semi")

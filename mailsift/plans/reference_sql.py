@@ -25,8 +25,8 @@ def _q(text: str) -> str:
 _MSG_COLS = "store_id, message_id, global_message_id, mailbox_id, sender_id, subject_id, date_received"
 
 
-def _scope_ctes(pattern: str = "%INBOX%") -> str:
-    return f"""m AS (SELECT DISTINCT {_MSG_COLS} FROM messages),
+def _scope_ctes(pattern: str = "%INBOX%", source: str = "messages") -> str:
+    return f"""m AS (SELECT DISTINCT {_MSG_COLS} FROM {source}),
 scope AS (
   SELECT m.* FROM m
   WHERE EXISTS (SELECT 1 FROM mailboxes b
@@ -166,6 +166,7 @@ def _job_sql(
     account: int = 1,
     gate: bool = True,
     dedup_refusal: bool = True,
+    source_table: str = "messages",
 ) -> str:
     """Action rows (store_id, message_id, from_mailbox_id, to_mailbox_id,
     batch_no, status) of one rule; deduplicate when ``sender`` is None."""
@@ -182,7 +183,7 @@ def _job_sql(
     if gate:
         preds.append("c.store_id NOT IN (SELECT store_id FROM local_message_actions)")
     where = " AND ".join(preds)
-    return f"""WITH {_scope_ctes(pattern)},
+    return f"""WITH {_scope_ctes(pattern, source_table)},
 cand AS (SELECT c.* FROM scope c WHERE {where}),
 src AS (SELECT store_id, count(*) AS n FROM mailboxes WHERE account_number = {account} AND name = {_q(source)} GROUP BY 1),
 dst AS (SELECT store_id, min(mailbox_id) AS id FROM mailboxes
@@ -307,3 +308,175 @@ SELECT u.store_id,
   (SELECT count(*) FROM scope c WHERE c.store_id = u.store_id)::BIGINT AS in_scope,
   (SELECT count(*) FROM scope c WHERE c.store_id = u.store_id AND {_surplus_pred('c')})::BIGINT AS surplus
 FROM {_STORES3} u"""
+
+
+# ------------------------------------------------------------------ data quality
+
+_M_DISTINCT = f"m AS (SELECT DISTINCT {_MSG_COLS} FROM messages)"
+
+VALIDATE_MAIL_TABLES_SQL = f"""WITH {_M_DISTINCT},
+p AS (
+  SELECT 'messages' AS table_name, store_id, 'repeated_row' AS problem,
+         count(*) - count(DISTINCT message_id) AS rows FROM messages GROUP BY store_id
+  UNION ALL SELECT 'messages', store_id, 'null_global_message_id', count(*) FILTER (WHERE global_message_id IS NULL) FROM m GROUP BY 2
+  UNION ALL SELECT 'messages', store_id, 'empty_global_message_id', count(*) FILTER (WHERE global_message_id = '') FROM m GROUP BY 2
+  UNION ALL SELECT 'messages', store_id, 'null_mailbox', count(*) FILTER (WHERE mailbox_id IS NULL) FROM m GROUP BY 2
+  UNION ALL SELECT 'messages', store_id, 'dangling_mailbox', count(*) FILTER (WHERE mailbox_id IS NOT NULL AND NOT EXISTS (
+      SELECT 1 FROM mailboxes b WHERE b.store_id = m.store_id AND b.mailbox_id = m.mailbox_id)) FROM m GROUP BY 2
+  UNION ALL SELECT 'messages', store_id, 'null_sender', count(*) FILTER (WHERE sender_id IS NULL) FROM m GROUP BY 2
+  UNION ALL SELECT 'messages', store_id, 'dangling_sender', count(*) FILTER (WHERE sender_id IS NOT NULL AND NOT EXISTS (
+      SELECT 1 FROM addresses a WHERE a.store_id = m.store_id AND a.address_id = m.sender_id)) FROM m GROUP BY 2
+  UNION ALL SELECT 'messages', store_id, 'null_subject', count(*) FILTER (WHERE subject_id IS NULL) FROM m GROUP BY 2
+  UNION ALL SELECT 'messages', store_id, 'dangling_subject', count(*) FILTER (WHERE subject_id IS NOT NULL AND NOT EXISTS (
+      SELECT 1 FROM subjects s WHERE s.store_id = m.store_id AND s.subject_id = m.subject_id)) FROM m GROUP BY 2
+  UNION ALL SELECT 'messages', store_id, 'null_date', count(*) FILTER (WHERE date_received IS NULL) FROM m GROUP BY 2
+  UNION ALL SELECT 'mailboxes', store_id, 'null_url', count(*) FILTER (WHERE url IS NULL) FROM mailboxes GROUP BY 2
+  UNION ALL SELECT 'mailboxes', store_id, 'null_name', count(*) FILTER (WHERE name IS NULL) FROM mailboxes GROUP BY 2
+  UNION ALL SELECT 'mailboxes', b.store_id, 'ambiguous_name', count(*) FROM mailboxes b
+      WHERE b.account_number IS NOT NULL AND b.name IS NOT NULL AND (
+        SELECT count(*) FROM mailboxes o WHERE o.store_id = b.store_id
+          AND o.account_number = b.account_number AND o.name = b.name) > 1 GROUP BY 2
+  UNION ALL SELECT 'addresses', store_id, 'null_address', count(*) FILTER (WHERE address IS NULL) FROM addresses GROUP BY 2
+  UNION ALL SELECT 'addresses', store_id, 'blank_address', count(*) FILTER (WHERE trim(address, ' \t\n\r' || chr(11) || chr(12) || chr(160) || chr(12288)) = '') FROM addresses GROUP BY 2
+  UNION ALL SELECT 'subjects', store_id, 'null_subject', count(*) FILTER (WHERE subject IS NULL) FROM subjects GROUP BY 2)
+SELECT table_name, store_id, problem, rows::BIGINT AS rows FROM p WHERE rows > 0"""
+
+ORPHAN_REFERENCES_SQL = f"""WITH {_M_DISTINCT}
+SELECT store_id, message_id, 'mailbox' AS reference, mailbox_id AS missing_id FROM m
+WHERE mailbox_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM mailboxes b WHERE b.store_id = m.store_id AND b.mailbox_id = m.mailbox_id)
+UNION ALL
+SELECT store_id, message_id, 'sender', sender_id FROM m
+WHERE sender_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM addresses a WHERE a.store_id = m.store_id AND a.address_id = m.sender_id)
+UNION ALL
+SELECT store_id, message_id, 'subject', subject_id FROM m
+WHERE subject_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM subjects s WHERE s.store_id = m.store_id AND s.subject_id = m.subject_id)"""
+
+_TRIM_WS = "' \t\n\r' || chr(11) || chr(12) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)"
+
+ADDRESS_VARIANTS_SQL = f"""WITH {_M_DISTINCT},
+n AS (SELECT store_id, address_id, address, lower(trim(address, {_TRIM_WS})) AS normal
+      FROM addresses WHERE address IS NOT NULL),
+g AS (SELECT store_id, normal, count(DISTINCT address) AS variants FROM n GROUP BY 1, 2 HAVING count(DISTINCT address) >= 2)
+SELECT g.store_id, g.normal, g.variants::BIGINT AS variants,
+  (SELECT count(*) FROM m WHERE m.store_id = g.store_id AND m.sender_id IN (
+     SELECT address_id FROM n WHERE n.store_id = g.store_id AND n.normal = g.normal))::BIGINT AS messages
+FROM g"""
+
+SENDER_DOMAIN_COUNTS_SQL = f"""WITH {_M_DISTINCT},
+d AS (SELECT m.store_id,
+        CASE WHEN strpos(a.address, '@') > 0
+             THEN lower(trim(regexp_extract(a.address, '@([^@]*)$', 1), {_TRIM_WS})) END AS domain
+      FROM m LEFT JOIN addresses a ON a.store_id = m.store_id AND a.address_id = m.sender_id)
+SELECT store_id, domain, count(*)::BIGINT AS messages FROM d GROUP BY 1, 2"""
+
+AMBIGUOUS_MAILBOX_NAMES_SQL = """SELECT store_id, account_number, name, count(*)::BIGINT AS folders,
+  min(mailbox_id) AS min_mailbox_id, max(mailbox_id) AS max_mailbox_id
+FROM mailboxes WHERE account_number IS NOT NULL AND name IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) >= 2"""
+
+MAILBOX_NAME_RESOLUTION_SQL = """WITH best AS (
+  SELECT b.store_id, b.mailbox_id, a.account_number, a.url_prefix,
+         row_number() OVER (PARTITION BY b.store_id, b.mailbox_id ORDER BY length(a.url_prefix) DESC) AS r
+  FROM mailboxes b JOIN accounts a ON a.store_id = b.store_id AND starts_with(b.url, a.url_prefix)),
+d AS (
+  SELECT b.store_id, b.mailbox_id, b.account_number AS stored_account, b.name AS stored_name,
+    x.account_number AS account_number,
+    CASE WHEN x.url_prefix IS NOT NULL THEN substr(b.url, length(x.url_prefix) + 1)
+         WHEN starts_with(b.url, 'local:///') THEN substr(b.url, 10) END AS raw_name
+  FROM mailboxes b LEFT JOIN (SELECT * FROM best WHERE r = 1) x USING (store_id, mailbox_id))
+SELECT store_id, mailbox_id, account_number::INTEGER AS account_number, url_decode(raw_name) AS name,
+  (account_number IS NOT DISTINCT FROM stored_account) AND (url_decode(raw_name) IS NOT DISTINCT FROM stored_name) AS agrees
+FROM d"""
+
+ESTIMATE_DISTINCT_EXACT_SQL = """SELECT store_id, count(DISTINCT global_message_id)::DOUBLE AS distinct_estimate,
+  count(*) AS copies FROM messages GROUP BY 1"""
+
+BATCH_ROUNDS_UNTIL_EMPTY_SQL = f"""WITH a AS ({DELETE_ACTIONS_SQL})
+SELECT store_id, max(batch_no)::BIGINT AS rounds,
+  count(*) FILTER (WHERE status = 'moved')::BIGINT AS moved,
+  count(*) FILTER (WHERE status = 'skipped')::BIGINT AS skipped,
+  count(*) FILTER (WHERE status = 'failed')::BIGINT AS failed
+FROM a GROUP BY 1"""
+
+
+# ------------------------------------------------------------------ saved rules
+
+def _rule_like(value: str, pattern: str) -> str:
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return f"translate({value}, '{upper}', '{upper.lower()}') LIKE translate({pattern}, '{upper}', '{upper.lower()}')"
+
+
+_RULE_STORES = """rs AS (
+  SELECT r.*, s.store_id AS target_store FROM cleanup_rules r
+  JOIN (SELECT DISTINCT store_id FROM mailboxes) s ON r.store_id IS NULL OR r.store_id = s.store_id
+  UNION ALL
+  SELECT r.*, r.store_id FROM cleanup_rules r
+  WHERE r.store_id IS NOT NULL AND r.store_id NOT IN (SELECT store_id FROM mailboxes))"""
+
+RULE_SANITY_CHECKS_SQL = f"""WITH {_RULE_STORES}
+SELECT rs.rule_id, rs.target_store AS store_id,
+  EXISTS (SELECT 1 FROM mailboxes b WHERE b.store_id = rs.target_store AND b.account_number = rs.account_number
+          AND b.name = rs.source_mailbox) AS source_exists,
+  EXISTS (SELECT 1 FROM mailboxes b WHERE b.store_id = rs.target_store AND b.account_number = rs.account_number
+          AND b.name = rs.destination_mailbox) AS destination_exists,
+  rs.source_mailbox = rs.destination_mailbox AS same_folder,
+  EXISTS (SELECT 1 FROM mailboxes b WHERE b.store_id = rs.target_store AND b.account_number = rs.account_number
+          AND b.name = rs.destination_mailbox AND {_rule_like('b.url', 'rs.mailbox_filter')}) AS destination_in_scope
+FROM rs"""
+
+
+def _rule_candidates_sql(gate: bool, jobs: tuple[str, ...]) -> str:
+    gate_pred = "AND rs.target_store NOT IN (SELECT store_id FROM local_message_actions)" if gate else ""
+    job_list = ", ".join(f"'{j}'" for j in jobs)
+    return f"""WITH {_M_DISTINCT}, {_RULE_STORES},
+r AS (SELECT * FROM rs WHERE job IN ({job_list}) AND source_mailbox <> destination_mailbox {gate_pred}
+      AND NOT (job = 'deduplicate' AND EXISTS (
+        SELECT 1 FROM mailboxes b WHERE b.store_id = rs.target_store AND b.account_number = rs.account_number
+          AND b.name = rs.destination_mailbox AND {_rule_like('b.url', 'rs.mailbox_filter')}))),
+sc AS (SELECT r.rule_id, r.job, r.sender_filter, r.sender_match, r.subject_filter, r.use_subject_filter, m.*
+       FROM r JOIN m ON m.store_id = r.target_store
+       WHERE EXISTS (SELECT 1 FROM mailboxes b WHERE b.store_id = m.store_id AND b.mailbox_id = m.mailbox_id
+                     AND {_rule_like('b.url', 'r.mailbox_filter')})),
+c AS (
+  SELECT sc.* FROM sc WHERE job = 'deduplicate' AND global_message_id IS NOT NULL AND EXISTS (
+    SELECT 1 FROM sc o WHERE o.rule_id = sc.rule_id AND o.store_id = sc.store_id
+      AND o.global_message_id = sc.global_message_id AND o.message_id < sc.message_id)
+  UNION ALL
+  SELECT sc.* FROM sc WHERE job <> 'deduplicate'
+    AND EXISTS (SELECT 1 FROM addresses a WHERE a.store_id = sc.store_id AND a.address_id = sc.sender_id
+                AND ((sc.sender_match = 'equals' AND a.address = sc.sender_filter)
+                     OR (sc.sender_match = 'like' AND {_rule_like('a.address', 'sc.sender_filter')})))
+    AND (NOT sc.use_subject_filter OR EXISTS (
+         SELECT 1 FROM subjects s WHERE s.store_id = sc.store_id AND s.subject_id = sc.subject_id
+           AND {_rule_like('s.subject', 'sc.subject_filter')})))"""
+
+
+CLEANUP_RULES_PREVIEW_SQL = (
+    _rule_candidates_sql(True, ("deduplicate", "delete", "move"))
+    + "\nSELECT rule_id, store_id, count(*)::BIGINT AS candidates FROM c GROUP BY 1, 2"
+)
+RULE_OVERLAP_SQL = _rule_candidates_sql(False, ("delete", "move")) + """,
+o AS (SELECT c.store_id, c.message_id, c.rule_id, r.priority FROM c JOIN cleanup_rules r USING (rule_id))
+SELECT store_id, message_id, count(*)::BIGINT AS rules,
+       arg_min(rule_id, priority::BIGINT * 1000000000 + rule_id) AS first_rule_id
+FROM o GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+
+# ------------------------------------------------------------------ scans, reruns and streams
+
+SCAN_MESSAGES_SQL = f"SELECT {_MSG_COLS} FROM messages"
+
+DELETE_RERUN_SUMMARY_SQL = _summary_sql(
+    _job_sql(sender=("like", "%example.com"), source_table=f"({WRITE_SNAPSHOT_SQL})")
+)
+
+INCREMENTAL_SURPLUS_SQL = f"WITH {_scope_ctes()} SELECT c.store_id, c.message_id FROM scope c WHERE {_surplus_pred('c')}"
+
+STREAMING_MAILBOX_COUNTS_SQL = f"""WITH {_M_DISTINCT}
+SELECT store_id, mailbox_id, count(*)::BIGINT AS messages FROM m GROUP BY 1, 2"""
+
+PENDING_ACTIONS_STREAM_SQL = """SELECT store_id, lower(action_type) AS action_kind, count(*)::BIGINT AS pending
+FROM (SELECT DISTINCT * FROM local_message_actions) GROUP BY 1, 2"""
+
+DRAIN_BACKLOG_SQL = f"""WITH a AS ({DELETE_ACTIONS_SQL})
+SELECT store_id, message_id, from_mailbox_id, to_mailbox_id, status FROM a"""

@@ -31,6 +31,7 @@ class Rule:
     destination: str = "Deleted Messages"
     account: int = 1
     dry_run: bool = False
+    store_id: str | None = None  # restrict the rule to one store
 
     def validate(self) -> "Rule":
         """Raise ``RuleRejected`` for a rule that cannot run safely."""
