@@ -51,6 +51,11 @@ class JobResult:
     summary: DataFrame
     refused: DataFrame
     before: DataFrame  # distinct input rows the snapshot is derived from
+    tables: MailTables
+
+    def summary_of(self, actions: DataFrame) -> DataFrame:
+        """The per-store summary computed from (written) action rows."""
+        return job_summary(self.tables, self.rule, actions)
 
 
 def refused_stores(mailboxes: DataFrame, rule: Rule) -> DataFrame:
@@ -123,17 +128,27 @@ def run_job(tables: MailTables, rule: Rule, batch_size: int = BATCH_SIZE) -> Job
     snapshot = distinct_messages(messages)
     if not rule.dry_run:
         snapshot = apply_moves(snapshot, actions)
+    # The summary needs statuses only, not batch numbers.
+    summary = job_summary(tables, rule, select_candidates(tables, rule))
+    refused = refused_stores(mailboxes, rule)
+    return JobResult(rule, actions, snapshot, summary, refused, distinct_messages(messages), tables)
+
+
+def job_summary(tables: MailTables, rule: Rule, actions: DataFrame) -> DataFrame:
+    """Outcome and totals per store: 'blocked', then 'refused' (deduplicate
+    scope covering the trash), 'no_matches' or 'done'."""
+    messages, mailboxes, lma = tables.require("messages", "mailboxes", "local_message_actions")
     universe = store_universe(messages, mailboxes, lma)
     summary = run_summary(actions, universe, blocked_stores(lma))
-    refused = refused_stores(mailboxes, rule)
-    if rule.job == "deduplicate":
-        summary = summary.join(refused.withColumn("_refused", F.lit(True)), "store_id", "left").select(
-            "store_id",
-            F.when(F.col("_refused") & (F.col("outcome") != "blocked"), F.lit("refused"))
-            .otherwise(F.col("outcome")).alias("outcome"),
-            "matched", "moved", "skipped", "failed",
-        )
-    return JobResult(rule, actions, snapshot, summary, refused, distinct_messages(messages))
+    if rule.job != "deduplicate":
+        return summary
+    refused = refused_stores(mailboxes, rule).withColumn("_refused", F.lit(True))
+    return summary.join(refused, "store_id", "left").select(
+        "store_id",
+        F.when(F.col("_refused") & (F.col("outcome") != "blocked"), F.lit("refused"))
+        .otherwise(F.col("outcome")).alias("outcome"),
+        "matched", "moved", "skipped", "failed",
+    )
 
 
 def _write_manifest(spark, path: str, payload: dict) -> None:
@@ -158,6 +173,6 @@ def write_job(result: JobResult, version_dir: str) -> dict[str, str]:
     if not result.rule.dry_run:
         paths["messages"] = f"{base}/messages"
         apply_moves(result.before, written).write.mode("errorifexists").parquet(paths["messages"])
-    result.summary.write.mode("errorifexists").parquet(paths["summary"])
+    result.summary_of(written).write.mode("errorifexists").parquet(paths["summary"])
     _write_manifest(spark, f"{base}/_manifest", {"rule": repr(result.rule), **paths})
     return paths

@@ -35,7 +35,7 @@ from mailsift.operators.selection import (
     matching_senders,
     matching_subjects,
 )
-from mailsift.plans.jobs import folder_plan, plan_actions
+from mailsift.plans.jobs import folder_plan, select_candidates
 from mailsift.plans.rules import Rule, RuleRejected
 from mailsift.sources.tables import MailTables
 
@@ -254,9 +254,9 @@ def apply_cleanup_rules(tables: MailTables, rules: list[SavedRule], work_dir: st
         current = base.join(moves, ["store_id", "message_id"], "left").withColumn(
             "mailbox_id", F.coalesce(F.col("_to"), F.col("mailbox_id"))
         ).select(*MESSAGE_COLUMNS)
-        actions = plan_actions(tables.replace(messages=current), saved.rule).select(
+        actions = select_candidates(tables.replace(messages=current), saved.rule).select(
             F.lit(saved.rule_id).cast("long").alias("rule_id"),
-            "store_id", "message_id", "from_mailbox_id", "to_mailbox_id", "status",
+            "store_id", "message_id", F.col("mailbox_id").alias("from_mailbox_id"), "to_mailbox_id", "status",
         )
         actions.write.mode("errorifexists").parquet(f"{work_dir}/actions/rule_id={saved.rule_id}")
         ran = True

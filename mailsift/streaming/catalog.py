@@ -41,7 +41,7 @@ def incremental_surplus_duplicates(spark: SparkSession, root: str) -> DataFrame:
     run = _run_dirs(spark, "surplus")
     tables = load_mail_tables(spark, root, ["mailboxes"])
     jobs.surplus_stream(jobs.table_stream(spark, root, "messages", 1), tables.mailboxes, "%INBOX%", run)
-    return spark.read.parquet(run.output).select("store_id", "message_id")
+    return jobs.current_surplus(spark, run)
 
 
 def drain_backlog(spark: SparkSession, root: str) -> DataFrame:

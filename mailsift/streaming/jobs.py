@@ -12,10 +12,10 @@ replaces its own output instead of adding to it.
   in update mode.  Each micro-batch writes the groups it changed; the
   current value of a group is its largest count written so far (counts
   only grow).
-* ``surplus_stream`` - keeps the set of redundant copies current.  State
-  per logical email is one number, the lowest id seen so far.  A new copy
-  above it is redundant at once; a new copy below it makes the previous
-  keeper redundant.  Each id is emitted exactly once.
+* ``surplus_stream`` - keeps the set of redundant copies current: new
+  distinct copies and per-batch lowest ids are appended per micro-batch,
+  and the current set is the copies that are not the lowest id of their
+  key so far.
 * ``drain_stream`` - applies a criteria rule to arriving messages against
   static lookups; the folder decision, scope and gate are those of the
   batch job.
@@ -24,12 +24,8 @@ replaces its own output instead of adding to it.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from mailsift.operators.reports import blocked_stores
 from mailsift.operators.selection import filter_sender, filter_subject, scope_folders
@@ -106,37 +102,47 @@ def latest_counts(spark: SparkSession, run: StreamRun, keys: list[str], value: s
 
 
 def surplus_stream(messages: DataFrame, mailboxes: DataFrame, pattern: str, run: StreamRun) -> None:
-    """Emit each redundant copy of the scope once, as soon as it is known."""
-
-    # Defined here so that it is shipped to the Python workers by value.
-    def surplus_updates(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        ids = pd.concat(list(batches), ignore_index=True)["message_id"]
-        old = state.get[0] if state.exists else None
-        low = int(ids.min())
-        keeper = low if old is None else min(old, low)
-        out = ids[ids != keeper].astype("int64").tolist()
-        if old is not None and old > keeper:
-            out.append(old)
-        state.update((keeper,))
-        yield pd.DataFrame({"store_id": [key[0]] * len(out), "message_id": pd.Series(out, dtype="int64")})
-
-    redundant = (
+    """Keep the inputs of the redundant-copy set current as rows arrive.
+
+    Each micro-batch of new distinct scope copies (streaming de-duplication
+    on the row identity, state in the checkpoint) is written twice, under
+    its batch id: the copies themselves (``output/copies``) and the lowest
+    id per logical email within the batch (``output/keepers``).  Because a
+    minimum only ever decreases, the current keeper of a key is the minimum
+    over all batches, and the current redundant copies are the copies that
+    are not a current keeper (``current_surplus``).  A copy with a lower id
+    arriving later thereby turns the earlier keeper into a redundant copy.
+    Everything stays in the JVM; per-batch work is proportional to the batch.
+    """
+    copies = (
         messages.join(scope_folders(mailboxes, pattern), ["store_id", "mailbox_id"], "left_semi")
         .where(F.col("global_message_id").isNotNull())
         .dropDuplicates(["store_id", "message_id"])
         .select("store_id", "global_message_id", "message_id")
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{run.output}/copies/batch_id={batch_id}")
+        batch.groupBy("store_id", "global_message_id").agg(F.min("message_id").alias("keeper_id")) \
+            .write.mode("overwrite").parquet(f"{run.output}/keepers/batch_id={batch_id}")
+
+    _run(copies.writeStream.outputMode("append").foreachBatch(write), run)
+
+
+def current_surplus(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Redundant copies as of the last completed micro-batch:
+    (store_id, message_id).  Anti-joined on the row identity of the keepers,
+    never on the (possibly hot) logical-email key."""
+    copies = spark.read.parquet(f"{run.output}/copies")
+    keepers = (
+        spark.read.parquet(f"{run.output}/keepers")
         .groupBy("store_id", "global_message_id")
-        .applyInPandasWithState(
-            surplus_updates,
-            "store_id string, message_id long",
-            "keeper long",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+        .agg(F.min("keeper_id").alias("message_id"))
+        .select("store_id", "message_id")
     )
-    _run(redundant.writeStream.format("parquet").option("path", run.output), run)
+    return copies.dropDuplicates(["store_id", "message_id"]).join(
+        keepers, ["store_id", "message_id"], "left_anti"
+    ).select("store_id", "message_id")
 
 
 # ------------------------------------------------------------------ applying a rule
