@@ -58,4 +58,4 @@ def like(value: Column | str, pattern: str | Column) -> Column:
     if isinstance(pattern, str):
         return _fold_column(v).like(spark_like_pattern(pattern))
     p = F.regexp_replace(_fold_column(pattern), r"\\", r"\\\\")
-    return _fold_column(v).like(p)
+    return F.like(_fold_column(v), p)

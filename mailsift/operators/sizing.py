@@ -1,0 +1,29 @@
+"""Broadcasting a lookup-derived table only behind a measured size bound.
+
+Without table statistics Spark estimates the size of a join between two
+lookups as the product of their sizes, so a small derived table (for
+example one row per folder with a move decision) can look bigger than
+``messages`` and Spark may choose to broadcast the *messages* side.
+``broadcast_if_small`` decides on a count instead of an estimate: it counts
+at most ``max_rows + 1`` rows of the (cheap, lookup-sized) table and marks
+it for broadcast only when it fits.  Beyond the bound nothing is forced and
+the join is planned as a shuffle join, where adaptive execution still
+splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a narrow lookup-derived table (a few ids and a status) that are
+# safe to ship to every executor: about 100 MB.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else
+    ``df`` unchanged.  Runs one small job (a bounded count)."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -37,6 +37,7 @@ from mailsift.operators.batches import BATCH_SIZE, assign_batches
 from mailsift.operators.duplicates import surplus_duplicates
 from mailsift.operators.reports import blocked_stores, run_summary, store_universe
 from mailsift.operators.selection import distinct_messages, filter_sender, filter_subject
+from mailsift.operators.sizing import broadcast_if_small
 from mailsift.plans.rules import Rule
 from mailsift.sources.tables import MailTables
 
@@ -97,7 +98,7 @@ def select_candidates(tables: MailTables, rule: Rule, gate: bool = True) -> Data
     """
     rule.validate()
     messages, = tables.require("messages")
-    scoped = messages.join(folder_plan(tables, rule, gate), ["store_id", "mailbox_id"])
+    scoped = messages.join(broadcast_if_small(folder_plan(tables, rule, gate)), ["store_id", "mailbox_id"])
     if rule.job == "deduplicate":
         return surplus_duplicates(distinct_messages(scoped))
     addresses, = tables.require("addresses")

@@ -35,7 +35,8 @@ from mailsift.operators.selection import (
     matching_senders,
     matching_subjects,
 )
-from mailsift.plans.jobs import folder_plan, select_candidates
+from mailsift.operators.sizing import broadcast_if_small
+from mailsift.plans.jobs import select_candidates
 from mailsift.plans.rules import Rule, RuleRejected
 from mailsift.sources.tables import MailTables
 
@@ -93,38 +94,131 @@ def _union(parts: list[DataFrame], schema: str, spark: SparkSession) -> DataFram
     return reduce(DataFrame.unionByName, parts)
 
 
+# ------------------------------------------------------------------ per-rule folder decisions
+
+
+def _per_store_flags(mailboxes: DataFrame, rules: list[tuple[int, Rule]]) -> DataFrame:
+    """One aggregate over ``mailboxes`` giving, per store and rule, whether
+    the source exists, the lowest destination id and whether a destination
+    folder lies inside the rule's scope."""
+    aggs = []
+    for rid, rule in rules:
+        acct = F.col("account_number") == F.lit(rule.account)
+        src = F.coalesce(acct & (F.col("name") == F.lit(rule.source)), F.lit(False))
+        dst = F.coalesce(acct & (F.col("name") == F.lit(rule.destination)), F.lit(False))
+        aggs += [
+            F.max(src).alias(f"_src_{rid}"),
+            F.max(dst).alias(f"_dst_{rid}"),
+            F.min(F.when(dst, F.col("mailbox_id"))).alias(f"_dest_id_{rid}"),
+            F.max(dst & F.coalesce(like("url", rule.mailbox_like), F.lit(False))).alias(f"_dst_in_scope_{rid}"),
+        ]
+    return mailboxes.groupBy("store_id").agg(*aggs)
+
+
+def rule_folder_table(tables: MailTables, rules: list[SavedRule], gate: bool) -> DataFrame:
+    """(rule_id, store_id, mailbox_id, status, to_mailbox_id) for every rule
+    and every folder in its scope, from one aggregate and one join over
+    ``mailboxes``: the rule-tagged counterpart of ``jobs.folder_plan``."""
+    mailboxes, = tables.require("mailboxes")
+    live = [(r.rule_id, r.rule) for r in rules if r.rule is not None]
+    joined = mailboxes.join(_per_store_flags(mailboxes, live), "store_id")
+    entries = []
+    for rid, rule in live:
+        in_scope = F.coalesce(like("url", rule.mailbox_like), F.lit(False))
+        if rule.store_id is not None:
+            in_scope = in_scope & (F.col("store_id") == F.lit(rule.store_id))
+        if rule.job == "deduplicate":
+            in_scope = in_scope & ~F.col(f"_dst_in_scope_{rid}")
+        is_source = F.coalesce(
+            (F.col("account_number") == F.lit(rule.account)) & (F.col("name") == F.lit(rule.source)), F.lit(False)
+        )
+        status = (
+            F.when(~F.col(f"_src_{rid}") | F.col(f"_dest_id_{rid}").isNull(), F.lit("failed"))
+            .when(is_source, F.lit(MOVED))
+            .otherwise(F.lit("skipped"))
+        )
+        entries.append(F.struct(
+            F.lit(rid).cast("long").alias("rule_id"),
+            in_scope.alias("in_scope"),
+            status.alias("status"),
+            F.when(status == MOVED, F.col(f"_dest_id_{rid}")).alias("to_mailbox_id"),
+        ))
+    if not entries:
+        return mailboxes.sparkSession.createDataFrame(
+            [], "rule_id long, store_id string, mailbox_id long, status string, to_mailbox_id long")
+    table = (
+        joined.select("store_id", "mailbox_id", F.explode(F.array(*entries)).alias("e"))
+        .where(F.col("e.in_scope"))
+        .select("e.rule_id", "store_id", "mailbox_id", "e.status", "e.to_mailbox_id")
+    )
+    if gate:
+        lma, = tables.require("local_message_actions")
+        table = table.join(lma.select("store_id").distinct(), "store_id", "left_anti")
+    return table
+
+
+def _tagged_lookup(lookup: DataFrame, id_col: str, out_col: str, value_col: str,
+                   tests: list[tuple[int, object]]) -> DataFrame:
+    """(rule_id, store_id, out_col) for lookup rows passing each rule's test,
+    from a single scan of the lookup."""
+    hits = F.array(*[F.when(matcher.test(value_col), F.lit(rid).cast("long")) for rid, matcher in tests])
+    return (
+        lookup.select("store_id", F.col(id_col).alias(out_col), F.explode(hits).alias("rule_id"))
+        .where(F.col("rule_id").isNotNull())
+    )
+
+
 # ------------------------------------------------------------------ checks
 
 
 def rule_sanity_checks(cleanup_rules: DataFrame, mailboxes: DataFrame) -> DataFrame:
     """Per rule and store it applies to: do its folders exist, are source
-    and destination the same, and is the destination inside the scope?"""
+    and destination the same, and is the destination inside the scope?
+
+    All rules are checked in one aggregate over ``mailboxes``; a rule naming
+    a store that has no folders still gets its row (all flags false except
+    ``same_folder``)."""
     spark = cleanup_rules.sparkSession
-    parts = []
-    for row in cleanup_rules.collect():
-        acct = F.col("account_number") == F.lit(row["account_number"])
-        src = F.coalesce(acct & (F.col("name") == F.lit(row["source_mailbox"])), F.lit(False))
-        dst = F.coalesce(acct & (F.col("name") == F.lit(row["destination_mailbox"])), F.lit(False))
-        dst_in_scope = F.coalesce(dst & like("url", row["mailbox_filter"]), F.lit(False))
-        flags = mailboxes.groupBy("store_id").agg(
-            F.max(src).alias("source_exists"),
-            F.max(dst).alias("destination_exists"),
-            F.max(dst_in_scope).alias("destination_in_scope"),
-        )
-        if row["store_id"] is not None:
-            one = spark.createDataFrame([(row["store_id"],)], "store_id string")
-            flags = one.join(flags, "store_id", "left")
-        same = row["source_mailbox"] == row["destination_mailbox"]
-        parts.append(flags.select(
-            F.lit(row["rule_id"]).cast("long").alias("rule_id"),
-            "store_id",
-            F.coalesce(F.col("source_exists"), F.lit(False)).alias("source_exists"),
-            F.coalesce(F.col("destination_exists"), F.lit(False)).alias("destination_exists"),
-            F.lit(same).alias("same_folder"),
-            F.coalesce(F.col("destination_in_scope"), F.lit(False)).alias("destination_in_scope"),
+    rows = cleanup_rules.collect()
+    schema = ("rule_id long, store_id string, source_exists boolean, destination_exists boolean, "
+              "same_folder boolean, destination_in_scope boolean")
+    if not rows:
+        return spark.createDataFrame([], schema)
+    checks = [
+        (r["rule_id"], Rule("deduplicate", mailbox_like=r["mailbox_filter"], source=r["source_mailbox"],
+                            destination=r["destination_mailbox"], account=r["account_number"]))
+        for r in rows
+    ]
+    flags = _per_store_flags(mailboxes, checks)
+    entries = []
+    for r in rows:
+        rid = r["rule_id"]
+        applies = F.lit(True) if r["store_id"] is None else F.col("store_id") == F.lit(r["store_id"])
+        entries.append(F.struct(
+            F.lit(rid).cast("long").alias("rule_id"),
+            applies.alias("applies"),
+            F.col(f"_src_{rid}").alias("source_exists"),
+            F.col(f"_dst_{rid}").alias("destination_exists"),
+            F.lit(r["source_mailbox"] == r["destination_mailbox"]).alias("same_folder"),
+            F.col(f"_dst_in_scope_{rid}").alias("destination_in_scope"),
         ))
-    return _union(parts, "rule_id long, store_id string, source_exists boolean, destination_exists boolean, "
-                         "same_folder boolean, destination_in_scope boolean", spark)
+    found = (
+        flags.select("store_id", F.explode(F.array(*entries)).alias("e"))
+        .where("e.applies")
+        .select("e.rule_id", "store_id", "e.source_exists", "e.destination_exists", "e.same_folder",
+                "e.destination_in_scope")
+    )
+    named = [(r["rule_id"], r["store_id"], r["source_mailbox"] == r["destination_mailbox"])
+             for r in rows if r["store_id"] is not None]
+    if not named:
+        return found
+    absent = (
+        spark.createDataFrame(named, "rule_id long, store_id string, same_folder boolean")
+        .join(mailboxes.select("store_id").distinct(), "store_id", "left_anti")
+        .select("rule_id", "store_id", F.lit(False).alias("source_exists"), F.lit(False).alias("destination_exists"),
+                "same_folder", F.lit(False).alias("destination_in_scope"))
+    )
+    return found.unionByName(absent)
 
 
 # ------------------------------------------------------------------ one pass over many rules
@@ -135,16 +229,18 @@ def rule_candidates(tables: MailTables, rules: list[SavedRule], gate: bool) -> D
 
     (rule_id, store_id, message_id, mailbox_id, status, to_mailbox_id); one
     row per rule and distinct candidate.  Rejected rules give no rows.
+    ``messages`` is joined once to the rule-tagged folder table; sender and
+    subject tests are semi-joins on (rule_id, store_id, id) against
+    rule-tagged lookup rows, each built from one scan of its lookup.
     """
     messages, addresses = tables.require("messages", "addresses")
     spark = messages.sparkSession
     live = [r for r in rules if r.rule is not None]
-    folder_schema = "rule_id long, store_id string, mailbox_id long, status string, to_mailbox_id long"
-    folders = _union(
-        [folder_plan(tables, r.rule, gate).withColumn("rule_id", F.lit(r.rule_id).cast("long")) for r in live],
-        folder_schema, spark,
-    )
-    tagged = messages.join(folders, ["store_id", "mailbox_id"])
+    cols = ["rule_id", "store_id", "message_id", "mailbox_id", "status", "to_mailbox_id"]
+    if not live:
+        return spark.createDataFrame([], "rule_id long, store_id string, message_id long, mailbox_id long, "
+                                         "status string, to_mailbox_id long")
+    tagged = messages.join(broadcast_if_small(rule_folder_table(tables, live, gate)), ["store_id", "mailbox_id"])
 
     dedup_ids = [r.rule_id for r in live if r.rule.job == "deduplicate"]
     criteria = [r for r in live if r.rule.job != "deduplicate"]
@@ -152,40 +248,28 @@ def rule_candidates(tables: MailTables, rules: list[SavedRule], gate: bool) -> D
 
     parts = []
     if criteria:
-        senders = _union(
-            [matching_senders(addresses, r.rule.sender).withColumn("rule_id", F.lit(r.rule_id).cast("long"))
-             for r in criteria],
-            "store_id string, sender_id long, rule_id long", spark,
-        )
+        senders = _tagged_lookup(addresses, "address_id", "sender_id", "address",
+                                 [(r.rule_id, r.rule.sender) for r in criteria])
         picked = tagged.where(F.col("rule_id").isin([r.rule_id for r in criteria])).join(
             senders, ["rule_id", "store_id", "sender_id"], "left_semi"
         )
-        plain = picked.where(~F.col("rule_id").isin([r.rule_id for r in with_subject]))
-        parts.append(plain)
         if with_subject:
             subjects, = tables.require("subjects")
-            subject_keys = _union(
-                [matching_subjects(subjects, r.rule.subject).withColumn("rule_id", F.lit(r.rule_id).cast("long"))
-                 for r in with_subject],
-                "store_id string, subject_id long, rule_id long", spark,
-            )
-            parts.append(
-                picked.where(F.col("rule_id").isin([r.rule_id for r in with_subject]))
-                .join(subject_keys, ["rule_id", "store_id", "subject_id"], "left_semi")
+            subject_hits = _tagged_lookup(subjects, "subject_id", "subject_id", "subject",
+                                          [(r.rule_id, r.rule.subject) for r in with_subject]) \
+                .withColumn("_subject_ok", F.lit(True))
+            needs = F.col("rule_id").isin([r.rule_id for r in with_subject])
+            picked = picked.join(subject_hits, ["rule_id", "store_id", "subject_id"], "left").where(
+                ~needs | F.coalesce(F.col("_subject_ok"), F.lit(False))
             )
+        parts.append(picked.select(*cols))
     if dedup_ids:
         scoped = tagged.where(F.col("rule_id").isin(dedup_ids)).dropDuplicates(["rule_id", "store_id", "message_id"])
         keyed = scoped.where(F.col("global_message_id").isNotNull())
         keepers = keyed.groupBy("rule_id", *KEY).agg(F.min("message_id").alias("message_id"))
         parts.append(keyed.join(keepers.select("rule_id", "store_id", "message_id"),
-                                ["rule_id", "store_id", "message_id"], "left_anti"))
-    cols = ["rule_id", "store_id", "message_id", "mailbox_id", "status", "to_mailbox_id"]
-    if not parts:
-        return spark.createDataFrame([], "rule_id long, store_id string, message_id long, mailbox_id long, "
-                                         "status string, to_mailbox_id long")
-    return reduce(DataFrame.unionByName, [p.select(*cols) for p in parts]).dropDuplicates(
-        ["rule_id", "store_id", "message_id"]
-    )
+                                ["rule_id", "store_id", "message_id"], "left_anti").select(*cols))
+    return reduce(DataFrame.unionByName, parts).dropDuplicates(["rule_id", "store_id", "message_id"])
 
 
 def cleanup_rules_preview(tables: MailTables, rules: list[SavedRule]) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from mailsift.operators.reports import blocked_stores
 from mailsift.operators.selection import filter_sender, filter_subject, scope_folders
+from mailsift.operators.sizing import broadcast_if_small
 from mailsift.plans.jobs import folder_plan
 from mailsift.plans.rules import Rule
 from mailsift.sources.tables import MAIL_TABLES, MailTables
@@ -160,7 +161,7 @@ def drain_stream(messages: DataFrame, tables: MailTables, rule: Rule, run: Strea
         raise ValueError("deduplication keeps the lowest id, which needs the whole scope; use the batch job")
     lma, addresses = tables.require("local_message_actions", "addresses")
     ready = messages.join(blocked_stores(lma), "store_id", "left_anti")
-    plan = folder_plan(tables, rule, gate=True)
+    plan = broadcast_if_small(folder_plan(tables, rule, gate=True))
     picked = filter_sender(ready.join(plan, ["store_id", "mailbox_id"]), addresses, rule.sender)
     if rule.subject is not None:
         subjects, = tables.require("subjects")
