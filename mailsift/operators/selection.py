@@ -64,8 +64,15 @@ Matcher = Equals | Like
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message row, identical repeats collapsed."""
-    return messages.dropDuplicates(["store_id", "message_id"])
+    """One row per message row, identical repeats collapsed.
+
+    Rows sharing ``(store_id, message_id)`` are whole copies of one row, so a
+    plain ``distinct`` gives the same rows as de-duplicating on the key.  It
+    plans as a hash aggregate (string keys are fine there), where keeping
+    the first of each string column would force a sort-based aggregate over
+    the whole fact table.
+    """
+    return messages.distinct()
 
 
 def scope_folders(mailboxes: DataFrame, pattern: str) -> DataFrame:

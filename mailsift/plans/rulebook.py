@@ -264,12 +264,12 @@ def rule_candidates(tables: MailTables, rules: list[SavedRule], gate: bool) -> D
             )
         parts.append(picked.select(*cols))
     if dedup_ids:
-        scoped = tagged.where(F.col("rule_id").isin(dedup_ids)).dropDuplicates(["rule_id", "store_id", "message_id"])
+        scoped = tagged.where(F.col("rule_id").isin(dedup_ids)).distinct()
         keyed = scoped.where(F.col("global_message_id").isNotNull())
         keepers = keyed.groupBy("rule_id", *KEY).agg(F.min("message_id").alias("message_id"))
         parts.append(keyed.join(keepers.select("rule_id", "store_id", "message_id"),
                                 ["rule_id", "store_id", "message_id"], "left_anti").select(*cols))
-    return reduce(DataFrame.unionByName, parts).dropDuplicates(["rule_id", "store_id", "message_id"])
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def cleanup_rules_preview(tables: MailTables, rules: list[SavedRule]) -> DataFrame:
