@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions.text import address_domain, normal_address, percent_decode
+from mailsift.operators.selection import distinct_messages
 
 # Unicode white space, as trimmed from folder and address text.
 _WS = r"\p{IsWhite_Space}"
@@ -48,7 +49,7 @@ def _flag_counts(df: DataFrame, table: str, flags: dict[str, object]) -> DataFra
 
 def message_problems(messages: DataFrame, mailboxes: DataFrame, addresses: DataFrame, subjects: DataFrame) -> DataFrame:
     """(table_name, store_id, problem, rows) for the messages table."""
-    distinct = messages.dropDuplicates(["store_id", "message_id"])
+    distinct = distinct_messages(messages)
     repeated = messages.groupBy("store_id").agg(
         (F.count(F.lit(1)) - F.count_distinct("message_id")).alias("rows")
     ).select(F.lit("messages").alias("table_name"), "store_id", F.lit("repeated_row").alias("problem"), "rows")
@@ -107,7 +108,7 @@ def validate_tables(messages: DataFrame, mailboxes: DataFrame, addresses: DataFr
 def unroutable_messages(messages: DataFrame, mailboxes: DataFrame) -> DataFrame:
     """Distinct message rows that no folder join can place, with ``problem``
     'null_mailbox' or 'dangling_mailbox': the quarantine."""
-    distinct = messages.dropDuplicates(["store_id", "message_id"])
+    distinct = distinct_messages(messages)
     nulls = distinct.where(F.col("mailbox_id").isNull()).withColumn("problem", F.lit("null_mailbox"))
     dangling = _dangling(distinct, "mailbox_id", mailboxes, "mailbox_id").withColumn(
         "problem", F.lit("dangling_mailbox")
@@ -117,7 +118,7 @@ def unroutable_messages(messages: DataFrame, mailboxes: DataFrame) -> DataFrame:
 
 def orphan_references(messages: DataFrame, mailboxes: DataFrame, addresses: DataFrame, subjects: DataFrame) -> DataFrame:
     """(store_id, message_id, reference, missing_id) per dangling reference."""
-    distinct = messages.dropDuplicates(["store_id", "message_id"])
+    distinct = distinct_messages(messages)
     parts = [
         _dangling(distinct, ref, lookup, lookup_id).select(
             "store_id", "message_id", F.lit(kind).alias("reference"), F.col(ref).alias("missing_id")
@@ -146,7 +147,7 @@ def address_variants(messages: DataFrame, addresses: DataFrame) -> DataFrame:
         "store_id", F.col("address_id").alias("sender_id"), "normal"
     )
     sent = (
-        messages.dropDuplicates(["store_id", "message_id"])
+        distinct_messages(messages)
         .join(members, ["store_id", "sender_id"])
         .groupBy("store_id", "normal")
         .agg(F.count(F.lit(1)).alias("messages"))
@@ -162,7 +163,7 @@ def sender_domains(messages: DataFrame, addresses: DataFrame) -> DataFrame:
     for missing, dangling or '@'-less senders."""
     senders = addresses.select("store_id", F.col("address_id").alias("sender_id"), "address")
     return (
-        messages.dropDuplicates(["store_id", "message_id"])
+        distinct_messages(messages)
         .join(senders, ["store_id", "sender_id"], "left")
         .groupBy("store_id", address_domain("address").alias("domain"))
         .agg(F.count(F.lit(1)).alias("messages"))
