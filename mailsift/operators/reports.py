@@ -157,6 +157,40 @@ def top_values(
     )
 
 
+def top_sender_subject_pairs(
+    messages: DataFrame, addresses: DataFrame, subjects: DataFrame, k: int = 10
+) -> DataFrame:
+    """Per store, the ``k`` most frequent (sender address, subject) pairs
+    among the given messages: (store_id, rank, address, subject, messages).
+
+    A pair that covers many messages is a ready delete rule with the subject
+    filter on.  Counts are taken per (sender_id, subject_id) first, so the
+    lookup joins see one row per id pair instead of one per message; ids
+    whose texts are equal then merge.  Messages without a known, non-null
+    address or subject are left out.  Ties rank by address, then subject,
+    in binary order.
+    """
+    senders = addresses.where(F.col("address").isNotNull()).select(
+        "store_id", F.col("address_id").alias("sender_id"), "address"
+    )
+    titles = subjects.where(F.col("subject").isNotNull()).select("store_id", "subject_id", "subject")
+    by_ids = messages.groupBy("store_id", "sender_id", "subject_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = (
+        by_ids.join(senders, ["store_id", "sender_id"])
+        .join(titles, ["store_id", "subject_id"])
+        .groupBy("store_id", "address", "subject")
+        .agg(F.sum("_n").cast("long").alias("messages"))
+    )
+    w = Window.partitionBy("store_id").orderBy(
+        F.col("messages").desc(), F.col("address").cast("binary"), F.col("subject").cast("binary")
+    )
+    return (
+        counts.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("store_id", "rank", "address", "subject", "messages")
+    )
+
+
 def scope_flag(mailboxes: DataFrame, pattern: str) -> DataFrame:
     """(store_id, mailbox_id, in_scope) for every folder."""
     return mailboxes.select(

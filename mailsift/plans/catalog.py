@@ -240,6 +240,13 @@ def top_subjects(spark: SparkSession, root: str) -> DataFrame:
     return rep.top_values(_scope(t), t.subjects, "subject_id", "subject_id", "subject", 10)
 
 
+def top_sender_subject_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Per store, the ten most frequent (sender address, subject) pairs in
+    the scope: candidates for delete rules that also test the subject."""
+    t = _tables(spark, root, "messages", "mailboxes", "addresses", "subjects")
+    return rep.top_sender_subject_pairs(_scope(t), t.addresses, t.subjects, 10)
+
+
 # ---------------------------------------------------------------- batches and actions
 
 

@@ -129,6 +129,15 @@ SELECT store_id, rk::INTEGER AS rank, v AS {value}, n::BIGINT AS messages FROM r
 TOP_SENDERS_IN_SCOPE_SQL = _top_sql("addresses", "address_id", "sender_id", "address")
 TOP_SUBJECTS_SQL = _top_sql("subjects", "subject_id", "subject_id", "subject")
 
+TOP_SENDER_SUBJECT_PAIRS_SQL = f"""WITH {_scope_ctes()},
+c AS (SELECT s.store_id, a.address, j.subject, count(*) AS n FROM scope s
+      JOIN addresses a ON a.store_id = s.store_id AND a.address_id = s.sender_id
+      JOIN subjects j ON j.store_id = s.store_id AND j.subject_id = s.subject_id
+      WHERE a.address IS NOT NULL AND j.subject IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY n DESC, encode(address), encode(subject)) AS rk
+      FROM c)
+SELECT store_id, rk::INTEGER AS rank, address, subject, n::BIGINT AS messages FROM r WHERE rk <= 10"""
+
 CROSS_ACCOUNT_DUPLICATES_SQL = f"""WITH m AS (SELECT DISTINCT {_MSG_COLS} FROM messages)
 SELECT m.store_id, m.global_message_id, count(DISTINCT b.account_number)::BIGINT AS accounts,
        count(*)::BIGINT AS copies

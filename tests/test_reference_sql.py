@@ -60,6 +60,7 @@ PAIRS = {
     "top_senders_in_scope": (c.top_senders_in_scope, r.TOP_SENDERS_IN_SCOPE_SQL),
     "sender_domain_counts": (c.sender_domain_counts, r.SENDER_DOMAIN_COUNTS_SQL),
     "top_subjects": (c.top_subjects, r.TOP_SUBJECTS_SQL),
+    "top_sender_subject_pairs": (c.top_sender_subject_pairs, r.TOP_SENDER_SUBJECT_PAIRS_SQL),
     "duplicate_counts_by_mailbox": (c.duplicate_counts_by_mailbox, r.DUPLICATE_COUNTS_BY_MAILBOX_SQL),
     "duplicate_copy_histogram": (c.duplicate_copy_histogram, r.DUPLICATE_COPY_HISTOGRAM_SQL),
     "self_mail_pairs": (c.self_mail_pairs, r.SELF_MAIL_PAIRS_SQL),
