@@ -335,7 +335,9 @@ def apply_cleanup_rules(tables: MailTables, rules: list[SavedRule], work_dir: st
         if saved.rule is None:
             rejected_rows.append((saved.rule_id, None, saved.problem))
             continue
-        current = base.join(moves, ["store_id", "message_id"], "left").withColumn(
+        # Candidates are de-duplicated inside the selection, so the rule
+        # reads the raw rows (no whole-table de-duplication per rule).
+        current = messages.join(moves, ["store_id", "message_id"], "left").withColumn(
             "mailbox_id", F.coalesce(F.col("_to"), F.col("mailbox_id"))
         ).select(*MESSAGE_COLUMNS)
         actions = select_candidates(tables.replace(messages=current), saved.rule).select(
