@@ -2,7 +2,9 @@
 
 ``recommended_conf`` lists the settings the jobs are designed for: adaptive
 execution (runtime broadcast of small lookups, skew-join splitting, partition
-coalescing), ranking-window group limits, and timestamps without time zone.
+coalescing), ranking-window group limits, timestamps without time zone, and
+the RocksDB state store, which keeps the streaming jobs' de-duplication
+state (every row identity seen) on local disk instead of executor heap.
 
 Jobs that write (snapshots, streaming checkpoints, lineage cuts) put their
 files under the folder the cluster names in ``spark.checkpoint.dir``, which
@@ -24,6 +26,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
