@@ -60,7 +60,7 @@ class SetIndex:
             first = self.bands[-1].end_size if self.bands else 1
             end = max(first + 1, -(-first * 3 // 2), -(-first * 100 // self.percent))
             need = self.most_difference(end - 1 + self.largest_partner(end - 1)) + 1
-            self.bands.append(_allot(len(self.bands), first, end, need, (need > 2) + need // 8))
+            self.bands.append(_allot(len(self.bands), first, end, need, _spare(end - 1, need)))
         return self.bands[number]
 
     def band_of(self, size: int) -> int:
@@ -100,6 +100,20 @@ class SetIndex:
         return np.concatenate(found)
 
 
+def _spare(size: int, need: int) -> int:
+    """How many segments to add to those needed so that a set of this size
+    can leave out all of at most one element."""
+    if need <= 2:
+        return 0
+
+    def missing(spare: int) -> float:
+        elements = size / (need + spare)
+        few = (need + spare) * exp(-elements) * (1 + elements)
+        return max(0.0, few + 2 * few**0.5 - spare)
+
+    return min(range(need + 1), key=missing)
+
+
 def _allot(number: int, first: int, end: int, need: int, spare: int) -> Band:
     """The cheapest way to allot ``need + spare``: signatures written, plus a
     high price for those of at most one element, which unrelated sets share."""
