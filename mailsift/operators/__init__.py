@@ -7,5 +7,4 @@
 * ``actions``    - folder resolution and applying moves to a snapshot.
 * ``reports``    - per-store counts with zero rows, gates, progress, top-k.
 * ``quality``    - table checks: dangling references, ambiguous folders.
-* ``sizing``     - size-checked broadcast of lookup tables.
 """

@@ -57,22 +57,6 @@ def folder_targets(mailboxes: DataFrame, source: str, destination: str, account:
     )
 
 
-def resolve_targets(candidates: DataFrame, targets: DataFrame) -> DataFrame:
-    """Action rows for candidates: the folder decision joined on
-    ``(store_id, mailbox_id)``.  Extra candidate columns such as
-    ``batch_no`` are carried along."""
-    extra = [c for c in candidates.columns if c not in ("store_id", "message_id", "mailbox_id")]
-    keep = [c for c in extra if c in ("batch_no",)]
-    return candidates.join(targets, ["store_id", "mailbox_id"]).select(
-        "store_id",
-        "message_id",
-        F.col("mailbox_id").alias("from_mailbox_id"),
-        "to_mailbox_id",
-        *keep,
-        "status",
-    )
-
-
 def apply_moves(messages: DataFrame, actions: DataFrame) -> DataFrame:
     """New snapshot: distinct message rows, moved ones in their new folder.
 

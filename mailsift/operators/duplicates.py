@@ -155,29 +155,14 @@ def trash_keepers(messages: DataFrame, mailboxes: DataFrame) -> DataFrame:
     )
 
 
-# Stores with fewer rows than this get an exact distinct count.
-EXACT_BELOW = 1000
-
-
-def estimate_distinct_keys(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
+def estimate_distinct_keys(messages: DataFrame, log_entries: int = 14) -> DataFrame:
     """(store_id, distinct_estimate): distinct non-null keys per store.
 
-    Small stores (fewer than ``EXACT_BELOW`` rows) are counted exactly; the
-    others use HyperLogLog++ (``approx_count_distinct`` with relative
-    standard deviation ``rsd``), whose partial sketches merge without
-    shuffling the keys.  Stores whose keys are all NULL give 0.
+    A theta sketch of ``2**log_entries`` entries counts up to that many keys
+    exactly and more with an error of about one percent; its partial sketches
+    merge without shuffling the keys.  The prefix keeps the empty string,
+    which the sketch would otherwise ignore.  Stores whose keys are all NULL
+    give 0.
     """
-    sizes = messages.groupBy("store_id").agg(F.count(F.lit(1)).alias("_rows"))
-    small = sizes.where(F.col("_rows") < EXACT_BELOW).select("store_id")
-    large = sizes.where(F.col("_rows") >= EXACT_BELOW).select("store_id")
-    exact = (
-        messages.join(small, "store_id", "left_semi")
-        .groupBy("store_id")
-        .agg(F.count_distinct("global_message_id").cast("double").alias("distinct_estimate"))
-    )
-    approx = (
-        messages.join(large, "store_id", "left_semi")
-        .groupBy("store_id")
-        .agg(F.approx_count_distinct("global_message_id", rsd).cast("double").alias("distinct_estimate"))
-    )
-    return exact.unionByName(approx)
+    sketch = F.theta_sketch_agg(F.concat(F.lit("."), "global_message_id"), log_entries)
+    return messages.groupBy("store_id").agg(F.theta_sketch_estimate(sketch).cast("double").alias("distinct_estimate"))

@@ -83,11 +83,3 @@ def prefix_sum(
         .withColumn(output_col, running + F.col(_OFFSET))
         .drop(_BUCKET, _OFFSET)
     )
-
-
-def position_in_store(
-    df: DataFrame, output_col: str = "position", order_col: str = "message_id",
-    width: int = DEFAULT_WIDTH,
-) -> DataFrame:
-    """1-based position of each distinct message of a store by ascending id."""
-    return prefix_sum(df, ["store_id"], order_col, output_col, None, width)

@@ -15,7 +15,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsift.functions.patterns import like
 from mailsift.operators.actions import FAILED, MOVED, SKIPPED
 from mailsift.operators.ordering import prefix_sum
 
@@ -73,16 +72,21 @@ def status_counts(actions: DataFrame) -> DataFrame:
 SUMMARY_COUNTS = ["matched", "moved", "skipped", "failed"]
 
 
-def run_summary(actions: DataFrame, universe: DataFrame, blocked: DataFrame) -> DataFrame:
+def run_summary(
+    actions: DataFrame, universe: DataFrame, blocked: DataFrame, dry_run: bool = False
+) -> DataFrame:
     """Final outcome per store: 'blocked', 'no_matches' or 'done' (the first
-    that applies) with matched = moved + skipped + failed."""
+    that applies) with matched = moved + skipped + failed.  After a dry run
+    the outcome is 'dry_run' instead of 'done', and nothing counts as moved."""
     counts = zero_filled(universe, status_counts(actions), *SUMMARY_COUNTS)
+    if dry_run:
+        counts = counts.withColumn("moved", F.lit(0))
     flagged = counts.join(blocked.withColumn("_blocked", F.lit(True)), "store_id", "left")
     is_blocked = F.coalesce(F.col("_blocked"), F.lit(False))
     outcome = (
         F.when(is_blocked, F.lit("blocked"))
         .when(F.col("matched") == 0, F.lit("no_matches"))
-        .otherwise(F.lit("done"))
+        .otherwise(F.lit("dry_run" if dry_run else "done"))
     )
     return flagged.select(
         "store_id",
@@ -191,8 +195,15 @@ def top_sender_subject_pairs(
     )
 
 
-def scope_flag(mailboxes: DataFrame, pattern: str) -> DataFrame:
-    """(store_id, mailbox_id, in_scope) for every folder."""
-    return mailboxes.select(
-        "store_id", "mailbox_id", F.coalesce(like("url", pattern), F.lit(False)).alias("in_scope")
-    )
+def folder_age_profile(messages: DataFrame, mailboxes: DataFrame) -> DataFrame:
+    """Messages per folder and calendar month of arrival, to see where old
+    mail piles up: (store_id, mailbox_id, url, month, messages).
+
+    ``messages`` must be distinct rows.  They are counted before the folders
+    join, so a very large folder costs no more than others.  Rows without a
+    date have a null month; rows without a known folder are left out.
+    """
+    month = F.trunc(F.col("date_received").cast("date"), "month").alias("month")
+    counts = messages.groupBy("store_id", "mailbox_id", month).agg(F.count(F.lit(1)).alias("messages"))
+    folders = mailboxes.select("store_id", "mailbox_id", "url")
+    return counts.join(folders, ["store_id", "mailbox_id"]).select("store_id", "mailbox_id", "url", "month", "messages")

@@ -59,9 +59,11 @@ def _tables(spark: SparkSession, root: str, *names: str) -> MailTables:
     return load_mail_tables(spark, root, names)
 
 
-def _scope(t: MailTables, pattern: str = SCOPE) -> DataFrame:
-    """Distinct messages in the scope folders."""
-    return distinct_messages(in_scope(t.messages, t.mailboxes, pattern))
+def _scope(t: MailTables, *columns: str) -> DataFrame:
+    """Distinct messages in the scope folders.  With ``columns`` only these
+    and the row's ids are read: rows with equal ids are copies."""
+    scoped = in_scope(t.messages, t.mailboxes, SCOPE)
+    return distinct_messages(scoped.select("store_id", "message_id", *columns) if columns else scoped)
 
 
 # ---------------------------------------------------------------- reading
@@ -206,45 +208,48 @@ def count_matches(spark: SparkSession, root: str) -> DataFrame:
     """Per store, messages the default delete rule selects (blocked stores
     included)."""
     t = _tables(spark, root, "messages", "mailboxes", "addresses")
-    picked = distinct_messages(filter_sender(in_scope(t.messages, t.mailboxes, SCOPE), t.addresses, DELETE_SENDER))
+    picked = distinct_messages(
+        filter_sender(in_scope(t.messages, t.mailboxes, SCOPE), t.addresses, DELETE_SENDER).select("store_id", "message_id")
+    )
     return rep.zero_filled(_universe(t), rep.count_per_store(picked, "total"), "total")
 
 
 def count_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Per store, redundant copies in the scope (copies, not groups)."""
     t = _tables(spark, root, "messages", "mailboxes")
-    return rep.zero_filled(_universe(t), dup.surplus_per_store(_scope(t)), "total")
+    return rep.zero_filled(_universe(t), dup.surplus_per_store(_scope(t, "global_message_id")), "total")
 
 
 def count_remaining(spark: SparkSession, root: str) -> DataFrame:
     """Per store, distinct messages in the scope now."""
     t = _tables(spark, root, "messages", "mailboxes")
-    return rep.zero_filled(_universe(t), rep.count_per_store(_scope(t), "remaining"), "remaining")
+    return rep.zero_filled(_universe(t), rep.count_per_store(_scope(t, "mailbox_id"), "remaining"), "remaining")
 
 
 def mailbox_message_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct messages in every folder, empty folders included."""
     t = _tables(spark, root, "messages", "mailboxes")
-    return rep.mailbox_message_counts(distinct_messages(t.messages), t.mailboxes)
+    return rep.mailbox_message_counts(
+        distinct_messages(t.messages.select("store_id", "message_id", "mailbox_id")), t.mailboxes)
 
 
 def top_senders_in_scope(spark: SparkSession, root: str) -> DataFrame:
     """Per store, the ten sender addresses with most scope messages."""
     t = _tables(spark, root, "messages", "mailboxes", "addresses")
-    return rep.top_values(_scope(t), t.addresses, "address_id", "sender_id", "address", 10)
+    return rep.top_values(_scope(t, "sender_id"), t.addresses, "address_id", "sender_id", "address", 10)
 
 
 def top_subjects(spark: SparkSession, root: str) -> DataFrame:
     """Per store, the ten most frequent subject lines in the scope."""
     t = _tables(spark, root, "messages", "mailboxes", "subjects")
-    return rep.top_values(_scope(t), t.subjects, "subject_id", "subject_id", "subject", 10)
+    return rep.top_values(_scope(t, "subject_id"), t.subjects, "subject_id", "subject_id", "subject", 10)
 
 
 def top_sender_subject_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Per store, the ten most frequent (sender address, subject) pairs in
     the scope: candidates for delete rules that also test the subject."""
     t = _tables(spark, root, "messages", "mailboxes", "addresses", "subjects")
-    return rep.top_sender_subject_pairs(_scope(t), t.addresses, t.subjects, 10)
+    return rep.top_sender_subject_pairs(_scope(t, "sender_id", "subject_id"), t.addresses, t.subjects, 10)
 
 
 # ---------------------------------------------------------------- batches and actions
@@ -258,13 +263,15 @@ def next_batch(spark: SparkSession, root: str) -> DataFrame:
     """Per store, the next (lowest-id) batch of 50 redundant copies; blocked
     stores included."""
     t = _tables(spark, root, "messages", "mailboxes")
-    return first_batch(dup.surplus_duplicates(_scope(t)), 50)
+    return first_batch(dup.surplus_duplicates(_scope(t, "global_message_id")), 50)
 
 
 def assign_batches_query(spark: SparkSession, root: str) -> DataFrame:
     """Default delete candidates numbered into batches of 50 per store."""
     t = _tables(spark, root, "messages", "mailboxes", "addresses")
-    picked = distinct_messages(filter_sender(in_scope(t.messages, t.mailboxes, SCOPE), t.addresses, DELETE_SENDER))
+    picked = distinct_messages(
+        filter_sender(in_scope(t.messages, t.mailboxes, SCOPE), t.addresses, DELETE_SENDER).select("store_id", "message_id")
+    )
     return assign_batches(picked.select("store_id", "message_id")).select("store_id", "message_id", "batch_no")
 
 
@@ -556,6 +563,43 @@ def cleanup_rules_preview(spark: SparkSession, root: str) -> DataFrame:
     return rulebook.cleanup_rules_preview(t, rulebook.saved_rules(t.cleanup_rules))
 
 
+def rule_impact_by_folder(spark: SparkSession, root: str) -> DataFrame:
+    """For every saved rule, candidates per folder its scope reaches."""
+    from mailsift.plans import rulebook
+
+    t = _tables(spark, root, "cleanup_rules", "messages", "mailboxes", "addresses", "subjects")
+    return rulebook.rule_impact_by_folder(t, rulebook.saved_rules(t.cleanup_rules))
+
+
+def folder_age_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per folder and month of arrival."""
+    t = _tables(spark, root, "messages", "mailboxes")
+    dated = t.messages.select("store_id", "message_id", "mailbox_id", "date_received")
+    return rep.folder_age_profile(distinct_messages(dated), t.mailboxes)
+
+
+def batch_failure_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Default move job: per store and batch, the missing folders that make
+    its candidates fail, so that their names can be mended."""
+    t = _tables(spark, root, "messages", "mailboxes", "addresses", "local_message_actions")
+    failed = plan_actions(t, DEFAULT_MOVE).where("status = 'failed'").groupBy("store_id", "batch_no").agg(
+        F.count(F.lit(1)).alias("failed")
+    )
+    named = F.when(F.col("account_number") == DEFAULT_MOVE.account, F.col("name"))
+    folders = t.mailboxes.groupBy("store_id").agg(
+        *(F.coalesce(F.max(named == name), F.lit(False)).alias(kind)
+          for kind, name in (("source", DEFAULT_MOVE.source), ("destination", DEFAULT_MOVE.destination)))
+    )
+    reasons = F.array(
+        F.when(~F.col("source"), F.struct(F.lit("missing_source").alias("reason"), F.lit(DEFAULT_MOVE.source).alias("folder"))),
+        F.when(~F.col("destination"),
+               F.struct(F.lit("missing_destination").alias("reason"), F.lit(DEFAULT_MOVE.destination).alias("folder"))),
+    )
+    return failed.join(folders, "store_id").select(
+        "store_id", F.col("batch_no").cast("long").alias("batch_no"), F.inline(F.array_compact(reasons)), "failed"
+    )
+
+
 def rule_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Messages selected by two or more saved delete or move rules."""
     from mailsift.plans import rulebook

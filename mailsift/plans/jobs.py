@@ -37,7 +37,6 @@ from mailsift.operators.batches import BATCH_SIZE, assign_batches
 from mailsift.operators.duplicates import surplus_duplicates
 from mailsift.operators.reports import blocked_stores, run_summary, store_universe
 from mailsift.operators.selection import distinct_messages, filter_sender, filter_subject
-from mailsift.operators.sizing import broadcast_if_small
 from mailsift.plans.rules import Rule
 from mailsift.sources.tables import MailTables
 
@@ -98,7 +97,7 @@ def select_candidates(tables: MailTables, rule: Rule, gate: bool = True) -> Data
     """
     rule.validate()
     messages, = tables.require("messages")
-    scoped = messages.join(broadcast_if_small(folder_plan(tables, rule, gate)), ["store_id", "mailbox_id"])
+    scoped = messages.join(folder_plan(tables, rule, gate), ["store_id", "mailbox_id"])
     if rule.job == "deduplicate":
         return surplus_duplicates(distinct_messages(scoped))
     addresses, = tables.require("addresses")
@@ -137,10 +136,10 @@ def run_job(tables: MailTables, rule: Rule, batch_size: int = BATCH_SIZE) -> Job
 
 def job_summary(tables: MailTables, rule: Rule, actions: DataFrame) -> DataFrame:
     """Outcome and totals per store: 'blocked', then 'refused' (deduplicate
-    scope covering the trash), 'no_matches' or 'done'."""
+    scope covering the trash), 'no_matches', then 'dry_run' or 'done'."""
     messages, mailboxes, lma = tables.require("messages", "mailboxes", "local_message_actions")
     universe = store_universe(messages, mailboxes, lma)
-    summary = run_summary(actions, universe, blocked_stores(lma))
+    summary = run_summary(actions, universe, blocked_stores(lma), rule.dry_run)
     if rule.job != "deduplicate":
         return summary
     refused = refused_stores(mailboxes, rule).withColumn("_refused", F.lit(True))
@@ -164,16 +163,17 @@ def write_job(result: JobResult, version_dir: str) -> dict[str, str]:
     the two always agree) → ``summary`` → ``_manifest``.  Every write uses
     ``errorifexists``: an existing version is never overwritten.  Readers
     treat a version as complete only once ``_manifest`` exists.  A dry run
-    writes actions and summary only, leaving the messages untouched.
+    writes its actions only.
     """
     spark = result.actions.sparkSession
     base = version_dir.rstrip("/")
-    paths = {"actions": f"{base}/actions", "summary": f"{base}/summary"}
+    paths = {"actions": f"{base}/actions"}
     result.actions.write.mode("errorifexists").parquet(paths["actions"])
+    if result.rule.dry_run:
+        return paths
     written = spark.read.parquet(paths["actions"])
-    if not result.rule.dry_run:
-        paths["messages"] = f"{base}/messages"
-        apply_moves(result.before, written).write.mode("errorifexists").parquet(paths["messages"])
+    paths |= {"messages": f"{base}/messages", "summary": f"{base}/summary"}
+    apply_moves(result.before, written).write.mode("errorifexists").parquet(paths["messages"])
     result.summary_of(written).write.mode("errorifexists").parquet(paths["summary"])
     _write_manifest(spark, f"{base}/_manifest", {"rule": repr(result.rule), **paths})
     return paths

@@ -438,10 +438,7 @@ def _rule_candidates_sql(gate: bool, jobs: tuple[str, ...]) -> str:
     gate_pred = "AND rs.target_store NOT IN (SELECT store_id FROM local_message_actions)" if gate else ""
     job_list = ", ".join(f"'{j}'" for j in jobs)
     return f"""WITH {_M_DISTINCT}, {_RULE_STORES},
-r AS (SELECT * FROM rs WHERE job IN ({job_list}) AND source_mailbox <> destination_mailbox {gate_pred}
-      AND NOT (job = 'deduplicate' AND EXISTS (
-        SELECT 1 FROM mailboxes b WHERE b.store_id = rs.target_store AND b.account_number = rs.account_number
-          AND b.name = rs.destination_mailbox AND {_rule_like('b.url', 'rs.mailbox_filter')}))),
+r AS (SELECT * FROM rs WHERE job IN ({job_list}) {gate_pred}),
 sc AS (SELECT r.rule_id, r.job, r.sender_filter, r.sender_match, r.subject_filter, r.use_subject_filter, m.*
        FROM r JOIN m ON m.store_id = r.target_store
        WHERE EXISTS (SELECT 1 FROM mailboxes b WHERE b.store_id = m.store_id AND b.mailbox_id = m.mailbox_id
@@ -470,6 +467,17 @@ SELECT store_id, message_id, count(*)::BIGINT AS rules,
        arg_min(rule_id, priority::BIGINT * 1000000000 + rule_id) AS first_rule_id
 FROM o GROUP BY 1, 2 HAVING count(*) >= 2"""
 
+RULE_IMPACT_BY_FOLDER_SQL = _rule_candidates_sql(False, ("deduplicate", "delete", "move")) + """
+SELECT c.rule_id, c.store_id, c.mailbox_id, b.url,
+       coalesce(b.account_number = r.account_number AND b.name = r.source_mailbox, FALSE) AS meant,
+       count(*)::BIGINT AS candidates
+FROM c JOIN cleanup_rules r USING (rule_id) JOIN mailboxes b ON b.store_id = c.store_id AND b.mailbox_id = c.mailbox_id
+GROUP BY ALL"""
+
+FOLDER_AGE_PROFILE_SQL = f"""WITH {_M_DISTINCT}
+SELECT m.store_id, m.mailbox_id, b.url, date_trunc('month', m.date_received)::DATE AS month, count(*)::BIGINT AS messages
+FROM m JOIN mailboxes b ON b.store_id = m.store_id AND b.mailbox_id = m.mailbox_id GROUP BY 1, 2, 3, 4"""
+
 
 # ------------------------------------------------------------------ scans, reruns and streams
 

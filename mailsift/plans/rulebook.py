@@ -35,7 +35,6 @@ from mailsift.operators.selection import (
     matching_senders,
     matching_subjects,
 )
-from mailsift.operators.sizing import broadcast_if_small
 from mailsift.plans.jobs import select_candidates
 from mailsift.plans.rules import Rule, RuleRejected
 from mailsift.sources.tables import MailTables
@@ -48,8 +47,8 @@ class SavedRule:
     store_id: str | None
     job: str
     dry_run: bool
-    rule: Rule | None      # None when the rule is rejected
-    problem: str | None    # why it was rejected
+    rule: Rule | None      # None when the row can't be read as a rule
+    problem: str | None    # why the rule must not run; previews still evaluate it
 
 
 def _to_rule(row) -> Rule:
@@ -72,17 +71,19 @@ def _to_rule(row) -> Rule:
         account=row["account_number"],
         dry_run=bool(row["dry_run"]),
         store_id=row["store_id"],
-    ).validate()
+    )
 
 
 def saved_rules(cleanup_rules: DataFrame) -> list[SavedRule]:
     """The rules table as values, in run order (priority, then rule_id)."""
     out = []
     for row in cleanup_rules.orderBy("priority", "rule_id").collect():
+        rule = problem = None
         try:
-            rule, problem = _to_rule(row), None
+            rule = _to_rule(row)
+            rule.validate()
         except RuleRejected as exc:
-            rule, problem = None, str(exc)
+            problem = str(exc)
         out.append(SavedRule(row["rule_id"], row["priority"], row["store_id"], row["job"],
                              bool(row["dry_run"]), rule, problem))
     return out
@@ -127,8 +128,6 @@ def rule_folder_table(tables: MailTables, rules: list[SavedRule], gate: bool) ->
         in_scope = F.coalesce(like("url", rule.mailbox_like), F.lit(False))
         if rule.store_id is not None:
             in_scope = in_scope & (F.col("store_id") == F.lit(rule.store_id))
-        if rule.job == "deduplicate":
-            in_scope = in_scope & ~F.col(f"_dst_in_scope_{rid}")
         is_source = F.coalesce(
             (F.col("account_number") == F.lit(rule.account)) & (F.col("name") == F.lit(rule.source)), F.lit(False)
         )
@@ -228,7 +227,8 @@ def rule_candidates(tables: MailTables, rules: list[SavedRule], gate: bool) -> D
     """Candidates of several rules, each evaluated alone on the same tables.
 
     (rule_id, store_id, message_id, mailbox_id, status, to_mailbox_id); one
-    row per rule and distinct candidate.  Rejected rules give no rows.
+    row per rule and distinct candidate.  Rules that must not run are
+    evaluated too, so a preview shows what they would reach.
     ``messages`` is joined once to the rule-tagged folder table; sender and
     subject tests are semi-joins on (rule_id, store_id, id) against
     rule-tagged lookup rows, each built from one scan of its lookup.
@@ -240,7 +240,7 @@ def rule_candidates(tables: MailTables, rules: list[SavedRule], gate: bool) -> D
     if not live:
         return spark.createDataFrame([], "rule_id long, store_id string, message_id long, mailbox_id long, "
                                          "status string, to_mailbox_id long")
-    tagged = messages.join(broadcast_if_small(rule_folder_table(tables, live, gate)), ["store_id", "mailbox_id"])
+    tagged = messages.join(rule_folder_table(tables, live, gate), ["store_id", "mailbox_id"])
 
     dedup_ids = [r.rule_id for r in live if r.rule.job == "deduplicate"]
     criteria = [r for r in live if r.rule.job != "deduplicate"]
@@ -296,6 +296,25 @@ def rule_overlap(tables: MailTables, rules: list[SavedRule]) -> DataFrame:
     )
 
 
+def rule_impact_by_folder(tables: MailTables, rules: list[SavedRule]) -> DataFrame:
+    """Candidates of every saved rule per folder, to spot rules that reach
+    folders the user did not mean: (rule_id, store_id, mailbox_id, url,
+    meant, candidates).  ``meant`` is true for the rule's own source folder.
+    """
+    mailboxes, = tables.require("mailboxes")
+    live = [r for r in rules if r.rule is not None]
+    counts = rule_candidates(tables, live, gate=False).groupBy("rule_id", "store_id", "mailbox_id").agg(
+        F.count(F.lit(1)).alias("candidates")
+    )
+    meant = F.lit(False)
+    for saved in live:
+        own = (F.col("account_number") == F.lit(saved.rule.account)) & (F.col("name") == F.lit(saved.rule.source))
+        meant = F.when(F.col("rule_id") == saved.rule_id, F.coalesce(own, F.lit(False))).otherwise(meant)
+    return counts.join(mailboxes, ["store_id", "mailbox_id"]).select(
+        "rule_id", "store_id", "mailbox_id", "url", meant.alias("meant"), "candidates"
+    )
+
+
 # ------------------------------------------------------------------ applying in order
 
 
@@ -332,7 +351,7 @@ def apply_cleanup_rules(tables: MailTables, rules: list[SavedRule], work_dir: st
     rejected_rows = []
     ran = False
     for step, saved in enumerate(r for r in rules if not r.dry_run):
-        if saved.rule is None:
+        if saved.problem is not None:
             rejected_rows.append((saved.rule_id, None, saved.problem))
             continue
         # Candidates are de-duplicated inside the selection, so the rule

@@ -25,14 +25,14 @@ def _run_dirs(spark: SparkSession, label: str) -> jobs.StreamRun:
 def streaming_mailbox_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running distinct-message counts per folder id, NULL id included."""
     run = _run_dirs(spark, "mailbox-counts")
-    jobs.mailbox_counts_stream(jobs.table_stream(spark, root, "messages", 1), run)
+    jobs.mailbox_counts_stream(jobs.table_stream(spark, root, "messages"), run)
     return jobs.latest_counts(spark, run, ["store_id", "mailbox_id"], "messages")
 
 
 def pending_actions_stream(spark: SparkSession, root: str) -> DataFrame:
     """Pending sync work per store and action kind, from the change stream."""
     run = _run_dirs(spark, "pending-actions")
-    jobs.pending_actions_stream(jobs.table_stream(spark, root, "local_message_actions", 1), run)
+    jobs.pending_actions_stream(jobs.table_stream(spark, root, "local_message_actions"), run)
     return jobs.latest_counts(spark, run, ["store_id", "action_kind"], "pending")
 
 
@@ -40,7 +40,7 @@ def incremental_surplus_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Redundant copies of the '%INBOX%' scope, kept current as rows arrive."""
     run = _run_dirs(spark, "surplus")
     tables = load_mail_tables(spark, root, ["mailboxes"])
-    jobs.surplus_stream(jobs.table_stream(spark, root, "messages", 1), tables.mailboxes, "%INBOX%", run)
+    jobs.surplus_stream(jobs.table_stream(spark, root, "messages"), tables.mailboxes, "%INBOX%", run)
     return jobs.current_surplus(spark, run)
 
 
@@ -48,7 +48,7 @@ def drain_backlog(spark: SparkSession, root: str) -> DataFrame:
     """The default delete rule applied to the message stream."""
     run = _run_dirs(spark, "drain")
     tables = load_mail_tables(spark, root, ["mailboxes", "addresses", "local_message_actions"])
-    jobs.drain_stream(jobs.table_stream(spark, root, "messages", 1), tables, DEFAULT_DELETE, run)
+    jobs.drain_stream(jobs.table_stream(spark, root, "messages"), tables, DEFAULT_DELETE, run)
     return spark.read.parquet(run.output).select(
         "store_id", "message_id", "from_mailbox_id", "to_mailbox_id", "status"
     )

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from mailsift.operators.reports import blocked_stores
 from mailsift.operators.selection import filter_sender, filter_subject, scope_folders
-from mailsift.operators.sizing import broadcast_if_small
 from mailsift.plans.jobs import folder_plan
 from mailsift.plans.rules import Rule
 from mailsift.sources.tables import MAIL_TABLES, MailTables
@@ -42,19 +41,23 @@ class StreamRun:
     checkpoint: str
     output: str
 
+    @property
+    def waiting(self) -> str:
+        """Messages set aside because their store was blocked."""
+        return f"{self.output}-waiting"
+
 
 def table_stream(
-    spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, name: str, bytes_per_trigger: int = 8 << 30
 ) -> DataFrame:
     """Stream the files of one table (``root/name.parquet``, a file or a
     folder of part files) with its declared schema.
 
     The path is written as a one-character glob so the same call works for a
-    single file and for a folder that keeps receiving files.
+    single file and for a folder that keeps receiving files.  A micro-batch
+    takes files of about ``bytes_per_trigger`` together.
     """
-    reader = spark.readStream.schema(MAIL_TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(MAIL_TABLES[name]).option("maxBytesPerTrigger", bytes_per_trigger)
     return reader.parquet(f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet")
 
 
@@ -123,8 +126,9 @@ def surplus_stream(messages: DataFrame, mailboxes: DataFrame, pattern: str, run:
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{run.output}/copies/batch_id={batch_id}")
-        batch.groupBy("store_id", "global_message_id").agg(F.min("message_id").alias("keeper_id")) \
+        path = f"{run.output}/copies/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        batch.sparkSession.read.schema(batch.schema).parquet(path).groupBy("store_id", "global_message_id").agg(F.min("message_id").alias("keeper_id")) \
             .write.mode("overwrite").parquet(f"{run.output}/keepers/batch_id={batch_id}")
 
     _run(copies.writeStream.outputMode("append").foreachBatch(write), run)
@@ -149,20 +153,28 @@ def current_surplus(spark: SparkSession, run: StreamRun) -> DataFrame:
 # ------------------------------------------------------------------ applying a rule
 
 
+_DRAINED = "store_id string, message_id bigint, from_mailbox_id bigint, to_mailbox_id bigint, status string"
+
+#: Batch number of messages that had to wait for their store.
+RESUMED = -1
+
+
 def drain_stream(messages: DataFrame, tables: MailTables, rule: Rule, run: StreamRun) -> None:
     """Apply a delete or move rule to arriving messages.
 
-    Stores blocked at start are removed from the stream before anything is
-    processed, so the checkpoint never passes over their rows.  Output rows:
-    (store_id, message_id, from_mailbox_id, to_mailbox_id, status).
+    Matching messages of blocked stores are set aside.  Each run first
+    handles those whose store has become ready since, then new arrivals.
+    Output rows: (store_id, message_id, from_mailbox_id, to_mailbox_id,
+    status), one for each message, also after a stop or a repeated batch.
     """
     rule.validate()
     if rule.job == "deduplicate":
         raise ValueError("deduplication keeps the lowest id, which needs the whole scope; use the batch job")
     lma, addresses = tables.require("local_message_actions", "addresses")
-    ready = messages.join(blocked_stores(lma), "store_id", "left_anti")
-    plan = broadcast_if_small(folder_plan(tables, rule, gate=True))
-    picked = filter_sender(ready.join(plan, ["store_id", "mailbox_id"]), addresses, rule.sender)
+    blocked = blocked_stores(lma)
+    plan = folder_plan(tables, rule, gate=False)
+    _resume_waiting(plan, blocked, run)
+    picked = filter_sender(messages.join(plan, ["store_id", "mailbox_id"]), addresses, rule.sender)
     if rule.subject is not None:
         subjects, = tables.require("subjects")
         picked = filter_subject(picked, subjects, rule.subject)
@@ -173,4 +185,25 @@ def drain_stream(messages: DataFrame, tables: MailTables, rule: Rule, run: Strea
         "to_mailbox_id",
         "status",
     )
-    _run(actions.writeStream.outputMode("append").foreachBatch(_per_batch(run.output)), run)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        for how, path in (("left_semi", run.waiting), ("left_anti", run.output)):
+            batch.join(blocked, "store_id", how).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.unpersist()
+
+    _run(actions.writeStream.outputMode("append").foreachBatch(write), run)
+
+
+def _resume_waiting(plan: DataFrame, blocked: DataFrame, run: StreamRun) -> None:
+    """Handle messages set aside earlier whose store is ready now."""
+    spark = plan.sparkSession
+    resumed = f"{run.output}/batch_id={RESUMED}"
+    for path in (resumed, f"{run.waiting}/batch_id={RESUMED}"):  # so that both folders can be read
+        spark.createDataFrame([], _DRAINED).write.mode("append").parquet(path)
+    key = ["store_id", "message_id"]
+    due = spark.read.parquet(run.waiting).select(*key, F.col("from_mailbox_id").alias("mailbox_id"))
+    due = due.join(blocked, "store_id", "left_anti").join(spark.read.parquet(run.output), key, "left_anti")
+    due.join(plan, ["store_id", "mailbox_id"]).select(
+        *key, F.col("mailbox_id").alias("from_mailbox_id"), "to_mailbox_id", "status"
+    ).write.mode("append").parquet(resumed)

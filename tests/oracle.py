@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -32,6 +33,8 @@ def _norm(value):
         if value.is_integer():
             return int(value)
         return round(value, 6)
+    if isinstance(value, datetime.date) and not isinstance(value, pd.Timestamp):
+        value = pd.Timestamp(value)
     if isinstance(value, pd.Timestamp):
         return value.to_datetime64().astype("datetime64[us]").astype("int64")
     if hasattr(value, "item"):

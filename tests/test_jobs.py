@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 import pytest
@@ -77,6 +78,10 @@ def test_dry_run_changes_nothing(spark):
     before = sorted(t.messages.collect())
     assert sorted(dry.messages.collect()) == before
     assert dry.actions.count() == 6
+    assert [tuple(r) for r in dry.summary.select("outcome", "matched", "moved").collect()] == [("dry_run", 6, 0)]
+    folder = tempfile.mkdtemp(prefix="dry-run-")
+    write_job(dry, f"{folder}/v1")
+    assert os.listdir(f"{folder}/v1") == ["actions"]
 
 
 def test_gate_blocks_only_the_pending_store(spark):

@@ -79,6 +79,8 @@ PAIRS = {
     "streaming_mailbox_counts": (sc.streaming_mailbox_counts, r.STREAMING_MAILBOX_COUNTS_SQL),
     "pending_actions_stream": (sc.pending_actions_stream, r.PENDING_ACTIONS_STREAM_SQL),
     "drain_backlog": (sc.drain_backlog, r.DRAIN_BACKLOG_SQL),
+    "folder_age_profile": (c.folder_age_profile, r.FOLDER_AGE_PROFILE_SQL),
+    "rule_impact_by_folder": (c.rule_impact_by_folder, r.RULE_IMPACT_BY_FOLDER_SQL),
 }
 
 

@@ -9,7 +9,7 @@ import tempfile
 from mailsift.operators.actions import apply_moves
 from mailsift.operators.selection import distinct_messages
 from mailsift.plans.jobs import run_job
-from mailsift.plans.rulebook import apply_cleanup_rules, saved_rules
+from mailsift.plans.rulebook import apply_cleanup_rules, cleanup_rules_preview, rule_overlap, saved_rules
 from mailsift.sources.tables import MAIL_TABLES
 from tests.fixture import fixture_tables
 
@@ -55,3 +55,19 @@ def test_rules_in_order_equal_one_job_per_rule(spark):
     rejected = {r["rule_id"] for r in got.rejected.collect()}
     acted = {a[0] for a in got_actions}
     assert 6 in rejected and 3 not in acted and {1, 2, 4, 5} <= acted
+
+
+def test_previews_include_rules_that_must_not_run(spark):
+    # The destination of rule 1 is its source, and the trash of rule 2 lies in its scope.
+    rules = [
+        (1, "delete", "%INBOX%", "%example.com", "like", None, False, "INBOX", "INBOX", 1, True, None, 1),
+        (2, "deduplicate", "%", None, None, None, False, "INBOX", "Deleted Messages", 1, False, None, 2),
+        (3, "move", "%INBOX%", "%", "like", "%Newsletter%", True, "INBOX", "Archive", 1, False, None, 3),
+    ]
+    tables = fixture_tables(spark).replace(cleanup_rules=spark.createDataFrame(rules, MAIL_TABLES["cleanup_rules"]))
+    saved = saved_rules(tables.cleanup_rules)
+    assert [r.problem is None for r in saved] == [False, True, True]
+    found = {r.rule_id: r.candidates for r in cleanup_rules_preview(tables, saved).collect()}
+    assert found[1] == 6 and found[2] > 0 and found[3] == 4
+    overlap = sorted((r.message_id, r.rules, r.first_rule_id) for r in rule_overlap(tables, saved).collect())
+    assert overlap == [(1, 2, 1), (2, 2, 1), (3, 2, 1)]

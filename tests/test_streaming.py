@@ -41,10 +41,10 @@ def test_restart_resumes_without_loss_or_repeats(spark):
     )
     for wave in (first, second):
         _land(wave, landing)
-        jobs.mailbox_counts_stream(jobs.table_stream(spark, landing, "messages", 1), runs["counts"])
-        jobs.surplus_stream(jobs.table_stream(spark, landing, "messages", 1), t.mailboxes, "%INBOX%",
+        jobs.mailbox_counts_stream(jobs.table_stream(spark, landing, "messages"), runs["counts"])
+        jobs.surplus_stream(jobs.table_stream(spark, landing, "messages"), t.mailboxes, "%INBOX%",
                             runs["surplus"])
-        jobs.drain_stream(jobs.table_stream(spark, landing, "messages", 1), t, DEFAULT_DELETE, runs["drain"])
+        jobs.drain_stream(jobs.table_stream(spark, landing, "messages"), t, DEFAULT_DELETE, runs["drain"])
 
     all_rows = distinct_messages(t.messages)
     counts = all_rows.groupBy("store_id", "mailbox_id").agg(F.count(F.lit(1)).cast("long").alias("messages"))
@@ -64,3 +64,21 @@ def test_restart_resumes_without_loss_or_repeats(spark):
     assert got_drain.count() == got_drain.select("store_id", "message_id").distinct().count()
     assert got_drain.where(F.col("store_id") == "b").count() == 0
     assert got_drain.where(F.col("store_id") == "a").count() > 0
+
+
+def test_messages_of_a_blocked_store_are_handled_once_it_is_ready(spark):
+    t = fixture_tables(spark, stores=("a", "b"), pending={"b": 1})
+    landing, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="streams-")
+    run = jobs.StreamRun(f"{work}/checkpoint", f"{work}/output")
+    synced = t.replace(local_message_actions=t.local_message_actions.where(F.lit(False)))
+
+    def handled(store):
+        rows = spark.read.parquet(run.output).where(F.col("store_id") == store)
+        return sorted(r.message_id for r in rows.collect())
+
+    _land(t.messages, landing)
+    jobs.drain_stream(jobs.table_stream(spark, landing, "messages"), t, DEFAULT_DELETE, run)
+    assert handled("a") == [1, 2, 3, 6, 8, 9] and handled("b") == []
+    for _ in range(2):  # another run must not repeat them
+        jobs.drain_stream(jobs.table_stream(spark, landing, "messages"), synced, DEFAULT_DELETE, run)
+        assert handled("a") == handled("b") == [1, 2, 3, 6, 8, 9]
