@@ -101,7 +101,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     schema = "range int, segment int, doc_id bigint, within bigint, n_tokens bigint, ids binary"
     decoded = files.select("range", "segment", "doc_ids", "lengths", "ids").mapInArrow(decode, schema)
-    return decoded.join(_segment_starts(files), ["range", "segment"]).select(
+    # One row of 16 bytes for some four million ids: 150 MB for 100 TB of text.
+    return decoded.join(F.broadcast(_segment_starts(files)), ["range", "segment"]).select(
         "doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids"
     )
 
