@@ -81,7 +81,7 @@ class WordPieces:
     """Token ids of words under a sentencepiece model, kept for reuse until
     ``limit`` of them are known."""
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 600_000):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
