@@ -53,22 +53,14 @@ def prefix_sum(
     position of the row (a ``row_number`` without a per-store task).
     """
     parts = list(partition_cols)
-    # Integer division keeps the bucket exact for any 64-bit key; the
-    # explicit repartition makes every later step (bucket totals, the join
-    # with the offsets, the in-bucket window) reuse one shuffle.
-    keyed = df.withColumn(_BUCKET, F.expr(f"`{order_col}` div {int(width)}")).repartition(*parts, _BUCKET)
+    # Integer division keeps the bucket exact for any 64-bit key.
+    keyed = df.withColumn(_BUCKET, F.expr(f"`{order_col}` div {int(width)}"))
     value = F.lit(1).cast("long") if value_col is None else F.col(value_col).cast("long")
 
-    # Buckets are disjoint key ranges, so ordering them by their largest key
-    # is ordering them by bucket number.  Reading the key here keeps both
-    # uses of ``keyed`` identical below the repartition, so Spark reuses that
-    # shuffle instead of computing the input twice.
-    totals = keyed.groupBy(*parts, _BUCKET).agg(
-        F.sum(value).alias(_TOTAL), F.max(order_col).alias("_bucket_last")
-    )
-    before = Window.partitionBy(*parts).orderBy("_bucket_last").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    # Totals are summed before any shuffle, so only one row per bucket and
+    # task moves for them; the rows themselves move once, for the window.
+    totals = keyed.groupBy(*parts, _BUCKET).agg(F.sum(value).alias(_TOTAL))
+    before = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *parts, _BUCKET, F.coalesce(F.sum(_TOTAL).over(before), F.lit(0)).alias(_OFFSET)
     )

@@ -40,6 +40,7 @@ from mailsift.operators.selection import distinct_messages, filter_sender, filte
 from mailsift.plans.rules import Rule
 from mailsift.sources.tables import MailTables
 
+CANDIDATE_COLUMNS = ["store_id", "message_id", "mailbox_id", "to_mailbox_id", "status"]
 JOB_ACTION_COLUMNS = ["store_id", "message_id", "from_mailbox_id", "to_mailbox_id", "batch_no", "status"]
 
 
@@ -91,21 +92,21 @@ def folder_plan(tables: MailTables, rule: Rule, gate: bool = True) -> DataFrame:
 
 
 def select_candidates(tables: MailTables, rule: Rule, gate: bool = True) -> DataFrame:
-    """Distinct candidate rows of a rule with their folder decision.
-
-    Columns: the message's own plus ``status`` and ``to_mailbox_id``.
-    """
+    """Distinct candidates of a rule with their folder decision: the columns
+    ``CANDIDATE_COLUMNS``.  Others are left out before rows are compared, so
+    they are neither read nor shuffled."""
     rule.validate()
     messages, = tables.require("messages")
     scoped = messages.join(folder_plan(tables, rule, gate), ["store_id", "mailbox_id"])
     if rule.job == "deduplicate":
-        return surplus_duplicates(distinct_messages(scoped))
+        keyed = scoped.select("global_message_id", *CANDIDATE_COLUMNS).distinct()
+        return surplus_duplicates(keyed).select(*CANDIDATE_COLUMNS)
     addresses, = tables.require("addresses")
     picked = filter_sender(scoped, addresses, rule.sender)
     if rule.subject is not None:
         subjects, = tables.require("subjects")
         picked = filter_subject(picked, subjects, rule.subject)
-    return distinct_messages(picked)
+    return picked.select(*CANDIDATE_COLUMNS).distinct()
 
 
 def plan_actions(tables: MailTables, rule: Rule, batch_size: int = BATCH_SIZE, gate: bool = True) -> DataFrame:

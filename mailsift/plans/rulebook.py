@@ -2,17 +2,17 @@
 
 ``cleanup_rules`` is a small, fixed settings table (one row per saved rule),
 so it is read to the driver once and each rule becomes a ``Rule`` value.
-The data never goes through the driver: every rule turns into literal
-filters on the lookup tables, and the per-rule lookup slices are unioned
-into one *rule-tagged* folder table (and sender / subject tables) that is
-joined to ``messages`` once.  A message row is repeated only for the rules
-whose scope covers its folder, a bounded factor, instead of one scan of
-``messages`` per rule.
-
-Applying rules is sequential by nature - each rule sees the folders the
-previous one left - so ``apply_cleanup_rules`` runs one job per rule.  The
-running state is the small table of moves made so far, written after every
-rule (cutting the lineage); the snapshot is rebuilt from it once at the end.
+The data never goes through the driver: every folder, sender and subject row
+gets the list of rules it fits, and a message joins these lists once.  What
+is left after comparing them are the rules that reach the message, so a row
+is repeated only for those, and only in the result.
+
+Each rule sees the folders that the previous one left.  Delete and move rules
+depend on nothing but a message's folder, sender and subject, so consecutive
+ones are replayed for each message in a single pass.  A deduplicate rule
+compares messages with each other and takes a pass of its own.  The running
+state is the small table of moves made so far, written after every pass
+(cutting the lineage); the snapshot is rebuilt from it once at the end.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,10 +32,8 @@ from mailsift.operators.selection import (
     Equals,
     Like,
     distinct_messages,
-    matching_senders,
-    matching_subjects,
 )
-from mailsift.plans.jobs import select_candidates
+from mailsift.plans.jobs import refused_stores, select_candidates
 from mailsift.plans.rules import Rule, RuleRejected
 from mailsift.sources.tables import MailTables
 
@@ -89,12 +87,6 @@ def saved_rules(cleanup_rules: DataFrame) -> list[SavedRule]:
     return out
 
 
-def _union(parts: list[DataFrame], schema: str, spark: SparkSession) -> DataFrame:
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return reduce(DataFrame.unionByName, parts)
-
-
 # ------------------------------------------------------------------ per-rule folder decisions
 
 
@@ -116,15 +108,16 @@ def _per_store_flags(mailboxes: DataFrame, rules: list[tuple[int, Rule]]) -> Dat
     return mailboxes.groupBy("store_id").agg(*aggs)
 
 
-def rule_folder_table(tables: MailTables, rules: list[SavedRule], gate: bool) -> DataFrame:
-    """(rule_id, store_id, mailbox_id, status, to_mailbox_id) for every rule
-    and every folder in its scope, from one aggregate and one join over
-    ``mailboxes``: the rule-tagged counterpart of ``jobs.folder_plan``."""
+def folder_decisions(tables: MailTables, rules: list[SavedRule], gate: bool) -> DataFrame:
+    """(store_id, mailbox_id, decisions, is_destination) for every folder in
+    the scope of a rule.  ``decisions`` says for each such rule what happens
+    to a candidate there: (rule_id, status, to_mailbox_id).  One aggregate and
+    one join over ``mailboxes``: ``jobs.folder_plan`` for many rules."""
     mailboxes, = tables.require("mailboxes")
-    live = [(r.rule_id, r.rule) for r in rules if r.rule is not None]
-    joined = mailboxes.join(_per_store_flags(mailboxes, live), "store_id")
+    joined = mailboxes.join(_per_store_flags(mailboxes, [(r.rule_id, r.rule) for r in rules]), "store_id")
     entries = []
-    for rid, rule in live:
+    is_destination = F.lit(False)
+    for rid, rule in ((r.rule_id, r.rule) for r in rules):
         in_scope = F.coalesce(like("url", rule.mailbox_like), F.lit(False))
         if rule.store_id is not None:
             in_scope = in_scope & (F.col("store_id") == F.lit(rule.store_id))
@@ -136,35 +129,57 @@ def rule_folder_table(tables: MailTables, rules: list[SavedRule], gate: bool) ->
             .when(is_source, F.lit(MOVED))
             .otherwise(F.lit("skipped"))
         )
-        entries.append(F.struct(
+        entries.append(F.when(in_scope, F.struct(
             F.lit(rid).cast("long").alias("rule_id"),
-            in_scope.alias("in_scope"),
             status.alias("status"),
             F.when(status == MOVED, F.col(f"_dest_id_{rid}")).alias("to_mailbox_id"),
-        ))
-    if not entries:
-        return mailboxes.sparkSession.createDataFrame(
-            [], "rule_id long, store_id string, mailbox_id long, status string, to_mailbox_id long")
-    table = (
-        joined.select("store_id", "mailbox_id", F.explode(F.array(*entries)).alias("e"))
-        .where(F.col("e.in_scope"))
-        .select("e.rule_id", "store_id", "mailbox_id", "e.status", "e.to_mailbox_id")
-    )
+        )))
+        is_destination = is_destination | F.coalesce(F.col(f"_dest_id_{rid}") == F.col("mailbox_id"), F.lit(False))
+    table = joined.select(
+        "store_id", "mailbox_id", F.array_compact(F.array(*entries)).alias("decisions"),
+        is_destination.alias("is_destination"),
+    ).where(F.size("decisions") > 0)
     if gate:
         lma, = tables.require("local_message_actions")
         table = table.join(lma.select("store_id").distinct(), "store_id", "left_anti")
     return table
 
 
-def _tagged_lookup(lookup: DataFrame, id_col: str, out_col: str, value_col: str,
-                   tests: list[tuple[int, object]]) -> DataFrame:
-    """(rule_id, store_id, out_col) for lookup rows passing each rule's test,
-    from a single scan of the lookup."""
+def _rules_met(lookup: DataFrame, id_col: str, out_col: str, value_col: str, rules_col: str,
+               tests: list[tuple[int, object]]) -> DataFrame:
+    """(store_id, out_col, rules_col): ids of the rules whose test a lookup
+    row passes, from a single scan; rows that pass none are left out."""
     hits = F.array(*[F.when(matcher.test(value_col), F.lit(rid).cast("long")) for rid, matcher in tests])
-    return (
-        lookup.select("store_id", F.col(id_col).alias(out_col), F.explode(hits).alias("rule_id"))
-        .where(F.col("rule_id").isNotNull())
+    return lookup.select(
+        "store_id", F.col(id_col).alias(out_col), F.array_compact(hits).alias(rules_col)
+    ).where(F.size(rules_col) > 0)
+
+
+def _with_matching_rules(tables: MailTables, messages: DataFrame, rules: list[SavedRule]) -> DataFrame:
+    """(store_id, message_id, mailbox_id, matching): the delete and move rules,
+    in the order of ``rules``, whose sender and subject tests a message passes."""
+    addresses, = tables.require("addresses")
+    picked = messages.join(
+        _rules_met(addresses, "address_id", "sender_id", "address", "matching",
+                   [(r.rule_id, r.rule.sender) for r in rules]),
+        ["store_id", "sender_id"],
     )
+    with_subject = [r for r in rules if r.rule.subject is not None]
+    if with_subject:
+        subjects, = tables.require("subjects")
+        met = _rules_met(subjects, "subject_id", "subject_id", "subject", "_by_subject",
+                         [(r.rule_id, r.rule.subject) for r in with_subject])
+        needs = [r.rule_id for r in with_subject]
+        picked = picked.join(met, ["store_id", "subject_id"], "left").withColumn("matching", F.filter(
+            "matching",
+            lambda rid: ~rid.isin(needs) | F.coalesce(F.array_contains("_by_subject", rid), F.lit(False)),
+        )).where(F.size("matching") > 0)
+    return picked.select("store_id", "message_id", "mailbox_id", "matching")
+
+
+def _decision(decisions: Column, rule_id: Column) -> Column:
+    """What a folder's decisions say about one rule; null outside its scope."""
+    return F.get(F.filter(decisions, lambda d: d["rule_id"] == rule_id), F.lit(0))
 
 
 # ------------------------------------------------------------------ checks
@@ -229,47 +244,35 @@ def rule_candidates(tables: MailTables, rules: list[SavedRule], gate: bool) -> D
     (rule_id, store_id, message_id, mailbox_id, status, to_mailbox_id); one
     row per rule and distinct candidate.  Rules that must not run are
     evaluated too, so a preview shows what they would reach.
-    ``messages`` is joined once to the rule-tagged folder table; sender and
-    subject tests are semi-joins on (rule_id, store_id, id) against
-    rule-tagged lookup rows, each built from one scan of its lookup.
     """
-    messages, addresses = tables.require("messages", "addresses")
-    spark = messages.sparkSession
+    messages, = tables.require("messages")
     live = [r for r in rules if r.rule is not None]
-    cols = ["rule_id", "store_id", "message_id", "mailbox_id", "status", "to_mailbox_id"]
-    if not live:
-        return spark.createDataFrame([], "rule_id long, store_id string, message_id long, mailbox_id long, "
-                                         "status string, to_mailbox_id long")
-    tagged = messages.join(rule_folder_table(tables, live, gate), ["store_id", "mailbox_id"])
-
-    dedup_ids = [r.rule_id for r in live if r.rule.job == "deduplicate"]
     criteria = [r for r in live if r.rule.job != "deduplicate"]
-    with_subject = [r for r in criteria if r.rule.subject is not None]
+    dedup = [r for r in live if r.rule.job == "deduplicate"]
+    cols = ["rule_id", "store_id", "message_id", "mailbox_id", "status", "to_mailbox_id"]
 
     parts = []
     if criteria:
-        senders = _tagged_lookup(addresses, "address_id", "sender_id", "address",
-                                 [(r.rule_id, r.rule.sender) for r in criteria])
-        picked = tagged.where(F.col("rule_id").isin([r.rule_id for r in criteria])).join(
-            senders, ["rule_id", "store_id", "sender_id"], "left_semi"
+        reached = _with_matching_rules(tables, messages, criteria).join(
+            folder_decisions(tables, criteria, gate), ["store_id", "mailbox_id"]
+        )
+        hits = F.filter("decisions", lambda d: F.array_contains("matching", d["rule_id"]))
+        reached = reached.select("store_id", "message_id", "mailbox_id", hits.alias("hits")).where(F.size("hits") > 0)
+        parts.append(reached.distinct().select("store_id", "message_id", "mailbox_id", F.inline("hits")).select(*cols))
+    if dedup:
+        keyed = (
+            messages.where(F.col("global_message_id").isNotNull())
+            .select("store_id", "message_id", "mailbox_id", "global_message_id").distinct()
+            .join(folder_decisions(tables, dedup, gate), ["store_id", "mailbox_id"])
+            .select("store_id", "message_id", "mailbox_id", "global_message_id", F.inline("decisions"))
         )
-        if with_subject:
-            subjects, = tables.require("subjects")
-            subject_hits = _tagged_lookup(subjects, "subject_id", "subject_id", "subject",
-                                          [(r.rule_id, r.rule.subject) for r in with_subject]) \
-                .withColumn("_subject_ok", F.lit(True))
-            needs = F.col("rule_id").isin([r.rule_id for r in with_subject])
-            picked = picked.join(subject_hits, ["rule_id", "store_id", "subject_id"], "left").where(
-                ~needs | F.coalesce(F.col("_subject_ok"), F.lit(False))
-            )
-        parts.append(picked.select(*cols))
-    if dedup_ids:
-        scoped = tagged.where(F.col("rule_id").isin(dedup_ids)).distinct()
-        keyed = scoped.where(F.col("global_message_id").isNotNull())
         keepers = keyed.groupBy("rule_id", *KEY).agg(F.min("message_id").alias("message_id"))
         parts.append(keyed.join(keepers.select("rule_id", "store_id", "message_id"),
                                 ["rule_id", "store_id", "message_id"], "left_anti").select(*cols))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    if not parts:
+        return messages.sparkSession.createDataFrame(
+            [], "rule_id long, store_id string, message_id long, mailbox_id long, status string, to_mailbox_id long")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def cleanup_rules_preview(tables: MailTables, rules: list[SavedRule]) -> DataFrame:
@@ -335,67 +338,125 @@ ACTIONS_SCHEMA = T.StructType([
 ])
 
 
+_DONE = "array<struct<rule_id: bigint, from_mailbox_id: bigint, to_mailbox_id: bigint, status: string>>"
+_DECISIONS = "array<struct<rule_id: bigint, status: string, to_mailbox_id: bigint>>"
+
+
+def replay_rules(tables: MailTables, rules: list[SavedRule]) -> DataFrame:
+    """Actions of consecutive delete and move rules, from one pass.
+
+    (store_id, message_id, step, rule_id, from_mailbox_id, to_mailbox_id,
+    status).  Every message goes through its matching rules in order; a rule
+    that moves it decides in which folder the next one finds it.  ``step``
+    numbers the actions of a message.
+    """
+    messages, = tables.require("messages")
+    folders = folder_decisions(tables, rules, gate=True)
+    # At most one destination folder for each rule and store.
+    destinations = folders.where("is_destination").groupBy("store_id").agg(
+        F.collect_set(F.struct("mailbox_id", "decisions")).alias("destinations")
+    )
+    found = (
+        _with_matching_rules(tables, messages, rules)
+        .join(folders.drop("is_destination"), ["store_id", "mailbox_id"])
+        .join(destinations, "store_id", "left")
+    )
+
+    def step(state: Column, rule_id: Column) -> Column:
+        decision = _decision(state["decisions"], rule_id)
+        moved = F.coalesce(decision["status"] == MOVED, F.lit(False))
+        target = F.get(F.filter("destinations", lambda d: d["mailbox_id"] == decision["to_mailbox_id"]), F.lit(0))
+        action = F.struct(rule_id.alias("rule_id"), state["mailbox_id"].alias("from_mailbox_id"),
+                          decision["to_mailbox_id"].alias("to_mailbox_id"), decision["status"].alias("status"))
+        return F.struct(
+            F.when(moved, decision["to_mailbox_id"]).otherwise(state["mailbox_id"]).alias("mailbox_id"),
+            F.when(moved, F.coalesce(target["decisions"], F.array().cast(_DECISIONS)))
+            .otherwise(state["decisions"]).alias("decisions"),
+            F.when(decision.isNull(), state["done"]).otherwise(F.concat(state["done"], F.array(action))).alias("done"),
+        )
+
+    start = F.struct("mailbox_id", "decisions", F.array().cast(_DONE).alias("done"))
+    done = F.aggregate("matching", start, step, lambda state: state["done"])
+    acted = found.select("store_id", "message_id", done.alias("done")).where(F.size("done") > 0).distinct()
+    return acted.select("store_id", "message_id", F.posexplode("done").alias("step", "action")).select(
+        "store_id", "message_id", "step", "action.*"
+    )
+
+
+def _passes(rules: list[SavedRule]) -> list[list[SavedRule]]:
+    """Rules in order, consecutive delete and move rules together."""
+    passes: list[list[SavedRule]] = []
+    for saved in rules:
+        alone = saved.rule.job == "deduplicate"
+        if alone or not passes or passes[-1][0].rule.job == "deduplicate":
+            passes.append([saved])
+        else:
+            passes[-1].append(saved)
+    return passes
+
+
+def _refused(mailboxes: DataFrame, saved: SavedRule) -> DataFrame:
+    """Stores where a deduplicate rule doesn't run: (rule_id, store_id, reason)."""
+    stores = refused_stores(mailboxes, saved.rule)
+    if saved.rule.store_id is not None:
+        stores = stores.where(F.col("store_id") == saved.rule.store_id)
+    return stores.select(F.lit(saved.rule_id).cast("long").alias("rule_id"), "store_id",
+                         F.lit("destination folder is inside the scope").alias("reason"))
+
+
 def apply_cleanup_rules(tables: MailTables, rules: list[SavedRule], work_dir: str) -> RulebookResult:
-    """Run the non-dry-run rules in order, each on the previous snapshot.
+    """Run the non-dry-run rules in order, each on what the previous one left.
 
     Writes ``work_dir/actions`` (one table for all rules, partitioned by
-    ``rule_id``), ``work_dir/messages`` (the final snapshot) and
-    ``work_dir/rejected``.  The snapshot after each rule is never
-    materialised: the moves made so far (``work_dir/moves/step=N``) are, and
-    each rule reads ``base ⟕ moves``.
+    pass), ``work_dir/messages`` (the final snapshot) and
+    ``work_dir/rejected``.  The snapshot after each pass is never
+    materialised: the moves made so far (``work_dir/moves/pass=N``) are, and
+    each pass reads ``base ⟕ moves``.
     """
     messages, mailboxes = tables.require("messages", "mailboxes")
     spark = messages.sparkSession
-    base = distinct_messages(messages)
-    moves = spark.createDataFrame([], "store_id string, message_id long, _to long")
-    rejected_rows = []
-    ran = False
-    for step, saved in enumerate(r for r in rules if not r.dry_run):
-        if saved.problem is not None:
-            rejected_rows.append((saved.rule_id, None, saved.problem))
-            continue
-        # Candidates are de-duplicated inside the selection, so the rule
-        # reads the raw rows (no whole-table de-duplication per rule).
-        current = messages.join(moves, ["store_id", "message_id"], "left").withColumn(
-            "mailbox_id", F.coalesce(F.col("_to"), F.col("mailbox_id"))
-        ).select(*MESSAGE_COLUMNS)
-        actions = select_candidates(tables.replace(messages=current), saved.rule).select(
-            F.lit(saved.rule_id).cast("long").alias("rule_id"),
-            "store_id", "message_id", F.col("mailbox_id").alias("from_mailbox_id"), "to_mailbox_id", "status",
-        )
-        actions.write.mode("errorifexists").parquet(f"{work_dir}/actions/rule_id={saved.rule_id}")
-        ran = True
-        written = spark.read.parquet(f"{work_dir}/actions/rule_id={saved.rule_id}")
-        moved = written.where(F.col("status") == MOVED).select(
-            "store_id", "message_id", F.col("to_mailbox_id").alias("_to")
-        )
-        updated = moves.join(moved.select("store_id", "message_id"), ["store_id", "message_id"], "left_anti") \
-            .unionByName(moved)
-        updated.write.mode("errorifexists").parquet(f"{work_dir}/moves/step={step}")
-        moves = spark.read.parquet(f"{work_dir}/moves/step={step}")
-        if saved.rule.job == "deduplicate":
-            refused = mailboxes.where(
-                (F.col("account_number") == saved.rule.account)
-                & (F.col("name") == saved.rule.destination)
-                & like("url", saved.rule.mailbox_like)
+    live = [r for r in rules if not r.dry_run]
+    passes = _passes([r for r in live if r.problem is None])
+    moves = None
+    for number, group in enumerate(passes):
+        # Candidates are de-duplicated inside the selection, so a pass reads
+        # the raw rows (no whole-table de-duplication).
+        current = messages
+        if moves is not None:
+            current = messages.join(moves, ["store_id", "message_id"], "left").withColumn(
+                "mailbox_id", F.coalesce(F.col("to_mailbox_id"), F.col("mailbox_id"))
+            ).select(*MESSAGE_COLUMNS)
+        state = tables.replace(messages=current)
+        if group[0].rule.job == "deduplicate":
+            _refused(mailboxes, group[0]).write.mode("append").parquet(f"{work_dir}/rejected")
+            actions = select_candidates(state, group[0].rule).select(
+                "store_id", "message_id", F.lit(0).alias("step"), F.lit(group[0].rule_id).cast("long").alias("rule_id"),
+                F.col("mailbox_id").alias("from_mailbox_id"), "to_mailbox_id", "status",
             )
-            if saved.rule.store_id is not None:
-                refused = refused.where(F.col("store_id") == saved.rule.store_id)
-            refused.select(
-                F.lit(saved.rule_id).cast("long").alias("rule_id"), "store_id",
-                F.lit("destination folder is inside the scope").alias("reason"),
-            ).distinct().write.mode("append").parquet(f"{work_dir}/rejected")
-    rej = spark.createDataFrame(rejected_rows, "rule_id long, store_id string, reason string")
-    rej.write.mode("append").parquet(f"{work_dir}/rejected")
-    final = apply_moves(base, moves.select("store_id", "message_id", F.col("_to").alias("to_mailbox_id"),
-                                           F.lit(MOVED).alias("status")))
+        else:
+            actions = replay_rules(state, group)
+        path = f"{work_dir}/actions/pass={number}"
+        actions.write.mode("errorifexists").parquet(path)
+        moved = spark.read.parquet(path).where(F.col("status") == MOVED).groupBy("store_id", "message_id").agg(
+            F.max_by("to_mailbox_id", "step").alias("to_mailbox_id")
+        )
+        if moves is not None:
+            moved = moves.join(moved, ["store_id", "message_id"], "left_anti").unionByName(moved)
+        moved.write.mode("errorifexists").parquet(f"{work_dir}/moves/pass={number}")
+        moves = spark.read.parquet(f"{work_dir}/moves/pass={number}")
+    rejected = [(r.rule_id, None, r.problem) for r in live if r.problem is not None]
+    spark.createDataFrame(rejected, "rule_id long, store_id string, reason string") \
+        .write.mode("append").parquet(f"{work_dir}/rejected")
+    final = distinct_messages(messages)
+    if moves is not None:
+        final = apply_moves(final, moves.withColumn("status", F.lit(MOVED)))
     final.write.mode("errorifexists").parquet(f"{work_dir}/messages")
-    if ran:
-        all_actions = spark.read.schema(ACTIONS_SCHEMA).parquet(f"{work_dir}/actions")
+    if passes:
+        actions = spark.read.schema(ACTIONS_SCHEMA).parquet(f"{work_dir}/actions")
     else:
-        all_actions = spark.createDataFrame([], ACTIONS_SCHEMA)
+        actions = spark.createDataFrame([], ACTIONS_SCHEMA)
     return RulebookResult(
-        all_actions.select(*ACTIONS_SCHEMA.fieldNames()),
+        actions.select(*ACTIONS_SCHEMA.fieldNames()),
         spark.read.parquet(f"{work_dir}/messages"),
         spark.read.parquet(f"{work_dir}/rejected"),
     )

@@ -18,6 +18,7 @@ from tests.fixture import fixture_tables
 RULES = [
     (1, "delete", "%INBOX%", "%example.com", "like", None, False, "INBOX", "Deleted Messages", 1, False, None, 1),
     (2, "move", "%", "alerts@shop.test", "equals", None, False, "INBOX", "Archive", 1, False, "a", 2),
+    (7, "move", "%", "%shop.test", "like", None, False, "Archive", "Deleted Messages", 1, False, None, 2),
     (3, "delete", "%", "%", "like", None, False, "INBOX", "Deleted Messages", 1, True, None, 0),
     (4, "deduplicate", "%INBOX%", None, None, None, False, "INBOX", "Deleted Messages", 1, False, None, 3),
     (5, "delete", "%INBOX%", "%", "like", "%receipt%", True, "INBOX", "Deleted Messages", 1, False, "b", 3),
@@ -44,7 +45,7 @@ def test_rules_in_order_equal_one_job_per_rule(spark):
     base = fixture_tables(spark, stores=("a", "b"), pending=None, repeat_rows=True)
     tables = base.replace(cleanup_rules=spark.createDataFrame(RULES, MAIL_TABLES["cleanup_rules"]))
     rules = saved_rules(tables.cleanup_rules)
-    assert [r.rule_id for r in rules] == [3, 1, 2, 4, 5, 6]
+    assert [r.rule_id for r in rules] == [3, 1, 2, 7, 4, 5, 6]
     work = os.path.join(tempfile.mkdtemp(prefix="rulebook-"), "run")
     got = apply_cleanup_rules(tables, rules, work)
     got_actions = sorted(tuple(r) for r in got.actions.collect())
@@ -54,7 +55,11 @@ def test_rules_in_order_equal_one_job_per_rule(spark):
         == want_messages
     rejected = {r["rule_id"] for r in got.rejected.collect()}
     acted = {a[0] for a in got_actions}
-    assert 6 in rejected and 3 not in acted and {1, 2, 4, 5} <= acted
+    assert 6 in rejected and 3 not in acted and {1, 2, 4, 5, 7} <= acted
+    # Message 5 of store a goes to the archive, where the next rule finds it.
+    assert [a[3:] for a in got_actions if a[1:3] == ("a", 5) and a[0] in (2, 7)] == [(1, 4, "moved"), (4, 3, "moved")]
+    # Rules 1, 2 and 7 share a pass; the deduplicate rule has its own.
+    assert len([name for name in os.listdir(f"{work}/actions") if name.startswith("pass=")]) == 3
 
 
 def test_previews_include_rules_that_must_not_run(spark):
