@@ -25,34 +25,37 @@ from mailsift.llm.vocabularies import RANKS_FILE, SPLIT_PATTERN, PieceIds, load_
 
 _WORD_END = -1
 _MERGED = -2
+#: Stands between words; no UTF-8 text has this byte.
+_GAP = b"\xff"
 
 
 class MergeReplay:
-    """Encodes lists of words with the ranks of one vocabulary."""
+    """Encodes lists of UTF-8 words with the ranks of one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.byte_ids = [ranks[bytes([i])] for i in range(256)]
+        self.byte_ids = np.array([ranks[bytes([i])] for i in range(255)] + [_WORD_END])
+        self.byte_pair_ranks = np.full((256, 256), -1)
         self.merges: dict[int, int] = {}
         for token, rank in ranks.items():
+            if len(token) == 2 and _GAP not in token:
+                self.byte_pair_ranks[token[0], token[1]] = rank
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
                     self.merges[left << 32 | right] = rank
 
-    def encode(self, words: list[bytes]) -> Iterator[list[int]]:
-        """Token ids of each word."""
-        tokens = [_WORD_END]
-        for word in words:
-            tokens.extend(map(self.byte_ids.__getitem__, word))
-            tokens.append(_WORD_END)
+    def encode(self, words: list[bytes]) -> Iterator[bytes]:
+        """Token ids of each word, as little-endian unsigned 32-bit integers."""
+        corpus = np.frombuffer(_GAP.join([b"", *words, b""]), np.uint8)
+        tokens = self.byte_ids[corpus].tolist()
         after = list(range(1, len(tokens) + 1))
         before = list(range(-1, len(tokens) - 1))
-        places: defaultdict[int, list[int]] = defaultdict(list)
+        ranks = self.byte_pair_ranks[corpus[:-1], corpus[1:]]
+        order = np.argsort(ranks, kind="stable")[np.count_nonzero(ranks < 0) :]
+        queue, starts = np.unique(ranks[order], return_index=True)
+        queue = queue.tolist()  # in order, so already a heap
+        places = defaultdict(list, zip(queue, (part.tolist() for part in np.split(order, starts[1:]))))
         find = self.merges.get
-        for i, rank in enumerate(map(find, [a << 32 | b for a, b in zip(tokens, tokens[1:])])):
-            if rank is not None:
-                places[rank].append(i)
-        queue = sorted(places)
         while queue:
             rank = heappop(queue)
             found = places.pop(rank, None)
@@ -79,13 +82,12 @@ class MergeReplay:
                     places[rank] = found[done:]
                     heappush(queue, rank)
                     break
-        word: list[int] = []
-        for token in tokens[1:]:
-            if token >= 0:
-                word.append(token)
-            elif token == _WORD_END:
-                yield word
-                word = []
+        left = np.array(tokens)
+        left = left[left != _MERGED]
+        ends = (4 * np.flatnonzero(left == _WORD_END)).tolist()
+        data = left.astype("<u4").tobytes()
+        for start, end in zip(ends, ends[1:]):
+            yield data[start + 4 : end]
 
 
 @lru_cache(maxsize=2)
@@ -98,10 +100,7 @@ def _encoder(path: str) -> PieceIds:
     def encode_many(pieces: list[str]) -> Iterator[bytes]:
         parts = [split(piece[1:] if piece[:1] == "\0" else " " + piece) for piece in pieces]
         words = list(set().union(*parts))
-        ids = {
-            word: np.asarray(found, "<u4").tobytes()
-            for word, found in zip(words, replay.encode([word.encode() for word in words]))
-        }
+        ids = dict(zip(words, replay.encode([word.encode() for word in words])))
         for part in parts:
             yield b"".join(map(ids.__getitem__, part))
 
