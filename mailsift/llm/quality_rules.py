@@ -4,25 +4,32 @@ Two base rules reject very short texts and texts that mostly repeat
 themselves.  The others measure how well a public vocabulary fits the text:
 characters per token, the share of tokens that are single fallback bytes,
 and the entropy of the tokens.  Natural text lies within a band for its
-script; spam, symbol noise and shuffled bytes fall outside.
+script; shuffled bytes fall outside.  Narrower bands come from the documents
+themselves: texts of one language and about the same length have nearly the
+same entropy and characters per token, while menus, symbol noise and lists of
+repeated words lie far from the quartiles.
 
 Words are runs of characters other than ASCII white space and are tokenised
-one by one; each distinct word is tokenised only once per worker.  Null and
-empty texts have no words and fail the base rules.  Rows are independent:
-repeated rows get repeated results.  Columns named as a result are replaced.
+one by one; each distinct word is tokenised only once per task.  Null and
+empty texts have no words and fail the base rules.  Repeated rows get repeated
+results, and copies count once in the bands.  The language is read from the
+column ``lang`` if there is one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from mailsift.llm.components import written
 from mailsift.llm.vocabularies import vocabulary_path
 from mailsift.llm.words import TextBlock, Words, mix, shingle_hashes, span_hasher, text_blocks, words_of
 
@@ -30,11 +37,18 @@ PIECE_MODEL = "piece_bpe_32k.model"
 MIN_WORDS = 20
 WINDOW = 8
 MAX_REPEATED_PERCENT = 30
+#: Distinct texts of one group that a band needs; groups with fewer use the
+#: entropy of all languages of their script.
+LEAST_TEXTS = 30
+#: How far outside the quartiles a measure may lie, in interquartile ranges,
+#: and the least range assumed, for groups of very similar texts.
+ENTROPY_REACH, LEAST_ENTROPY_RANGE = 1.75, 0.07
+CHARS_REACH, LEAST_CHARS_RANGE = 3.0, 0.03
 
 
 @dataclass(frozen=True)
 class Band:
-    """What a script's natural text keeps within."""
+    """What a script's natural text keeps within, whatever the other texts."""
 
     least_chars_per_token: float
     most_chars_per_token: float
@@ -75,6 +89,13 @@ _FIRST_BYTE = (np.arange(256) & 0xC0) != 0x80
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
+_KINDS = {
+    **dict.fromkeys(_COUNTS, "bigint"),
+    **dict.fromkeys(_MEASURES, "double"),
+    "base_failed": "boolean",
+    "fits_script": "boolean",
+    "script": "bigint",
+}
 
 
 class WordPieces:
@@ -87,9 +108,9 @@ class WordPieces:
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.fallback = np.array([self.model.is_byte(i) for i in range(self.model.get_piece_size())])
         self.limit = limit
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
         self.number: dict[int, int] = {}
         self.ids = np.zeros(1 << 16, np.int32)
         self.ends = np.zeros(1 << 14, np.int64)
@@ -97,7 +118,7 @@ class WordPieces:
     def numbers(self, hashes: np.ndarray, spans: Iterator[bytes]) -> np.ndarray:
         """Place in the table of each distinct word, given its hash and text."""
         if len(self.number) + len(hashes) > self.limit:
-            self._clear()
+            self.clear()
         keys = hashes.tolist()
         new = [(key, text) for key, text in zip(keys, spans) if key not in self.number]
         if new:
@@ -209,7 +230,8 @@ def _scripts(block: TextBlock) -> np.ndarray:
 
 
 def measure_texts(texts: pa.Array, pieces: WordPieces) -> dict[str, np.ndarray]:
-    """Every count, measure and verdict for each text."""
+    """Every count and measure for each text, its script, and whether it breaks
+    a base rule or fits the band of its script."""
     parts: list[dict[str, np.ndarray]] = []
     bands = np.array([[b.least_chars_per_token, b.most_chars_per_token, b.most_fallback_share, b.least_entropy] for b in BANDS.values()])
     for block in text_blocks(texts):
@@ -218,41 +240,99 @@ def measure_texts(texts: pa.Array, pieces: WordPieces) -> dict[str, np.ndarray]:
         chars = _per_text(_INK[block.data] & _FIRST_BYTE[block.data], block.offsets)
         repeated = repeated_words(words)
         per_token, fallback, entropy = fertility(block, words, chars, pieces)
-        low, high, most_fallback, least_entropy = bands[_scripts(block)].T
+        scripts = _scripts(block)
+        low, high, most_fallback, least_entropy = bands[scripts].T
         fits = (per_token >= low) & (per_token <= high) & (fallback <= most_fallback) & (entropy >= least_entropy)
         failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
         counts = (n_words, chars, _per_text(_SYMBOL[block.data], block.offsets), duplicate_lines(block), repeated)
         parts.append(
             dict(zip(_COUNTS, counts))
             | dict(zip(_MEASURES, (per_token, fallback, entropy)))
-            | {"base_failed": failed, "kept": fits & ~failed}
+            | {"base_failed": failed, "fits_script": fits, "script": scripts.astype(np.int64)}
         )
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]} if parts else {}
 
 
-def score_rules(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Rows of doc_id, the counts, the measures, base_failed and kept.
-    ``vocabulary`` is the folder of tokenizer files (default: TOKENIZER_DIR)."""
-    path = vocabulary_path(PIECE_MODEL, vocabulary)
-    kinds = {**dict.fromkeys(_COUNTS, "bigint"), **dict.fromkeys(_MEASURES, "double"), "base_failed": "boolean", "kept": "boolean"}
+def _learned_bands(texts: DataFrame) -> DataFrame:
+    """Quartiles of the measures by language, script and length; the rows
+    without language are for all languages of a script.
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                found = measure_texts(batch.column("text"), _word_pieces(path))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(found[name]) for name in kinds)], ["doc_id", *kinds])
+    ``texts`` has language, script, length, word_chars and the measures.  Texts
+    are counted by level first, so no task holds the values of a large group.
+    """
 
-    schema = ", ".join(["doc_id bigint", *(f"{name} {kind}" for name, kind in kinds.items())])
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, schema)
+    def value(language: Column, measure: str) -> Column:
+        return F.struct(language.alias("language"), F.lit(measure).alias("measure"), F.round(measure, 3).alias("level"))
 
+    # Languages of one script differ too much in characters per token to share a band.
+    own, every = F.col("language"), F.lit(None).cast("string")
+    values = F.array(value(own, "token_entropy"), value(every, "token_entropy"), value(own, "chars_per_token"))
+    levels = texts.distinct().select("script", "length", F.explode(values).alias("value"))
+    levels = levels.groupBy("script", "length", "value").agg(F.count("*").alias("texts")).select("script", "length", "value.*", "texts")
+    quartiles = F.percentile("level", F.array(F.lit(0.25), F.lit(0.75)), F.col("texts")).alias("quartiles")
+    bands = levels.groupBy("language", "script", "length", "measure").agg(quartiles, F.sum("texts").alias("texts"))
+    of = {name: F.max(F.when(F.col("measure") == name, F.col("quartiles"))).alias(name) for name in ("token_entropy", "chars_per_token")}
+    return bands.where(F.col("texts") >= LEAST_TEXTS).groupBy("language", "script", "length").agg(*of.values())
 
-def keep_good(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """The rows, with all their columns, that no rule rejects."""
+
+def _judged(documents: DataFrame, carried: list[str], vocabulary: str | None) -> tuple[DataFrame, Column, Column]:
+    """Rows with the carried columns, and as columns of these rows a struct of
+    all measures and the verdict."""
     path, text = vocabulary_path(PIECE_MODEL, vocabulary), documents.columns.index("text")
+    places = [documents.columns.index(name) for name in carried]
+    # Longer than the name of any carried column, so different from all.
+    name, own, every = (word.ljust(max(map(len, carried)) + 1, "_") for word in ("measures", "own_band", "all_band"))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield batch.filter(pa.array(measure_texts(batch.column(text), _word_pieces(path))["kept"]))
+                found = measure_texts(batch.column(text), _word_pieces(path))
+                measures = pa.StructArray.from_arrays([pa.array(found[kind]) for kind in _KINDS], list(_KINDS))
+                yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in places), measures], [*carried, name])
+        # Later tasks of this worker may need the memory for other work, and few
+        # words of one task come again in the next.
+        _word_pieces(path).clear()
+        pa.default_memory_pool().release_unused()
+
+    kinds = T.StructType([T.StructField(kind, T.DataType.fromDDL(of)) for kind, of in _KINDS.items()])
+    schema = T.StructType([*(documents.schema[i] for i in places), T.StructField(name, kinds)])
+    rows = written(documents.mapInArrow(measure, schema), "measured-texts")
+
+    found = F.col(name)
+    tokens = F.round(found["word_chars"] / F.nullif(found["chars_per_token"], F.lit(0.0)))
+    group = {
+        "language": F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in carried else F.lit(""),
+        "script": found["script"],
+        "length": F.floor(2 * F.log2(tokens)),  # two steps for each doubling
+    }
+    passed = rows.where(~found["base_failed"] & found["fits_script"])
+    columns = [column.alias(key) for key, column in group.items()]
+    columns += [found[key].alias(key) for key in ("word_chars", "chars_per_token", "token_entropy")]
+    bands = written(_learned_bands(passed.select(*columns)), "quality-bands")
+    for band, chosen, keys in ((own, "language is not null", ("language", "script", "length")), (every, "language is null", ("script", "length"))):
+        same = reduce(and_, (group[key] == F.col(band)[key] for key in keys))
+        rows = rows.join(F.broadcast(bands.where(chosen).select(F.struct("*").alias(band))), same, "left")
+
+    entropy = F.coalesce(F.col(own)["token_entropy"], F.col(every)["token_entropy"])
+    chars, per_token = F.col(own)["chars_per_token"], found["chars_per_token"]
+    entropy_margin = ENTROPY_REACH * F.greatest(entropy[1] - entropy[0], F.lit(LEAST_ENTROPY_RANGE))
+    chars_margin = CHARS_REACH * F.greatest(chars[1] - chars[0], F.lit(LEAST_CHARS_RANGE))
+    fits = F.coalesce(found["token_entropy"] >= entropy[0] - entropy_margin, F.lit(True))
+    fits &= F.coalesce(per_token.between(chars[0] - chars_margin, chars[1] + chars_margin), F.lit(True))
+    return rows, found, ~found["base_failed"] & found["fits_script"] & fits
 
-    return documents.mapInArrow(keep, documents.schema)
+
+def score_rules(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Rows of doc_id, the counts, the measures, base_failed and kept.
+    ``vocabulary`` is the folder of tokenizer files (default: TOKENIZER_DIR)."""
+    carried = [name for name in ("doc_id", "lang") if name in documents.columns]
+    rows, found, kept = _judged(documents.select(*carried, "text"), carried, vocabulary)
+    return rows.select(
+        F.col("doc_id").cast("bigint"), *(found[name].alias(name) for name in (*_COUNTS, *_MEASURES, "base_failed")), kept.alias("kept")
+    )
+
+
+def keep_good(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """The rows, with all their columns, that no rule rejects."""
+    rows, _, kept = _judged(documents, documents.columns, vocabulary)
+    return rows.where(kept).select(*(rows[f"`{name}`"] for name in documents.columns))

@@ -172,6 +172,27 @@ def test_quality_rule_counts_equal_brute_force(spark, documents):
     assert score_rules(frame(spark, [])).count() == 0
 
 
+def test_texts_far_from_others_of_their_language_are_rejected(spark):
+    random = np.random.default_rng(3)
+    words = [a + b + c for a in ("re", "con", "in", "de") for b in ("ta", "mi", "for", "ver", "so") for c in ("tion", "ble", "ing", "ment", "s")]
+    prose = [" ".join(random.choice(words, 100)) for _ in range(100)]
+    menu, noise = " | ".join(random.choice(words, 60)), " ".join(word + "###" for word in random.choice(words, 60))
+    rows = [(i, text, "en") for i, text in enumerate([menu, noise, *prose])]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = {row.doc_id: row for row in score_rules(documents).collect()}
+    assert not any(row.base_failed for row in found.values())
+    assert not found[0].kept and not found[1].kept
+    assert sum(row.kept for row in found.values()) >= 98
+    assert keep_good(documents).where("doc_id < 2").count() == 0
+
+
+def test_quality_rules_agree_with_labels_they_never_see(spark, sf_medium):
+    documents, labels = (spark.read.parquet(f"{sf_medium}/{name}.parquet") for name in ("documents", "labels"))
+    found = score_rules(documents).where("not base_failed").join(labels, "doc_id").toPandas()
+    assert found.kept[found.quality == 0].mean() < 0.25
+    assert found.kept[found.quality == 1].mean() > 0.98
+
+
 def test_classifiers_tell_held_out_documents_apart(spark, sf_medium):
     documents, labels = (spark.read.parquet(f"{sf_medium}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
