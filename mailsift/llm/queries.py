@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from mailsift.config import new_work_dir
 from mailsift.llm.byte_pair import decode_ids, encode_texts
 from mailsift.llm.chat_format import format_chats, masked_text, parse_turns
+from mailsift.llm.filter_audit import audit_filters
 from mailsift.llm.ngram_join import near_duplicate_classes
 from mailsift.llm.packing import pack_documents
 from mailsift.llm.quality_model import fit_quality, score_quality
 from mailsift.llm.quality_rules import score_rules
+from mailsift.llm.simhash import simhash_classes
 from mailsift.llm.token_files import read_token_files, write_token_files
 from mailsift.llm.toxicity import fit_chain, score_toxicity
 from mailsift.llm.url_rules import ALLOW, BLOCK, BLOCKED_WORDS, judge_urls, site_rule, word_rule
@@ -119,3 +121,13 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     files = new_work_dir(spark, "token-files")
     write_token_files(_table(spark, folder, "documents"), files)
     return read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in every order, by language."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and class of near copies of every document."""
+    return simhash_classes(_table(spark, folder, "documents"))
