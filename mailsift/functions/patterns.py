@@ -59,3 +59,31 @@ def like(value: Column | str, pattern: str | Column) -> Column:
         return _fold_column(v).like(spark_like_pattern(pattern))
     p = F.regexp_replace(_fold_column(pattern), r"\\", r"\\\\")
     return F.like(_fold_column(v), p)
+
+
+def prepared_pattern(pattern: Column | str) -> Column:
+    """A LIKE pattern of a rule table, taken apart once for many tests:
+    (shape, text).  Patterns with ``%`` at their ends only need no regular
+    expression, which Spark would otherwise build anew for every value."""
+    folded = _fold_column(F.col(pattern) if isinstance(pattern, str) else pattern)
+    core = F.regexp_replace(folded, "^%+|%+$", "")
+    ends = F.concat(
+        F.when(F.startswith(folded, F.lit("%")), "%").otherwise(""), F.lit("text"), F.when(F.endswith(folded, F.lit("%")), "%").otherwise("")
+    )
+    special = F.contains(core, F.lit("%")) | F.contains(core, F.lit("_"))
+    return F.struct(
+        F.when(special, F.lit("any")).otherwise(ends).alias("shape"),
+        F.when(special, F.regexp_replace(folded, r"\\", r"\\\\")).otherwise(core).alias("text"),
+    )
+
+
+def matches_prepared(value: Column | str, pattern: Column) -> Column:
+    """``like`` for a pattern taken apart by ``prepared_pattern``."""
+    v, shape, text = _fold_column(F.col(value) if isinstance(value, str) else value), pattern["shape"], pattern["text"]
+    return (
+        F.when(shape == "%text%", F.contains(v, text))
+        .when(shape == "%text", F.endswith(v, text))
+        .when(shape == "text%", F.startswith(v, text))
+        .when(shape == "text", v == text)
+        .otherwise(F.like(v, text))
+    )

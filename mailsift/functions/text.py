@@ -10,13 +10,17 @@ def _c(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+# Unicode white space, as trimmed from folder and address text.
+WHITE_SPACE = r"\p{IsWhite_Space}"
+
+
 def normal_address(address: Column | str) -> Column:
     """Address with surrounding white space removed and Unicode lower case.
 
     Two raw addresses with the same normal form reach the same mailbox but
     are different values for an exact-match rule.
     """
-    return F.lower(F.regexp_replace(_c(address), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(_c(address), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", ""))
 
 
 def address_domain(address: Column | str) -> Column:

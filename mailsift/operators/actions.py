@@ -57,6 +57,40 @@ def folder_targets(mailboxes: DataFrame, source: str, destination: str, account:
     )
 
 
+def own_account_targets(mailboxes: DataFrame, sources: tuple[str, ...], destination: str) -> DataFrame:
+    """As ``folder_targets``, with source and destination looked up in each
+    folder's own account: a candidate fails if that account is unknown or has
+    no folder named ``destination``."""
+    here = ["store_id", "account_number"]
+    targets = mailboxes.where(F.col("name") == destination).groupBy(*here).agg(F.min("mailbox_id").alias("_dest_id"))
+    status = (
+        F.when(F.col("_dest_id").isNull(), F.lit(FAILED))
+        .when(F.col("name").isin(*sources), F.lit(MOVED))
+        .otherwise(F.lit(SKIPPED))
+    )
+    return mailboxes.join(targets, here, "left").select(
+        "store_id", "mailbox_id", status.alias("status"), F.when(status == MOVED, F.col("_dest_id")).alias("to_mailbox_id")
+    )
+
+
+def reverse_moves(messages: DataFrame, actions: DataFrame) -> DataFrame:
+    """Actions that take moved messages back: (store_id, message_id,
+    from_mailbox_id, to_mailbox_id, status).
+
+    ``messages`` is the current snapshot, or the part of it to be restored.  A
+    message that has left the folder it was moved to since then is skipped.
+    """
+    moved = actions.where(F.col("status") == MOVED).select(
+        "store_id", "message_id", F.col("from_mailbox_id").alias("_before"), F.col("to_mailbox_id").alias("_after")
+    )
+    still_there = F.col("mailbox_id").eqNullSafe(F.col("_after"))
+    return messages.select("store_id", "message_id", "mailbox_id").distinct().join(moved, ["store_id", "message_id"]).select(
+        "store_id", "message_id", F.col("mailbox_id").alias("from_mailbox_id"),
+        F.when(still_there, F.col("_before")).alias("to_mailbox_id"),
+        F.when(still_there, F.lit(MOVED)).otherwise(F.lit(SKIPPED)).alias("status"),
+    )
+
+
 def apply_moves(messages: DataFrame, actions: DataFrame) -> DataFrame:
     """New snapshot: distinct message rows, moved ones in their new folder.
 

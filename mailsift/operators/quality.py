@@ -17,12 +17,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsift.functions.text import address_domain, normal_address, percent_decode
+from mailsift.functions.text import WHITE_SPACE, address_domain, normal_address, percent_decode
 from mailsift.operators.selection import distinct_messages
 
-# Unicode white space, as trimmed from folder and address text.
-_WS = r"\p{IsWhite_Space}"
-
 
 def _dangling(messages: DataFrame, ref: str, lookup: DataFrame, lookup_id: str) -> DataFrame:
     keys = lookup.select("store_id", F.col(lookup_id).alias(ref))
@@ -90,7 +87,7 @@ def lookup_problems(mailboxes: DataFrame, addresses: DataFrame, subjects: DataFr
         _problem_counts(ambiguous_folder_rows(mailboxes), "mailboxes", "ambiguous_name"),
         _flag_counts(addresses, "addresses", {
             "null_address": F.col("address").isNull(),
-            "blank_address": F.regexp_replace(F.col("address"), f"^{_WS}+|{_WS}+$", "") == "",
+            "blank_address": F.regexp_replace(F.col("address"), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "") == "",
         }),
         _flag_counts(subjects, "subjects", {"null_subject": F.col("subject").isNull()}),
     ]

@@ -18,15 +18,18 @@ back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.config import new_work_dir
+from mailsift.operators import contacts
 from mailsift.operators import duplicates as dup
 from mailsift.operators import reports as rep
 from mailsift.operators.batches import assign_batches, batch_manifest as manifest_of, batch_preview
 from mailsift.operators.batches import next_batch as first_batch
-from mailsift.operators.actions import apply_moves as apply_moves_to, folder_targets
+from mailsift.operators.actions import apply_moves as apply_moves_to, folder_targets, own_account_targets
 from mailsift.operators.selection import (
     MESSAGE_COLUMNS,
     Equals,
@@ -38,14 +41,17 @@ from mailsift.operators.selection import (
     filter_subject,
     match_criteria as criteria_ids,
 )
+from mailsift.plans.filing import run_filing_rules
 from mailsift.plans.jobs import (
-    JOB_ACTION_COLUMNS,
+    CANDIDATE_COLUMNS,
     plan_actions,
     run_job,
     select_candidates,
+    undo_job,
     write_job,
 )
 from mailsift.plans.rules import DEFAULT_DEDUPLICATE, DEFAULT_DELETE, DEFAULT_MOVE, Rule
+from mailsift.plans.versions import MessageVersions
 from mailsift.sources.tables import MailTables, load_mail_tables
 
 SCOPE = "%INBOX%"
@@ -245,6 +251,18 @@ def top_subjects(spark: SparkSession, root: str) -> DataFrame:
     return rep.top_values(_scope(t, "subject_id"), t.subjects, "subject_id", "subject_id", "subject", 10)
 
 
+def correspondents(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and person: mail received, written and sent to oneself."""
+    t = _tables(spark, root, "messages", "mailboxes", "addresses", "recipients")
+    return contacts.correspondents(t.messages, t.mailboxes, t.addresses, t.recipients)
+
+
+def suggest_filing_rules(spark: SparkSession, root: str) -> DataFrame:
+    """For each sender with mail in an inbox: where most of its mail is filed."""
+    t = _tables(spark, root, "messages", "mailboxes", "addresses")
+    return contacts.suggest_filing(t.messages, t.mailboxes, t.addresses)
+
+
 def top_sender_subject_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Per store, the ten most frequent (sender address, subject) pairs in
     the scope: candidates for delete rules that also test the subject."""
@@ -414,6 +432,58 @@ def delete_rerun_summary(spark: SparkSession, root: str) -> DataFrame:
     return run_job(second, DEFAULT_DELETE).summary
 
 
+def undo_overbroad_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Take back what the default delete job trashed without looking at the
+    subject: all but newsletters return to their folders."""
+    t = _tables(spark, root, "messages", "mailboxes", "addresses", "subjects", "local_message_actions")
+    run = write_job(run_job(t, DEFAULT_DELETE), new_work_dir(spark, "overbroad-delete"))
+    return undo_job(spark.read.parquet(run["messages"]), spark.read.parquet(run["actions"]), new_work_dir(spark, "undo"),
+                    lambda messages: filter_subject(messages, t.subjects, NEWSLETTER))
+
+
+def _publish_candidates(t: MailTables, rule: Rule, folders: DataFrame, picked: DataFrame, label: str) -> DataFrame:
+    """Run a job on chosen messages, with a decision for each folder in scope."""
+    allowed = folders.join(rep.blocked_stores(t.local_message_actions), "store_id", "left_anti")
+    candidates = in_scope(picked, t.mailboxes, rule.mailbox_like).join(allowed, ["store_id", "mailbox_id"])
+    candidates = candidates.select(*CANDIDATE_COLUMNS).distinct()
+    spark = picked.sparkSession
+    paths = write_job(run_job(t, rule, candidates=candidates), new_work_dir(spark, label))
+    return spark.read.parquet(paths["actions"])
+
+
+def archive_old_mail(spark: SparkSession, root: str) -> DataFrame:
+    """Inbox mail received before 2020 goes to the archive of its account."""
+    t = _tables(spark, root, "messages", "mailboxes", "local_message_actions")
+    old = t.messages.where("date_received < timestamp_ntz'2020-01-01 00:00:00'")
+    rule = Rule("move", sender=Like("%"), destination="Archive")
+    return _publish_candidates(t, rule, own_account_targets(t.mailboxes, dup.INBOX_NAMES, rule.destination), old, "archive")
+
+
+def delete_newsletters_sparing_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Inbox newsletters go to the trash, except from people written to."""
+    t = _tables(spark, root, "messages", "mailboxes", "addresses", "subjects", "recipients", "local_message_actions")
+    unknown = contacts.strangers(t.messages, t.mailboxes, t.addresses, t.recipients).withColumnRenamed("address_id", "sender_id")
+    picked = filter_subject(t.messages, t.subjects, NEWSLETTER).join(unknown, ["store_id", "sender_id"], "left_semi")
+    rule = Rule("delete", sender=Like("%"), subject=NEWSLETTER)
+    return _publish_candidates(t, rule, folder_targets(t.mailboxes, rule.source, rule.destination, rule.account), picked, "newsletters")
+
+
+def publish_cleanup_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicate, delete and move in turn, publish a version after each, and
+    list the moves between versions as these show them."""
+    t = _tables(spark, root, "messages", "mailboxes", "addresses", "local_message_actions")
+    folder = new_work_dir(spark, "versions")
+    versions = MessageVersions(spark, f"{folder}/messages")
+    versions.publish_first(t.messages)
+    found = []
+    for number, rule in enumerate((DEFAULT_DEDUPLICATE, DEFAULT_DELETE, DEFAULT_MOVE)):
+        actions = f"{folder}/actions-{number}"
+        select_candidates(t.replace(messages=versions.read(number)), rule).write.parquet(actions)
+        version = versions.publish_moves(number, spark.read.parquet(actions))
+        found.append(versions.moves(version).withColumn("version", F.lit(version)))
+    return reduce(DataFrame.unionByName, found).select("store_id", "message_id", "version", "from_mailbox_id", "to_mailbox_id")
+
+
 def _delete_before_after(spark: SparkSession, root: str) -> tuple[MailTables, DataFrame, DataFrame]:
     t = _tables(spark, root, "messages", "mailboxes", "addresses", "local_message_actions")
     paths = write_job(run_job(t, DEFAULT_DELETE), new_work_dir(spark, "delete-audit"))
@@ -600,6 +670,22 @@ def batch_failure_reasons(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def cleanup_rules_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run every saved rule in order, dry runs included, and say per rule and
+    store how that ended."""
+    from mailsift.plans import rulebook
+
+    t = _tables(spark, root, "cleanup_rules", "messages", "mailboxes", "addresses", "subjects",
+                "local_message_actions")
+    return rulebook.report_cleanup_rules(t, rulebook.saved_rules(t.cleanup_rules), new_work_dir(spark, "rule-report"))
+
+
+def run_store_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Run every user's own rules until no message matches any more."""
+    t = _tables(spark, root, "store_rules", "messages", "mailboxes", "addresses", "subjects", "local_message_actions")
+    return run_filing_rules(t, t.store_rules, new_work_dir(spark, "store-rules")).moved
+
+
 def rule_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Messages selected by two or more saved delete or move rules."""
     from mailsift.plans import rulebook

@@ -26,13 +26,14 @@ manifest, into a version folder that must not exist yet.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.patterns import like
-from mailsift.operators.actions import apply_moves, folder_targets
+from mailsift.operators.actions import apply_moves, folder_targets, reverse_moves
 from mailsift.operators.batches import BATCH_SIZE, assign_batches
 from mailsift.operators.duplicates import surplus_duplicates
 from mailsift.operators.reports import blocked_stores, run_summary, store_universe
@@ -111,8 +112,12 @@ def select_candidates(tables: MailTables, rule: Rule, gate: bool = True) -> Data
 
 def plan_actions(tables: MailTables, rule: Rule, batch_size: int = BATCH_SIZE, gate: bool = True) -> DataFrame:
     """The action table of a rule: one row per candidate with its batch."""
-    batched = assign_batches(select_candidates(tables, rule, gate), batch_size)
-    return batched.select(
+    return batched_actions(select_candidates(tables, rule, gate), batch_size)
+
+
+def batched_actions(candidates: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """The action table of distinct candidates (``CANDIDATE_COLUMNS``)."""
+    return assign_batches(candidates, batch_size).select(
         "store_id",
         "message_id",
         F.col("mailbox_id").alias("from_mailbox_id"),
@@ -122,15 +127,24 @@ def plan_actions(tables: MailTables, rule: Rule, batch_size: int = BATCH_SIZE, g
     )
 
 
-def run_job(tables: MailTables, rule: Rule, batch_size: int = BATCH_SIZE) -> JobResult:
-    """Plan a whole job.  Nothing runs until a result DataFrame is used."""
+def run_job(
+    tables: MailTables, rule: Rule, batch_size: int = BATCH_SIZE, candidates: DataFrame | None = None
+) -> JobResult:
+    """Plan a whole job.  Nothing runs until a result DataFrame is used.
+
+    ``candidates`` (``CANDIDATE_COLUMNS``, distinct, none in stores with pending
+    changes) takes the place of the rule's own selection, for jobs whose
+    condition a rule can't express.
+    """
     messages, mailboxes, lma = tables.require("messages", "mailboxes", "local_message_actions")
-    actions = plan_actions(tables, rule, batch_size)
+    if candidates is None:
+        candidates = select_candidates(tables, rule)
+    actions = batched_actions(candidates, batch_size)
     snapshot = distinct_messages(messages)
     if not rule.dry_run:
         snapshot = apply_moves(snapshot, actions)
     # The summary needs statuses only, not batch numbers.
-    summary = job_summary(tables, rule, select_candidates(tables, rule))
+    summary = job_summary(tables, rule, candidates)
     refused = refused_stores(mailboxes, rule)
     return JobResult(rule, actions, snapshot, summary, refused, distinct_messages(messages), tables)
 
@@ -178,3 +192,23 @@ def write_job(result: JobResult, version_dir: str) -> dict[str, str]:
     result.summary_of(written).write.mode("errorifexists").parquet(paths["summary"])
     _write_manifest(spark, f"{base}/_manifest", {"rule": repr(result.rule), **paths})
     return paths
+
+
+def undo_job(
+    messages: DataFrame, actions: DataFrame, version_dir: str, still_wanted: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Take back part of a job's moves and publish the restored snapshot.
+
+    ``messages`` is the snapshot to restore, the job's own or a later one, with
+    distinct rows.  ``still_wanted`` picks the messages whose moves stay.  Writes
+    ``actions`` and ``messages`` under ``version_dir`` and returns the messages
+    that moved back: (store_id, message_id, from_mailbox_id, to_mailbox_id).
+    """
+    key, spark = ["store_id", "message_id"], messages.sparkSession
+    # Few messages moved: only these are tested.
+    moved = messages.join(actions.where("status = 'moved'"), key, "left_semi")
+    back = reverse_moves(moved.join(still_wanted(moved).select(*key), key, "left_anti"), actions)
+    back.write.mode("errorifexists").parquet(f"{version_dir}/actions")
+    written = spark.read.parquet(f"{version_dir}/actions")
+    apply_moves(messages, written).write.mode("errorifexists").parquet(f"{version_dir}/messages")
+    return written.where("status = 'moved'").drop("status")

@@ -234,8 +234,8 @@ SELECT store_id, batch_no, count(*)::BIGINT AS n,
 FROM a GROUP BY 1, 2"""
 
 
-def _snapshot_sql(actions_sql: str) -> str:
-    return f"""WITH a AS ({actions_sql}), m AS (SELECT DISTINCT {_MSG_COLS} FROM messages)
+def _snapshot_sql(actions_sql: str, source_table: str = "messages") -> str:
+    return f"""WITH a AS ({actions_sql}), m AS (SELECT DISTINCT {_MSG_COLS} FROM {source_table})
 SELECT m.store_id, m.message_id, m.global_message_id,
        coalesce(a.to_mailbox_id, m.mailbox_id) AS mailbox_id,
        m.sender_id, m.subject_id, m.date_received
@@ -497,3 +497,115 @@ FROM (SELECT DISTINCT * FROM local_message_actions) GROUP BY 1, 2"""
 
 DRAIN_BACKLOG_SQL = f"""WITH a AS ({DELETE_ACTIONS_SQL})
 SELECT store_id, message_id, from_mailbox_id, to_mailbox_id, status FROM a"""
+
+
+# ------------------------------------------------------------------ filing, archiving and taking back
+
+_READY = "store_id NOT IN (SELECT store_id FROM local_message_actions)"
+
+
+def _first_fits(rules: str) -> str:
+    """CTE ``best``: for each message and folder, the first rule that would move
+    the message from there, if it lay there."""
+    return f"""m AS (SELECT DISTINCT {_MSG_COLS} FROM messages WHERE {_READY}),
+best AS (
+  SELECT m.store_id, m.message_id, b.mailbox_id AS at_id, r.rule_id,
+         (SELECT min(d.mailbox_id) FROM mailboxes d WHERE d.store_id = b.store_id AND d.account_number = r.account_number
+            AND d.name = r.destination_mailbox) AS to_id
+  FROM m JOIN mailboxes b ON b.store_id = m.store_id
+  JOIN {rules} r ON (r.store_id IS NULL OR r.store_id = m.store_id) AND r.job IN ('delete', 'move') AND NOT r.dry_run
+    AND r.source_mailbox <> r.destination_mailbox AND b.account_number = r.account_number AND b.name = r.source_mailbox
+    AND {_rule_like('b.url', 'r.mailbox_filter')}
+  JOIN addresses a ON a.store_id = m.store_id AND a.address_id = m.sender_id
+    AND ((r.sender_match = 'equals' AND a.address = r.sender_filter)
+         OR (r.sender_match = 'like' AND {_rule_like('a.address', 'r.sender_filter')}))
+  LEFT JOIN subjects s ON s.store_id = m.store_id AND s.subject_id = m.subject_id
+  WHERE (NOT r.use_subject_filter OR {_rule_like('s.subject', 'r.subject_filter')}) AND to_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY m.store_id, m.message_id, b.mailbox_id ORDER BY r.priority, r.rule_id) = 1)"""
+
+
+FILE_ARRIVING_MAIL_SQL = f"""WITH {_first_fits("cleanup_rules")}
+SELECT store_id, message_id, rule_id, at_id AS from_mailbox_id, to_id AS to_mailbox_id
+FROM best JOIN m USING (store_id, message_id) WHERE m.mailbox_id = at_id"""
+
+RUN_STORE_RULES_SQL = f"""WITH RECURSIVE {_first_fits("store_rules")},
+way AS (
+  SELECT store_id, message_id, mailbox_id AS first_id, mailbox_id AS now_id, [mailbox_id] AS seen, FALSE AS looped
+  FROM m WHERE mailbox_id IS NOT NULL
+  UNION ALL
+  SELECT w.store_id, w.message_id, w.first_id, CASE WHEN list_contains(w.seen, b.to_id) THEN w.now_id ELSE b.to_id END,
+         CASE WHEN list_contains(w.seen, b.to_id) THEN w.seen ELSE list_append(w.seen, b.to_id) END, list_contains(w.seen, b.to_id)
+  FROM way w JOIN best b ON b.store_id = w.store_id AND b.message_id = w.message_id AND b.at_id = w.now_id WHERE NOT w.looped)
+SELECT store_id, message_id, first_id AS from_mailbox_id, now_id AS to_mailbox_id, (len(seen) - 1)::BIGINT AS moves, looped
+FROM way WHERE len(seen) > 1
+QUALIFY row_number() OVER (PARTITION BY store_id, message_id ORDER BY len(seen) DESC, looped DESC) = 1"""
+
+UNDO_OVERBROAD_DELETE_SQL = f"""WITH a AS ({DELETE_ACTIONS_SQL}), m AS (SELECT DISTINCT {_MSG_COLS} FROM messages)
+SELECT a.store_id, a.message_id, a.to_mailbox_id AS from_mailbox_id, a.from_mailbox_id AS to_mailbox_id
+FROM a JOIN m USING (store_id, message_id) WHERE a.status = 'moved' AND NOT {_subject_pred("m", "like", "%Newsletter%")}"""
+
+ARCHIVE_OLD_MAIL_SQL = f"""WITH {_scope_ctes()},
+decided AS (
+  SELECT c.store_id, c.message_id, c.mailbox_id AS from_mailbox_id, b.name,
+    (SELECT min(d.mailbox_id) FROM mailboxes d WHERE d.store_id = b.store_id AND d.account_number = b.account_number
+       AND d.name = 'Archive') AS dest_id,
+    ((row_number() OVER (PARTITION BY c.store_id ORDER BY c.message_id) - 1) // 50 + 1)::BIGINT AS batch_no
+  FROM scope c JOIN mailboxes b USING (store_id, mailbox_id)
+  WHERE c.date_received < TIMESTAMP '2020-01-01 00:00:00' AND c.{_READY})
+SELECT store_id, message_id, from_mailbox_id, CASE WHEN name IN ('INBOX', 'Inbox') THEN dest_id END AS to_mailbox_id, batch_no,
+  CASE WHEN dest_id IS NULL THEN 'failed' WHEN name IN ('INBOX', 'Inbox') THEN 'moved' ELSE 'skipped' END AS status
+FROM decided"""
+
+_PERSONS = f"persons AS (SELECT store_id, address_id, lower(trim(address, {_TRIM_WS})) AS person FROM addresses WHERE address IS NOT NULL)"
+_SENT = "name IN ('Sent Messages', 'Sent Items')"
+
+DELETE_NEWSLETTERS_SPARING_CONTACTS_SQL = f"""WITH {_PERSONS},
+contacts AS (
+  SELECT DISTINCT p.store_id, p.person FROM recipients t JOIN messages m USING (store_id, message_id)
+  JOIN mailboxes b ON b.store_id = m.store_id AND b.mailbox_id = m.mailbox_id AND b.{_SENT}
+  JOIN persons p ON p.store_id = t.store_id AND p.address_id = t.address_id),
+spared AS (SELECT p.store_id, p.address_id FROM persons p JOIN contacts USING (store_id, person)),
+strange AS (
+  SELECT m.* FROM messages m JOIN persons p ON p.store_id = m.store_id AND p.address_id = m.sender_id
+  WHERE NOT EXISTS (SELECT 1 FROM spared s WHERE s.store_id = m.store_id AND s.address_id = m.sender_id))
+{_job_sql(sender=("like", "%"), subject=("like", "%Newsletter%"), source_table="strange").replace("WITH ", ", ", 1)}"""
+
+CORRESPONDENTS_SQL = f"""WITH {_PERSONS},
+m AS (SELECT DISTINCT m.store_id, m.message_id, m.sender_id, EXISTS (
+        SELECT 1 FROM mailboxes b WHERE b.store_id = m.store_id AND b.mailbox_id = m.mailbox_id AND b.{_SENT}) AS outgoing
+      FROM messages m),
+sent_by AS (SELECT m.store_id, m.message_id, p.person, m.outgoing FROM m
+            JOIN persons p ON p.store_id = m.store_id AND p.address_id = m.sender_id),
+sent_to AS (SELECT DISTINCT m.store_id, m.message_id, p.person, m.outgoing FROM m JOIN recipients t USING (store_id, message_id)
+            JOIN persons p ON p.store_id = t.store_id AND p.address_id = t.address_id),
+counts AS (
+  SELECT store_id, person, 'received' AS kind FROM sent_by WHERE NOT outgoing
+  UNION ALL SELECT store_id, person, 'written' FROM sent_to WHERE outgoing
+  UNION ALL SELECT store_id, person, 'to_self' FROM sent_to SEMI JOIN sent_by USING (store_id, message_id, person))
+SELECT store_id, person AS address, count(*) FILTER (kind = 'received') AS received, count(*) FILTER (kind = 'written') AS written,
+  count(*) FILTER (kind = 'to_self') AS to_self,
+  (SELECT count(DISTINCT a.address) FROM addresses a JOIN persons p USING (store_id, address_id)
+   WHERE p.store_id = counts.store_id AND p.person = counts.person) AS spellings
+FROM counts GROUP BY store_id, person"""
+
+SUGGEST_FILING_RULES_SQL = f"""WITH m AS (SELECT DISTINCT {_MSG_COLS} FROM messages),
+named AS (
+  SELECT m.store_id, b.account_number, a.address, b.name FROM m JOIN mailboxes b USING (store_id, mailbox_id)
+  JOIN addresses a ON a.store_id = m.store_id AND a.address_id = m.sender_id
+  WHERE a.address IS NOT NULL AND b.account_number IS NOT NULL AND b.name IS NOT NULL),
+waits AS (SELECT store_id, account_number, address, count(*) AS waiting FROM named WHERE name IN ('INBOX', 'Inbox') GROUP BY ALL),
+filed AS (
+  SELECT store_id, account_number, address, name AS destination, count(*) AS filed FROM named
+  WHERE name NOT IN ('INBOX', 'Inbox', 'Sent Messages', 'Sent Items', 'Drafts') GROUP BY store_id, account_number, address, name
+  QUALIFY row_number() OVER (PARTITION BY store_id, account_number, address ORDER BY count(*) DESC, name) = 1)
+SELECT * FROM filed JOIN waits USING (store_id, account_number, address)"""
+
+_AFTER_DEDUPLICATE = f"({DEDUPLICATE_SNAPSHOT_SQL})"
+_THEN_DELETE = _job_sql(sender=("like", "%example.com"), source_table=_AFTER_DEDUPLICATE)
+_AFTER_DELETE = f"({_snapshot_sql(_THEN_DELETE, _AFTER_DEDUPLICATE)})"
+_THEN_MOVE = _job_sql(sender=("equals", "alerts@shop.test"), destination="Archive", source_table=_AFTER_DELETE)
+
+PUBLISH_CLEANUP_VERSIONS_SQL = "\nUNION ALL ".join(
+    f"SELECT store_id, message_id, {version} AS version, from_mailbox_id, to_mailbox_id FROM ({actions}) WHERE status = 'moved'"
+    for version, actions in enumerate((DEDUPLICATE_ACTIONS_SQL, _THEN_DELETE, _THEN_MOVE), 1)
+)

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailsift.functions.patterns import like
-from mailsift.operators.actions import MOVED, apply_moves
+from mailsift.operators.actions import FAILED, MOVED, SKIPPED, apply_moves
 from mailsift.operators.duplicates import KEY
+from mailsift.operators.reports import blocked_stores, store_universe
 from mailsift.operators.selection import (
     MESSAGE_COLUMNS,
     Equals,
@@ -288,6 +289,8 @@ def rule_overlap(tables: MailTables, rules: list[SavedRule]) -> DataFrame:
     one that would run first (lowest priority, then lowest rule_id).
     """
     criteria = [r for r in rules if r.job in ("delete", "move")]
+    if not criteria:
+        return tables.messages.sparkSession.createDataFrame([], "store_id string, message_id long, rules long, first_rule_id long")
     order = {r.rule_id: i for i, r in enumerate(rules)}
     cands = rule_candidates(tables, criteria, gate=False)
     rank = F.create_map(*[x for rid, i in order.items() for x in (F.lit(rid), F.lit(i))])
@@ -338,6 +341,8 @@ ACTIONS_SCHEMA = T.StructType([
 ])
 
 
+REPORT_SCHEMA = "rule_id long, store_id string, outcome string, matched long, moved long, skipped long, failed long"
+
 _DONE = "array<struct<rule_id: bigint, from_mailbox_id: bigint, to_mailbox_id: bigint, status: string>>"
 _DECISIONS = "array<struct<rule_id: bigint, status: string, to_mailbox_id: bigint>>"
 
@@ -347,8 +352,8 @@ def replay_rules(tables: MailTables, rules: list[SavedRule]) -> DataFrame:
 
     (store_id, message_id, step, rule_id, from_mailbox_id, to_mailbox_id,
     status).  Every message goes through its matching rules in order; a rule
-    that moves it decides in which folder the next one finds it.  ``step``
-    numbers the actions of a message.
+    that moves it decides in which folder the next one finds it, unless the
+    rule is a dry run.  ``step`` numbers the actions of a message.
     """
     messages, = tables.require("messages")
     folders = folder_decisions(tables, rules, gate=True)
@@ -362,9 +367,13 @@ def replay_rules(tables: MailTables, rules: list[SavedRule]) -> DataFrame:
         .join(destinations, "store_id", "left")
     )
 
+    dry_runs = [r.rule_id for r in rules if r.dry_run]
+
     def step(state: Column, rule_id: Column) -> Column:
         decision = _decision(state["decisions"], rule_id)
         moved = F.coalesce(decision["status"] == MOVED, F.lit(False))
+        if dry_runs:
+            moved = moved & ~rule_id.isin(dry_runs)
         target = F.get(F.filter("destinations", lambda d: d["mailbox_id"] == decision["to_mailbox_id"]), F.lit(0))
         action = F.struct(rule_id.alias("rule_id"), state["mailbox_id"].alias("from_mailbox_id"),
                           decision["to_mailbox_id"].alias("to_mailbox_id"), decision["status"].alias("status"))
@@ -404,8 +413,12 @@ def _refused(mailboxes: DataFrame, saved: SavedRule) -> DataFrame:
                          F.lit("destination folder is inside the scope").alias("reason"))
 
 
-def apply_cleanup_rules(tables: MailTables, rules: list[SavedRule], work_dir: str) -> RulebookResult:
+def apply_cleanup_rules(
+    tables: MailTables, rules: list[SavedRule], work_dir: str, dry_runs: bool = False
+) -> RulebookResult:
     """Run the non-dry-run rules in order, each on what the previous one left.
+    With ``dry_runs`` the others take their turn too: their actions say what
+    they would do then, and change nothing.
 
     Writes ``work_dir/actions`` (one table for all rules, partitioned by
     pass), ``work_dir/messages`` (the final snapshot) and
@@ -415,7 +428,8 @@ def apply_cleanup_rules(tables: MailTables, rules: list[SavedRule], work_dir: st
     """
     messages, mailboxes = tables.require("messages", "mailboxes")
     spark = messages.sparkSession
-    live = [r for r in rules if not r.dry_run]
+    live = [r for r in rules if dry_runs or not r.dry_run]
+    previews = [r.rule_id for r in live if r.dry_run]
     passes = _passes([r for r in live if r.problem is None])
     moves = None
     for number, group in enumerate(passes):
@@ -437,7 +451,7 @@ def apply_cleanup_rules(tables: MailTables, rules: list[SavedRule], work_dir: st
             actions = replay_rules(state, group)
         path = f"{work_dir}/actions/pass={number}"
         actions.write.mode("errorifexists").parquet(path)
-        moved = spark.read.parquet(path).where(F.col("status") == MOVED).groupBy("store_id", "message_id").agg(
+        moved = spark.read.parquet(path).where((F.col("status") == MOVED) & ~F.col("rule_id").isin(previews)).groupBy("store_id", "message_id").agg(
             F.max_by("to_mailbox_id", "step").alias("to_mailbox_id")
         )
         if moves is not None:
@@ -460,3 +474,56 @@ def apply_cleanup_rules(tables: MailTables, rules: list[SavedRule], work_dir: st
         spark.read.parquet(f"{work_dir}/messages"),
         spark.read.parquet(f"{work_dir}/rejected"),
     )
+
+
+def report_cleanup_rules(tables: MailTables, rules: list[SavedRule], work_dir: str) -> DataFrame:
+    """Run all rules in order, dry runs included, and say for each rule and
+    store it covers how that ended: (rule_id, store_id, outcome, matched,
+    moved, skipped, failed).
+
+    ``outcome`` is the first that applies of 'blocked' (changes wait to be
+    synchronised), 'rejected' (the rule is not safe there), 'no_matches',
+    'dry_run' and 'done'.  Only rules that are done count what they moved,
+    skipped and failed on.  Writes what ``apply_cleanup_rules`` writes.
+    """
+    messages, mailboxes, pending = tables.require("messages", "mailboxes", "local_message_actions")
+    spark = messages.sparkSession
+    result = apply_cleanup_rules(tables, rules, work_dir, dry_runs=True)
+    named = spark.createDataFrame([(r.store_id,) for r in rules if r.store_id is not None], "store_id string")
+    entries = [
+        F.when(
+            F.lit(r.store_id is None) | (F.col("store_id") == F.lit(r.store_id)),
+            F.struct(F.lit(r.rule_id).cast("long").alias("rule_id"), F.lit(r.dry_run).alias("dry_run")),
+        )
+        for r in rules
+    ]
+    everywhere = store_universe(messages, mailboxes, pending)
+    shared = [e for e, r in zip(entries, rules) if r.store_id is None]
+    own = [e for e, r in zip(entries, rules) if r.store_id is not None]
+    covered = [
+        stores.select("store_id", F.inline(F.array_compact(F.array(*some))))
+        for stores, some in ((everywhere, shared), (named.distinct(), own)) if some
+    ]
+    if not covered:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    key = ["rule_id", "store_id"]
+    counts = result.actions.groupBy(*key).agg(
+        F.count("*").alias("_matched"), *(F.count_if(F.col("status") == s).alias(f"_{s}") for s in (MOVED, SKIPPED, FAILED))
+    )
+    rejected = result.rejected.select(*key).distinct().withColumn("_rejected", F.lit(True))
+    whole = rejected.where("store_id is null").select("rule_id", F.lit(True).alias("_whole"))
+    blocked = blocked_stores(pending).withColumn("_blocked", F.lit(True))
+    found = (
+        reduce(DataFrame.unionByName, covered)
+        .join(counts, key, "left").join(rejected, key, "left").join(whole, "rule_id", "left").join(blocked, "store_id", "left")
+    )
+    outcome = (
+        F.when(F.col("_blocked"), "blocked").when(F.coalesce("_rejected", "_whole"), "rejected")
+        .when(F.col("_matched").isNull(), "no_matches").when(F.col("dry_run"), "dry_run").otherwise("done")
+    )
+    found = found.withColumn("outcome", outcome)
+    ran, done = F.col("outcome").isin("dry_run", "done"), F.col("outcome") == "done"
+    return found.select(
+        *key, "outcome", F.when(ran, F.col("_matched")).otherwise(0).cast("long").alias("matched"),
+        *(F.when(done, F.col(f"_{s}")).otherwise(0).cast("long").alias(s) for s in (MOVED, SKIPPED, FAILED)),
+    )

@@ -78,7 +78,19 @@ MAIL_TABLES: dict[str, T.StructType] = {
         T.StructField("store_id", _S),
         T.StructField("priority", _I),
     ]),
+    "recipients": T.StructType([
+        T.StructField("store_id", _S),
+        T.StructField("message_id", _L),
+        T.StructField("address_id", _L),
+    ]),
 }
+# Rules that users of single stores saved; they look like the shared ones.
+MAIL_TABLES["store_rules"] = MAIL_TABLES["cleanup_rules"]
+
+#: Tables read when none are named; the others come with some exports only.
+INDEX_TABLES = [
+    "messages", "mailboxes", "addresses", "subjects", "local_message_actions", "accounts", "cleanup_rules",
+]
 
 # Stored types that read losslessly as a declared type (integer widening and
 # timestamps without a time zone).
@@ -150,6 +162,8 @@ class MailTables:
     local_message_actions: DataFrame | None = None
     accounts: DataFrame | None = None
     cleanup_rules: DataFrame | None = None
+    recipients: DataFrame | None = None
+    store_rules: DataFrame | None = None
 
     def require(self, *names: str) -> tuple[DataFrame, ...]:
         out = []
@@ -186,7 +200,7 @@ def load_mail_tables(
 
     Only footers are read here; the data is scanned when a query runs.
     """
-    wanted = list(MAIL_TABLES) if names is None else list(names)
+    wanted = INDEX_TABLES if names is None else list(names)
     return MailTables(**{n: read_table(spark, root, n) for n in wanted})
 
 

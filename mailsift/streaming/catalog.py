@@ -10,6 +10,7 @@ keeps receiving files with a kept ``StreamRun``, the same jobs in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailsift.config import new_work_dir
 from mailsift.plans.rules import DEFAULT_DELETE
@@ -52,3 +53,13 @@ def drain_backlog(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(run.output).select(
         "store_id", "message_id", "from_mailbox_id", "to_mailbox_id", "status"
     )
+
+
+def file_arriving_mail(spark: SparkSession, root: str) -> DataFrame:
+    """Every message goes where the first saved rule able to move it says."""
+    run = _run_dirs(spark, "filing")
+    tables = load_mail_tables(spark, root, ["mailboxes", "addresses", "subjects", "local_message_actions", "cleanup_rules"])
+    jobs.file_stream(jobs.table_stream(spark, root, "messages"), tables, tables.cleanup_rules, run)
+    return spark.read.parquet(run.output).select(
+        "store_id", "message_id", "rule_id", F.col("mailbox_id").alias("from_mailbox_id"), "to_mailbox_id"
+    )

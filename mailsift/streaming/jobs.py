@@ -19,16 +19,21 @@ replaces its own output instead of adding to it.
 * ``drain_stream`` - applies a criteria rule to arriving messages against
   static lookups; the folder decision, scope and gate are those of the
   batch job.
+* ``file_stream`` - files arriving messages by all saved rules at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift.config import RECOMMENDED_CONF, new_work_dir
 from mailsift.operators.reports import blocked_stores
 from mailsift.operators.selection import filter_sender, filter_subject, scope_folders
+from mailsift.plans.filing import file_messages, resolve_filing_rules
 from mailsift.plans.jobs import folder_plan
 from mailsift.plans.rules import Rule
 from mailsift.sources.tables import MAIL_TABLES, MailTables
@@ -61,7 +66,12 @@ def table_stream(
     return reader.parquet(f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet")
 
 
+#: Keeps growing state, such as every row seen, on disk instead of in memory.
+_STATE_STORE = ("spark.sql.streaming.stateStore.providerClass", RECOMMENDED_CONF["spark.sql.streaming.stateStore.providerClass"])
+
+
 def _run(writer, run: StreamRun) -> None:
+    SparkSession.active().conf.set(*_STATE_STORE)
     query = writer.option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -150,60 +160,81 @@ def current_surplus(spark: SparkSession, run: StreamRun) -> DataFrame:
     ).select("store_id", "message_id")
 
 
-# ------------------------------------------------------------------ applying a rule
-
+# ------------------------------------------------------------------ applying rules
 
-_DRAINED = "store_id string, message_id bigint, from_mailbox_id bigint, to_mailbox_id bigint, status string"
 
 #: Batch number of messages that had to wait for their store.
 RESUMED = -1
 
 
+def _run_gated(
+    decided: DataFrame, decide_again: Callable[[DataFrame], DataFrame], blocked: DataFrame, run: StreamRun
+) -> None:
+    """Write what was decided about arriving messages, one row for each.
+
+    Rows of blocked stores are set aside.  When the stream has caught up, those
+    whose store has become ready since are decided again.  The order matters:
+    a stream that was stopped before it noted a batch as done repeats it first,
+    and then no row of that batch is both written and still set aside.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        for how, path in (("left_semi", run.waiting), ("left_anti", run.output)):
+            batch.join(blocked, "store_id", how).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.unpersist()
+
+    single = decided.dropDuplicates(["store_id", "message_id"])
+    _run(single.writeStream.outputMode("append").foreachBatch(write), run)
+
+    spark, schema, resumed = decided.sparkSession, decided.schema, f"{run.output}/batch_id={RESUMED}"
+    for path in (resumed, f"{run.waiting}/batch_id={RESUMED}"):  # so that both folders can be read
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    waiting, done = (spark.read.schema(schema).parquet(path) for path in (run.waiting, resumed))
+    due = waiting.select(*decided.columns).join(blocked, "store_id", "left_anti").join(done, ["store_id", "message_id"], "left_anti")
+    decide_again(due).select(*decided.columns).write.mode("append").parquet(resumed)
+
+
 def drain_stream(messages: DataFrame, tables: MailTables, rule: Rule, run: StreamRun) -> None:
     """Apply a delete or move rule to arriving messages.
 
-    Matching messages of blocked stores are set aside.  Each run first
-    handles those whose store has become ready since, then new arrivals.
-    Output rows: (store_id, message_id, from_mailbox_id, to_mailbox_id,
-    status), one for each message, also after a stop or a repeated batch.
+    Matching messages of blocked stores wait until a later run finds their
+    store ready.  Output rows: (store_id, message_id, from_mailbox_id,
+    to_mailbox_id, status), one for each message, also after a stop or a
+    repeated batch.
     """
     rule.validate()
     if rule.job == "deduplicate":
         raise ValueError("deduplication keeps the lowest id, which needs the whole scope; use the batch job")
     lma, addresses = tables.require("local_message_actions", "addresses")
-    blocked = blocked_stores(lma)
-    plan = folder_plan(tables, rule, gate=False)
-    _resume_waiting(plan, blocked, run)
-    picked = filter_sender(messages.join(plan, ["store_id", "mailbox_id"]), addresses, rule.sender)
+    plan = folder_plan(tables, rule, gate=False).withColumnRenamed("mailbox_id", "from_mailbox_id")
+    arrived = messages.withColumnRenamed("mailbox_id", "from_mailbox_id")
+    picked = filter_sender(arrived.join(plan, ["store_id", "from_mailbox_id"]), addresses, rule.sender)
     if rule.subject is not None:
         subjects, = tables.require("subjects")
         picked = filter_subject(picked, subjects, rule.subject)
-    actions = picked.dropDuplicates(["store_id", "message_id"]).select(
-        "store_id",
-        "message_id",
-        F.col("mailbox_id").alias("from_mailbox_id"),
-        "to_mailbox_id",
-        "status",
-    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        for how, path in (("left_semi", run.waiting), ("left_anti", run.output)):
-            batch.join(blocked, "store_id", how).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        batch.unpersist()
+    def decide_again(due: DataFrame) -> DataFrame:
+        return due.drop("to_mailbox_id", "status").join(plan, ["store_id", "from_mailbox_id"])
 
-    _run(actions.writeStream.outputMode("append").foreachBatch(write), run)
+    actions = picked.select("store_id", "message_id", "from_mailbox_id", "to_mailbox_id", "status")
+    _run_gated(actions, decide_again, blocked_stores(lma), run)
 
 
-def _resume_waiting(plan: DataFrame, blocked: DataFrame, run: StreamRun) -> None:
-    """Handle messages set aside earlier whose store is ready now."""
-    spark = plan.sparkSession
-    resumed = f"{run.output}/batch_id={RESUMED}"
-    for path in (resumed, f"{run.waiting}/batch_id={RESUMED}"):  # so that both folders can be read
-        spark.createDataFrame([], _DRAINED).write.mode("append").parquet(path)
-    key = ["store_id", "message_id"]
-    due = spark.read.parquet(run.waiting).select(*key, F.col("from_mailbox_id").alias("mailbox_id"))
-    due = due.join(blocked, "store_id", "left_anti").join(spark.read.parquet(run.output), key, "left_anti")
-    due.join(plan, ["store_id", "mailbox_id"]).select(
-        *key, F.col("mailbox_id").alias("from_mailbox_id"), "to_mailbox_id", "status"
-    ).write.mode("append").parquet(resumed)
+def file_stream(messages: DataFrame, tables: MailTables, rules: DataFrame, run: StreamRun) -> None:
+    """File arriving messages by a table of saved rules: the first rule able to
+    move a message does so, once.
+
+    Messages of blocked stores wait as in ``drain_stream`` and are judged by
+    the rules of the run that finds their store ready.  Output rows:
+    (store_id, message_id, mailbox_id, sender_id, subject_id, rule_id,
+    to_mailbox_id), where ``mailbox_id`` is the folder before.
+    """
+    lma, = tables.require("local_message_actions")
+    # Stored once for all micro-batches of this run.
+    resolved = resolve_filing_rules(tables, rules, gate=False).written(new_work_dir(messages.sparkSession, "filing-rules"))
+    arrived = messages.select("store_id", "message_id", "mailbox_id", "sender_id", "subject_id")
+
+    def decide_again(due: DataFrame) -> DataFrame:
+        return file_messages(due.select(*arrived.columns), resolved)
+
+    _run_gated(file_messages(arrived, resolved), decide_again, blocked_stores(lma), run)

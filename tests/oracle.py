@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "messages", "mailboxes", "addresses", "subjects",
-    "local_message_actions", "accounts", "cleanup_rules",
+    "local_message_actions", "accounts", "cleanup_rules", "recipients", "store_rules",
 ]
 
 

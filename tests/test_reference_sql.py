@@ -81,6 +81,15 @@ PAIRS = {
     "drain_backlog": (sc.drain_backlog, r.DRAIN_BACKLOG_SQL),
     "folder_age_profile": (c.folder_age_profile, r.FOLDER_AGE_PROFILE_SQL),
     "rule_impact_by_folder": (c.rule_impact_by_folder, r.RULE_IMPACT_BY_FOLDER_SQL),
+    "file_arriving_mail": (sc.file_arriving_mail, r.FILE_ARRIVING_MAIL_SQL),
+    "undo_overbroad_delete": (c.undo_overbroad_delete, r.UNDO_OVERBROAD_DELETE_SQL),
+    "suggest_filing_rules": (c.suggest_filing_rules, r.SUGGEST_FILING_RULES_SQL),
+    "archive_old_mail": (c.archive_old_mail, r.ARCHIVE_OLD_MAIL_SQL),
+    "run_store_rules": (c.run_store_rules, r.RUN_STORE_RULES_SQL),
+    "delete_newsletters_sparing_contacts": (
+        c.delete_newsletters_sparing_contacts, r.DELETE_NEWSLETTERS_SPARING_CONTACTS_SQL),
+    "publish_cleanup_versions": (c.publish_cleanup_versions, r.PUBLISH_CLEANUP_VERSIONS_SQL),
+    "correspondents": (c.correspondents, r.CORRESPONDENTS_SQL),
 }
 
 
