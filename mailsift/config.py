@@ -17,7 +17,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -60,3 +60,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/mailsift/{label}-{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` to a new folder and return it read back, so that later
+    steps neither compute it again nor depend on executors that held it."""
+    frame.write.mode("errorifexists").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -54,13 +54,23 @@ def batch_manifest(batched: DataFrame) -> DataFrame:
     )
 
 
-def batch_preview(batched: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Dry-run counts per store and batch: ``n`` and ``running_total``.
+#: Batches that one row is expanded into at a time.
+_BLOCK = 10_000
 
-    Every earlier batch of a store is full, so the running total is
-    ``(batch_no - 1) * size + n``: no window is needed.
+
+def batch_preview(totals: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """Dry-run counts per store and batch, from the number of candidates per
+    store (store_id, total): ``batch_no``, ``n`` and ``running_total``.
+
+    Every batch but a store's last is full, so no candidate needs a number.
+    A store becomes blocks of batches first and then batches, so the largest
+    one doesn't expand in a single row.
     """
-    return (
-        batched.groupBy("store_id", "batch_no").agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("running_total", ((F.col("batch_no") - 1) * size + F.col("n")).cast("long"))
+    last = F.ceil(F.col("total") / size).cast("long")
+    blocks = totals.where("total > 0").select(
+        "store_id", "total", last.alias("_last"), F.explode(F.sequence(F.lit(0), F.floor((last - 1) / _BLOCK))).alias("_block")
     )
+    first = F.col("_block") * _BLOCK + 1
+    batches = blocks.select("*", F.explode(F.sequence(first, F.least(first + _BLOCK - 1, "_last"))).alias("batch_no"))
+    done = F.least(F.col("batch_no") * size, "total")
+    return batches.select("store_id", "batch_no", (done - (F.col("batch_no") - 1) * size).alias("n"), done.alias("running_total"))

@@ -129,6 +129,12 @@ def orphan_references(messages: DataFrame, mailboxes: DataFrame, addresses: Data
     return reduce(DataFrame.unionByName, parts)
 
 
+def _per_sender(messages: DataFrame) -> DataFrame:
+    """(store_id, sender_id, n): distinct messages of each sender id."""
+    sent = distinct_messages(messages.select("store_id", "message_id", "sender_id"))
+    return sent.groupBy("store_id", "sender_id").agg(F.count("*").alias("n"))
+
+
 def address_variants(messages: DataFrame, addresses: DataFrame) -> DataFrame:
     """Address texts that differ only in case or surrounding white space.
 
@@ -143,12 +149,7 @@ def address_variants(messages: DataFrame, addresses: DataFrame) -> DataFrame:
     members = normed.join(groups.select("store_id", "normal"), ["store_id", "normal"], "left_semi").select(
         "store_id", F.col("address_id").alias("sender_id"), "normal"
     )
-    sent = (
-        distinct_messages(messages)
-        .join(members, ["store_id", "sender_id"])
-        .groupBy("store_id", "normal")
-        .agg(F.count(F.lit(1)).alias("messages"))
-    )
+    sent = _per_sender(messages).join(members, ["store_id", "sender_id"]).groupBy("store_id", "normal").agg(F.sum("n").alias("messages"))
     return groups.join(sent, ["store_id", "normal"], "left").select(
         "store_id", "normal", F.col("variants").cast("long"),
         F.coalesce(F.col("messages"), F.lit(0)).cast("long").alias("messages"),
@@ -160,10 +161,8 @@ def sender_domains(messages: DataFrame, addresses: DataFrame) -> DataFrame:
     for missing, dangling or '@'-less senders."""
     senders = addresses.select("store_id", F.col("address_id").alias("sender_id"), "address")
     return (
-        distinct_messages(messages)
-        .join(senders, ["store_id", "sender_id"], "left")
-        .groupBy("store_id", address_domain("address").alias("domain"))
-        .agg(F.count(F.lit(1)).alias("messages"))
+        _per_sender(messages).join(senders, ["store_id", "sender_id"], "left")
+        .groupBy("store_id", address_domain("address").alias("domain")).agg(F.sum("n").alias("messages"))
     )
 
 

@@ -95,17 +95,27 @@ def run_summary(
     )
 
 
+def batch_counts(batched_actions: DataFrame) -> DataFrame:
+    """(store_id, batch_no, moved, _n): what ``progress_of`` sums up."""
+    return batched_actions.groupBy("store_id", "batch_no").agg(
+        F.count_if(F.col("status") == MOVED).alias("moved"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+
+
 def running_progress(batched_actions: DataFrame) -> DataFrame:
     """Per store and batch: moved in the batch, moved so far, and the
-    store's initial candidate total.
+    store's initial candidate total."""
+    return progress_of(batch_counts(batched_actions))
+
+
+def progress_of(per_batch: DataFrame) -> DataFrame:
+    """``running_progress`` from ``batch_counts``, which may be stored: they are
+    read three times.
 
     The running sum uses range buckets of batch numbers, so a store with
     very many batches is not summed in one task.
     """
-    per_batch = batched_actions.groupBy("store_id", "batch_no").agg(
-        F.count_if(F.col("status") == MOVED).alias("moved"),
-        F.count(F.lit(1)).alias("_n"),
-    )
     running = prefix_sum(per_batch, ["store_id"], "batch_no", "running_moved", "moved", width=1 << 14)
     totals = per_batch.groupBy("store_id").agg(F.sum("_n").alias("total"))
     return running.join(totals, "store_id").select(
@@ -148,11 +158,8 @@ def top_values(
     texts = lookup.where(F.col(value_col).isNotNull()).select(
         "store_id", F.col(id_col).alias(ref_col), value_col
     )
-    counts = (
-        messages.join(texts, ["store_id", ref_col])
-        .groupBy("store_id", value_col)
-        .agg(F.count(F.lit(1)).alias("messages"))
-    )
+    by_id = messages.groupBy("store_id", ref_col).agg(F.count(F.lit(1)).alias("_n"))
+    counts = by_id.join(texts, ["store_id", ref_col]).groupBy("store_id", value_col).agg(F.sum("_n").alias("messages"))
     w = Window.partitionBy("store_id").orderBy(F.col("messages").desc(), F.col(value_col).cast("binary"))
     return (
         counts.withColumn("rank", F.row_number().over(w))
@@ -207,3 +214,26 @@ def folder_age_profile(messages: DataFrame, mailboxes: DataFrame) -> DataFrame:
     counts = messages.groupBy("store_id", "mailbox_id", month).agg(F.count(F.lit(1)).alias("messages"))
     folders = mailboxes.select("store_id", "mailbox_id", "url")
     return counts.join(folders, ["store_id", "mailbox_id"]).select("store_id", "mailbox_id", "url", "month", "messages")
+
+
+def store_overview(messages: DataFrame, mailboxes: DataFrame, pending: DataFrame, scope: DataFrame) -> DataFrame:
+    """One line per store: (store_id, rows, messages, mailboxes, pending,
+    blocked, in_scope, surplus).  ``scope`` holds the ids of folders in scope.
+
+    The counts of messages come from a single scan: repeated rows are merged,
+    then copies of one email, then stores, each time combined before the
+    shuffle.
+    """
+    key = ["store_id", "global_message_id"]
+    distinct = messages.groupBy(*key, "message_id", "mailbox_id").agg(F.count("*").alias("rows"))
+    placed = distinct.join(scope.withColumn("_inside", F.lit(True)), ["store_id", "mailbox_id"], "left")
+    emails = placed.groupBy(*key).agg(
+        F.sum("rows").alias("rows"), F.count("*").alias("messages"), F.count_if("_inside").alias("in_scope")
+    )
+    surplus = F.when(F.col("global_message_id").isNotNull() & (F.col("in_scope") > 0), F.col("in_scope") - 1)
+    counts = emails.groupBy("store_id").agg(
+        F.sum("rows").alias("rows"), F.sum("messages").alias("messages"), F.sum("in_scope").alias("in_scope"), F.sum(surplus).alias("surplus")
+    )
+    folders, waiting = count_per_store(mailboxes, "mailboxes"), count_per_store(pending, "pending")
+    found = counts.join(folders, "store_id", "full").join(waiting, "store_id", "full").fillna(0)
+    return found.select("store_id", "rows", "messages", "mailboxes", "pending", (F.col("pending") > 0).alias("blocked"), "in_scope", "surplus")

@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.config import new_work_dir
+from mailsift.config import new_work_dir, stored
 from mailsift.operators import contacts
 from mailsift.operators import duplicates as dup
 from mailsift.operators import reports as rep
@@ -40,13 +40,16 @@ from mailsift.operators.selection import (
     filter_sender,
     filter_subject,
     match_criteria as criteria_ids,
+    scope_folders,
 )
 from mailsift.plans.filing import run_filing_rules
 from mailsift.plans.jobs import (
     CANDIDATE_COLUMNS,
+    folder_plan,
     plan_actions,
     run_job,
     select_candidates,
+    stored_actions,
     undo_job,
     write_job,
 )
@@ -72,6 +75,11 @@ def _scope(t: MailTables, *columns: str) -> DataFrame:
     return distinct_messages(scoped.select("store_id", "message_id", *columns) if columns else scoped)
 
 
+def _copies(t: MailTables) -> DataFrame:
+    """Distinct messages with what telling copies apart needs."""
+    return distinct_messages(t.messages.select("store_id", "message_id", "global_message_id", "mailbox_id"))
+
+
 # ---------------------------------------------------------------- reading
 
 
@@ -144,7 +152,7 @@ def match_criteria(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Logical emails with two or more copies in the scope."""
-    return dup.duplicate_groups(_scope(_tables(spark, root, "messages", "mailboxes")))
+    return dup.duplicate_groups(_scope(_tables(spark, root, "messages", "mailboxes"), "global_message_id"))
 
 
 def duplicate_members(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +162,7 @@ def duplicate_members(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_keepers(spark: SparkSession, root: str) -> DataFrame:
     """The kept (lowest-id) copy of every logical email in the scope."""
-    return dup.duplicate_keepers(_scope(_tables(spark, root, "messages", "mailboxes")))
+    return dup.duplicate_keepers(_scope(_tables(spark, root, "messages", "mailboxes"), "global_message_id"))
 
 
 def surplus_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -164,31 +172,31 @@ def surplus_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_copy_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Per store, how many logical emails have 2, 3, 4 … copies in scope."""
-    return dup.copy_histogram(_scope(_tables(spark, root, "messages", "mailboxes")))
+    return dup.copy_histogram(_scope(_tables(spark, root, "messages", "mailboxes"), "global_message_id"))
 
 
 def duplicate_counts_by_mailbox(spark: SparkSession, root: str) -> DataFrame:
     """Redundant scope copies held by each folder."""
-    return dup.surplus_by_mailbox(_scope(_tables(spark, root, "messages", "mailboxes")))
+    return dup.surplus_by_mailbox(_scope(_tables(spark, root, "messages", "mailboxes"), "global_message_id", "mailbox_id"))
 
 
 def cross_account_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Logical emails with copies in folders of two or more accounts."""
     t = _tables(spark, root, "messages", "mailboxes")
-    return dup.cross_account_groups(distinct_messages(t.messages), t.mailboxes)
+    return dup.cross_account_groups(_copies(t), t.mailboxes)
 
 
 def self_mail_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Mail sent to oneself: a sent copy and an inbox copy of one key."""
     t = _tables(spark, root, "messages", "mailboxes")
-    return dup.self_mail_groups(distinct_messages(t.messages), t.mailboxes)
+    return dup.self_mail_groups(_copies(t), t.mailboxes)
 
 
 def trash_keeper_hazards(spark: SparkSession, root: str) -> DataFrame:
     """Keys whose lowest-id copy is in a trash folder: a scope covering the
     trash would keep the trashed copy and trash the live ones."""
     t = _tables(spark, root, "messages", "mailboxes")
-    return dup.trash_keepers(distinct_messages(t.messages), t.mailboxes)
+    return dup.trash_keepers(_copies(t), t.mailboxes)
 
 
 def estimate_distinct_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -315,7 +323,12 @@ def apply_moves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _preview(t: MailTables, rule: Rule) -> DataFrame:
-    return batch_preview(plan_actions(t, rule))
+    """Batches of a dry run.  Only the number of candidates matters."""
+    if rule.job == "deduplicate":
+        scoped = t.messages.join(folder_plan(t, rule), ["store_id", "mailbox_id"], "left_semi")
+        copies = distinct_messages(scoped.select("store_id", "message_id", "global_message_id"))
+        return batch_preview(dup.surplus_per_store(copies))
+    return batch_preview(rep.count_per_store(select_candidates(t, rule), "total"))
 
 
 def dry_run_preview(spark: SparkSession, root: str) -> DataFrame:
@@ -339,7 +352,8 @@ def move_preview(spark: SparkSession, root: str) -> DataFrame:
 def running_progress(spark: SparkSession, root: str) -> DataFrame:
     """Moved per batch and cumulatively for the live default delete job."""
     t = _tables(spark, root, "messages", "mailboxes", "addresses", "local_message_actions")
-    return rep.running_progress(plan_actions(t, DEFAULT_DELETE))
+    counts = rep.batch_counts(stored_actions(select_candidates(t, DEFAULT_DELETE)))
+    return rep.progress_of(stored(counts, new_work_dir(spark, "batch-counts")))
 
 
 def _summary(spark: SparkSession, root: str, rule: Rule, *names: str) -> DataFrame:
@@ -539,23 +553,7 @@ def store_overview(spark: SparkSession, root: str) -> DataFrame:
     """One planning line per store: size, folders, pending work, scope size
     and redundant copies."""
     t = _tables(spark, root, "messages", "mailboxes", "local_message_actions")
-    universe = rep.store_universe(t.messages, t.mailboxes, t.local_message_actions)
-    scope = _scope(t)
-    parts = [
-        (rep.count_per_store(t.messages, "rows"), "rows"),
-        (rep.count_per_store(distinct_messages(t.messages), "messages"), "messages"),
-        (rep.count_per_store(t.mailboxes, "mailboxes"), "mailboxes"),
-        (rep.count_per_store(t.local_message_actions, "pending"), "pending"),
-        (rep.count_per_store(scope, "in_scope"), "in_scope"),
-        (dup.surplus_per_store(scope).withColumnRenamed("total", "surplus"), "surplus"),
-    ]
-    out = universe
-    for part, name in parts:
-        out = out.join(rep.zero_filled(universe, part, name), "store_id")
-    return out.select(
-        "store_id", "rows", "messages", "mailboxes", "pending",
-        (F.col("pending") > 0).alias("blocked"), "in_scope", "surplus",
-    )
+    return rep.store_overview(t.messages, t.mailboxes, t.local_message_actions, scope_folders(t.mailboxes, SCOPE))
 
 
 # ---------------------------------------------------------------- data quality

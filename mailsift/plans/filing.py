@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.config import stored
 from mailsift.functions.patterns import like, matches_prepared, prepared_pattern
 from mailsift.operators.actions import MOVED, apply_moves
 from mailsift.operators.reports import blocked_stores, zero_filled, store_universe
@@ -47,12 +48,7 @@ class FilingRules:
 
     def written(self, folder: str) -> "FilingRules":
         """The same, stored, for jobs that use them again and again."""
-        parts = {}
-        for name in ("folders", "senders", "subjects"):
-            frame = getattr(self, name)
-            frame.write.parquet(f"{folder}/{name}")
-            parts[name] = frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/{name}")
-        return FilingRules(**parts)
+        return FilingRules(**{name: stored(getattr(self, name), f"{folder}/{name}") for name in ("folders", "senders", "subjects")})
 
 
 def _rules_of_folders(rules: DataFrame, mailboxes: DataFrame) -> DataFrame:
@@ -174,27 +170,21 @@ def run_filing_rules(tables: MailTables, rules: DataFrame, work_dir: str) -> Fil
     under ``work_dir`` and returns them, read back.
     """
     messages, mailboxes, pending = tables.require("messages", "mailboxes", "local_message_actions")
-    spark = messages.sparkSession
-
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{work_dir}/{name}")
-        return spark.read.schema(frame.schema).parquet(f"{work_dir}/{name}")
-
     resolved = resolve_filing_rules(tables, rules).written(f"{work_dir}/rules")
     narrow = messages.select("store_id", "message_id", "mailbox_id", "sender_id", "subject_id")
     able = narrow.join(resolved.folders, ["store_id", "mailbox_id"], "left_semi")
-    candidates = stored(_matching(able, resolved).select("store_id", "message_id", "mailbox_id", "matching").distinct(), "candidates")
+    candidates = stored(_matching(able, resolved).select("store_id", "message_id", "mailbox_id", "matching").distinct(), f"{work_dir}/candidates")
     case = ["store_id", "mailbox_id", "matching"]
     ways = _follow(candidates.select(*case).distinct(), resolved.folders, f"{work_dir}/ways")
 
     last = F.element_at("moves", -1)["to_mailbox_id"]
     found = candidates.join(ways, case)
     actions = stored(found.select("store_id", "message_id", F.posexplode("moves").alias("step", "move")).select(
-        "store_id", "message_id", (F.col("step") + 1).alias("step"), "move.*"), "actions")
+        "store_id", "message_id", (F.col("step") + 1).alias("step"), "move.*"), f"{work_dir}/actions")
     moved = stored(found.select(
         "store_id", "message_id", F.col("mailbox_id").alias("from_mailbox_id"), last.alias("to_mailbox_id"),
-        F.size("moves").cast("bigint").alias("moves"), "looped"), "moved")
-    after = stored(apply_moves(distinct_messages(messages), moved.withColumn("status", F.lit(MOVED))), "messages")
+        F.size("moves").cast("bigint").alias("moves"), "looped"), f"{work_dir}/moved")
+    after = stored(apply_moves(distinct_messages(messages), moved.withColumn("status", F.lit(MOVED))), f"{work_dir}/messages")
 
     counts = moved.groupBy("store_id").agg(
         F.count("*").alias("moved"), F.sum("moves").alias("moves"), F.count_if("looped").alias("looped")
@@ -203,4 +193,4 @@ def run_filing_rules(tables: MailTables, rules: DataFrame, work_dir: str) -> Fil
     blocked = blocked_stores(pending).withColumn("blocked", F.lit(True))
     outcome = F.when(F.col("blocked"), "blocked").when(F.col("moved") == 0, "no_matches").otherwise("done")
     summary = filled.join(blocked, "store_id", "left").select("store_id", outcome.alias("outcome"), "moved", "moves", "looped")
-    return FilingResult(actions, moved, after, stored(summary, "summary"))
+    return FilingResult(actions, moved, after, stored(summary, f"{work_dir}/summary"))

@@ -32,6 +32,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.config import new_work_dir, stored
 from mailsift.functions.patterns import like
 from mailsift.operators.actions import apply_moves, folder_targets, reverse_moves
 from mailsift.operators.batches import BATCH_SIZE, assign_batches
@@ -54,6 +55,8 @@ class JobResult:
     refused: DataFrame
     before: DataFrame  # distinct input rows the snapshot is derived from
     tables: MailTables
+    candidates: DataFrame
+    batch_size: int
 
     def summary_of(self, actions: DataFrame) -> DataFrame:
         """The per-store summary computed from (written) action rows."""
@@ -127,6 +130,13 @@ def batched_actions(candidates: DataFrame, batch_size: int = BATCH_SIZE) -> Data
     )
 
 
+def stored_actions(candidates: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """As ``batched_actions``, with the candidates written first: numbering
+    them reads them twice, and they would be selected twice as well."""
+    path = new_work_dir(candidates.sparkSession, "candidates")
+    return batched_actions(stored(candidates, path), batch_size)
+
+
 def run_job(
     tables: MailTables, rule: Rule, batch_size: int = BATCH_SIZE, candidates: DataFrame | None = None
 ) -> JobResult:
@@ -146,7 +156,7 @@ def run_job(
     # The summary needs statuses only, not batch numbers.
     summary = job_summary(tables, rule, candidates)
     refused = refused_stores(mailboxes, rule)
-    return JobResult(rule, actions, snapshot, summary, refused, distinct_messages(messages), tables)
+    return JobResult(rule, actions, snapshot, summary, refused, distinct_messages(messages), tables, candidates, batch_size)
 
 
 def job_summary(tables: MailTables, rule: Rule, actions: DataFrame) -> DataFrame:
@@ -183,7 +193,7 @@ def write_job(result: JobResult, version_dir: str) -> dict[str, str]:
     spark = result.actions.sparkSession
     base = version_dir.rstrip("/")
     paths = {"actions": f"{base}/actions"}
-    result.actions.write.mode("errorifexists").parquet(paths["actions"])
+    stored_actions(result.candidates, result.batch_size).write.mode("errorifexists").parquet(paths["actions"])
     if result.rule.dry_run:
         return paths
     written = spark.read.parquet(paths["actions"])
@@ -204,11 +214,10 @@ def undo_job(
     ``actions`` and ``messages`` under ``version_dir`` and returns the messages
     that moved back: (store_id, message_id, from_mailbox_id, to_mailbox_id).
     """
-    key, spark = ["store_id", "message_id"], messages.sparkSession
+    key = ["store_id", "message_id"]
     # Few messages moved: only these are tested.
     moved = messages.join(actions.where("status = 'moved'"), key, "left_semi")
     back = reverse_moves(moved.join(still_wanted(moved).select(*key), key, "left_anti"), actions)
-    back.write.mode("errorifexists").parquet(f"{version_dir}/actions")
-    written = spark.read.parquet(f"{version_dir}/actions")
+    written = stored(back, f"{version_dir}/actions")
     apply_moves(messages, written).write.mode("errorifexists").parquet(f"{version_dir}/messages")
     return written.where("status = 'moved'").drop("status")

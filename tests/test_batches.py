@@ -16,9 +16,18 @@ def _candidates(spark, n, store="s"):
 def test_batch_boundaries(spark, n, batches):
     b = assign_batches(_candidates(spark, n))
     assert b.select("batch_no").distinct().count() == batches
-    sizes = sorted((r["batch_no"], r["n"]) for r in batch_preview(b).collect())
-    assert all(size == 50 for _, size in sizes[:-1])
-    assert sum(size for _, size in sizes) == n
+    want = b.groupBy("batch_no").count().orderBy("batch_no").collect()
+    totals = spark.createDataFrame([("s", n)], "store_id string, total long")
+    found = batch_preview(totals).orderBy("batch_no").collect()
+    assert [(r["batch_no"], r["n"]) for r in found] == [tuple(r) for r in want]
+    assert [r["running_total"] for r in found] == [min(50 * (i + 1), n) for i in range(batches)]
+
+
+def test_preview_of_a_very_large_store(spark):
+    totals = spark.createDataFrame([("s", 1_000_001), ("t", 2)], "store_id string, total long")
+    found = batch_preview(totals)
+    assert found.count() == 20_002 == found.select("store_id", "batch_no").distinct().count()
+    assert found.agg(F.sum("n"), F.max("running_total"), F.max("batch_no")).first()[:] == (1_000_003, 1_000_001, 20_001)
 
 
 def test_small_width_matches_row_number(spark):
