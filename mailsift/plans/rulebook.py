@@ -239,6 +239,25 @@ def rule_sanity_checks(cleanup_rules: DataFrame, mailboxes: DataFrame) -> DataFr
 # ------------------------------------------------------------------ one pass over many rules
 
 
+def _surplus_of_rules(messages: DataFrame, folders: DataFrame) -> DataFrame:
+    """Redundant copies under each of several deduplicate rules, whose scopes
+    and decisions ``folders`` holds.
+
+    The lowest id of an email in each folder is found once for all rules; only
+    these few rows are repeated for each rule to find the copies that it keeps.
+    A copy is repeated last, for the rules under which it is redundant.
+    """
+    copies = messages.where("global_message_id is not null").select("store_id", "message_id", "mailbox_id", "global_message_id").distinct()
+    lowest = copies.groupBy(*KEY, "mailbox_id").agg(F.min("message_id").alias("lowest"))
+    kept = lowest.join(folders, ["store_id", "mailbox_id"]).select(*KEY, "lowest", F.inline("decisions")).groupBy("rule_id", *KEY).agg(
+        F.min("lowest").alias("message_id")
+    )
+    kept_by = kept.groupBy("store_id", "message_id").agg(F.collect_set("rule_id").alias("kept_by"))
+    found = copies.join(folders, ["store_id", "mailbox_id"]).join(kept_by, ["store_id", "message_id"], "left")
+    surplus = F.filter("decisions", lambda d: ~F.coalesce(F.array_contains("kept_by", d["rule_id"]), F.lit(False)))
+    return found.select("store_id", "message_id", "mailbox_id", F.inline(surplus))
+
+
 def rule_candidates(tables: MailTables, rules: list[SavedRule], gate: bool) -> DataFrame:
     """Candidates of several rules, each evaluated alone on the same tables.
 
@@ -261,15 +280,7 @@ def rule_candidates(tables: MailTables, rules: list[SavedRule], gate: bool) -> D
         reached = reached.select("store_id", "message_id", "mailbox_id", hits.alias("hits")).where(F.size("hits") > 0)
         parts.append(reached.distinct().select("store_id", "message_id", "mailbox_id", F.inline("hits")).select(*cols))
     if dedup:
-        keyed = (
-            messages.where(F.col("global_message_id").isNotNull())
-            .select("store_id", "message_id", "mailbox_id", "global_message_id").distinct()
-            .join(folder_decisions(tables, dedup, gate), ["store_id", "mailbox_id"])
-            .select("store_id", "message_id", "mailbox_id", "global_message_id", F.inline("decisions"))
-        )
-        keepers = keyed.groupBy("rule_id", *KEY).agg(F.min("message_id").alias("message_id"))
-        parts.append(keyed.join(keepers.select("rule_id", "store_id", "message_id"),
-                                ["rule_id", "store_id", "message_id"], "left_anti").select(*cols))
+        parts.append(_surplus_of_rules(messages, folder_decisions(tables, dedup, gate).drop("is_destination")).select(*cols))
     if not parts:
         return messages.sparkSession.createDataFrame(
             [], "rule_id long, store_id string, message_id long, mailbox_id long, status string, to_mailbox_id long")

@@ -6,10 +6,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from mailsift.operators.actions import apply_moves
-from mailsift.operators.selection import distinct_messages
+from mailsift.operators.duplicates import surplus_duplicates
+from mailsift.operators.selection import distinct_messages, filter_mailbox
 from mailsift.plans.jobs import run_job
-from mailsift.plans.rulebook import apply_cleanup_rules, cleanup_rules_preview, rule_overlap, saved_rules
+from mailsift.plans.rulebook import apply_cleanup_rules, cleanup_rules_preview, rule_candidates, rule_overlap, saved_rules
 from mailsift.sources.tables import MAIL_TABLES
 from tests.fixture import fixture_tables
 
@@ -76,3 +79,22 @@ def test_previews_include_rules_that_must_not_run(spark):
     assert found[1] == 6 and found[2] > 0 and found[3] == 4
     overlap = sorted((r.message_id, r.rules, r.first_rule_id) for r in rule_overlap(tables, saved).collect())
     assert overlap == [(1, 2, 1), (2, 2, 1), (3, 2, 1)]
+
+
+def test_deduplicate_rules_share_their_first_aggregate(spark):
+    rules = [(i, "deduplicate", scope, None, None, None, False, "INBOX", "Deleted Messages", 1, False, None, i)
+             for i, scope in enumerate(["%INBOX%", "%", "%Sent%", "%one%"])]
+    tables = fixture_tables(spark, stores=("a", "b"), repeat_rows=True)
+    saved = saved_rules(spark.createDataFrame(rules, MAIL_TABLES["cleanup_rules"]))
+    found = rule_candidates(tables, saved, gate=False)
+    for r in saved:
+        scope = distinct_messages(filter_mailbox(tables.messages, tables.mailboxes, r.rule.mailbox_like))
+        want = sorted((x.store_id, x.message_id) for x in surplus_duplicates(scope).collect())
+        assert sorted((x.store_id, x.message_id) for x in found.where(F.col("rule_id") == r.rule_id).collect()) == want
+    # Rows are repeated for each rule (Generate) above aggregates only.
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = {i: len(line) - len(line.lstrip(" :+-")) for i, line in enumerate(plan)}
+    for i, line in enumerate(plan):
+        if "Generate inline" in line:
+            below = [x for j, x in enumerate(plan) if j > i and all(depth[k] > depth[i] for k in range(i + 1, j + 1))]
+            assert any("Aggregate" in x for x in below)
