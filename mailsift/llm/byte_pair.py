@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.vocabularies import RANKS_FILE, SPLIT_PATTERN, PieceIds, load_ranks, vocabulary_path
+from mailsift.llm.vocabularies import FIRST, RANKS_FILE, SPLIT_PATTERN, PieceIds, load_ranks, vocabulary_path
 
 _WORD_END = -1
 _MERGED = -2
@@ -98,7 +98,7 @@ def _encoder(path: str) -> PieceIds:
     replay, split = MergeReplay(load_ranks(path)), regex.compile(SPLIT_PATTERN).findall
 
     def encode_many(pieces: list[str]) -> Iterator[bytes]:
-        parts = [split(piece[1:] if piece[:1] == "\0" else " " + piece) for piece in pieces]
+        parts = [split(piece[1:] if piece[:1] == FIRST else " " + piece) for piece in pieces]
         words = list(set().union(*parts))
         ids = dict(zip(words, replay.encode([word.encode() for word in words])))
         for part in parts:

@@ -269,11 +269,13 @@ def keep_one_of_each_class(documents: DataFrame, size: int = 5, percent: int = 8
     the row with the smallest doc_id stays.  Rows without words or without
     doc_id all stay."""
     classes = written(near_duplicate_classes(documents, size, percent), "classes").where("doc_id is not null")
-    rows = classes.groupBy(F.col("doc_id").alias("id")).agg(
+    # Longer than the name of any column of the documents, so different from all.
+    number, key = ("_".join([word, *documents.columns]) for word in ("id", "key"))
+    rows = classes.groupBy(F.col("doc_id").alias(number)).agg(
         F.count("*").alias("rows"), F.max(F.col("component_id") != F.col("doc_id")).alias("copy")
     )
     rows = written(rows.where("rows > 1 or copy"), "copies")
-    same_id = F.col("doc_id").cast("bigint") == F.col("id")
+    same_id = F.col("doc_id").cast("bigint") == F.col(number)
     single = documents.join(rows, same_id, "left_anti")
 
     # Where several rows share a doc_id, their texts tell them apart.
@@ -283,9 +285,9 @@ def keep_one_of_each_class(documents: DataFrame, size: int = 5, percent: int = 8
             keys = pa.array([_set_key(elements) if len(elements) else None for elements in found], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, keys], [*batch.schema.names, key])
 
-    text, key = documents.columns.index("text"), "_".join(["key", *documents.columns])
+    text = documents.columns.index("text")
     schema = T.StructType([*documents.schema.fields, T.StructField(key, T.LongType())])
     several = documents.join(rows.where("rows > 1"), same_id, "left_semi").mapInArrow(add_key, schema)
-    kept = classes.where("component_id = doc_id").select(F.col("doc_id").alias("id"), "set_key").distinct()
-    chosen = several.join(kept, same_id & (F.col(key) == F.col("set_key")), "left_semi").dropDuplicates(["doc_id", key])
+    kept = classes.where("component_id = doc_id").select(F.col("doc_id").alias(number), F.col("set_key").alias(f"{key}_kept")).distinct()
+    chosen = several.join(kept, same_id & (F.col(key) == F.col(f"{key}_kept")), "left_semi").dropDuplicates(["doc_id", key])
     return single.unionByName(chosen.unionByName(several.where(F.col(key).isNull())).drop(key))

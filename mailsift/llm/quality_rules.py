@@ -7,7 +7,9 @@ and the entropy of the tokens.  Natural text lies within a band for its
 script; shuffled bytes fall outside.  Narrower bands come from the documents
 themselves: texts of one language and about the same length have nearly the
 same entropy and characters per token, while menus, symbol noise and lists of
-repeated words lie far from the quartiles.
+repeated words lie far from the quartiles.  The fewer texts a group has, the
+more the quartiles of all languages of its script count, and with few of these
+what is usual for natural text; so texts are judged alike in tables of any size.
 
 Words are runs of characters other than ASCII white space and are tokenised
 one by one; each distinct word is tokenised only once per task.  Null and
@@ -37,9 +39,9 @@ PIECE_MODEL = "piece_bpe_32k.model"
 MIN_WORDS = 20
 WINDOW = 8
 MAX_REPEATED_PERCENT = 30
-#: Distinct texts of one group that a band needs; groups with fewer use the
-#: entropy of all languages of their script.
-LEAST_TEXTS = 30
+#: Distinct texts with which a group's own quartiles count as much as those of
+#: the wider group; with more texts they soon count almost alone.
+EVEN_TEXTS = 30
 #: How far outside the quartiles a measure may lie, in interquartile ranges,
 #: and the least range assumed, for groups of very similar texts.
 ENTROPY_REACH, LEAST_ENTROPY_RANGE = 1.75, 0.07
@@ -264,15 +266,37 @@ def _learned_bands(texts: DataFrame) -> DataFrame:
     def value(language: Column, measure: str) -> Column:
         return F.struct(language.alias("language"), F.lit(measure).alias("measure"), F.round(measure, 3).alias("level"))
 
-    # Languages of one script differ too much in characters per token to share a band.
     own, every = F.col("language"), F.lit(None).cast("string")
-    values = F.array(value(own, "token_entropy"), value(every, "token_entropy"), value(own, "chars_per_token"))
+    values = F.array(*(value(language, measure) for language in (own, every) for measure in ("token_entropy", "chars_per_token")))
     levels = texts.distinct().select("script", "length", F.explode(values).alias("value"))
     levels = levels.groupBy("script", "length", "value").agg(F.count("*").alias("texts")).select("script", "length", "value.*", "texts")
     quartiles = F.percentile("level", F.array(F.lit(0.25), F.lit(0.75)), F.col("texts")).alias("quartiles")
     bands = levels.groupBy("language", "script", "length", "measure").agg(quartiles, F.sum("texts").alias("texts"))
     of = {name: F.max(F.when(F.col("measure") == name, F.col("quartiles"))).alias(name) for name in ("token_entropy", "chars_per_token")}
-    return bands.where(F.col("texts") >= LEAST_TEXTS).groupBy("language", "script", "length").agg(*of.values())
+    return bands.groupBy("language", "script", "length").agg(F.max("texts").alias("texts"), *of.values())
+
+
+def _usual(length: Column, script: Column) -> dict[str, Column]:
+    """Quartiles to expect where there are no texts to learn from.
+
+    The entropy of natural text in the Latin script grows with its tokens and
+    levels off; other scripts, whose tokens are partly single bytes, get the
+    least entropy of their band.  Languages differ too much in characters per
+    token, so these get the whole band of the script.
+    """
+    bands = F.lit([x for band in BANDS.values() for x in (band.least_entropy, band.least_chars_per_token, band.most_chars_per_token)])
+    entropy, low, high = (F.get(bands, (3 * script + i).cast("int")) for i in range(3))
+    steps = length / 2 + 0.25  # doublings of the number of tokens
+    latin = F.lit(6.85) - 1.8 * F.pow(F.lit(2.0), (5.5 - steps) / 1.8)
+    entropy = F.when(script == _SCRIPTS["latin"], latin).otherwise(entropy)
+    return {"token_entropy": F.array(entropy, entropy + 0.2), "chars_per_token": F.array(low, high)}
+
+
+def _blended(own: Column, measure: str, wider: Column) -> Column:
+    """Quartiles of a group, drawn to those of a wider one if its texts are few."""
+    texts = F.coalesce(own["texts"], F.lit(0)).cast("double")
+    weight = texts * texts / (texts * texts + EVEN_TEXTS**2)
+    return F.transform(wider, lambda value, i: weight * F.coalesce(F.get(own[measure], i), value) + (1 - weight) * value)
 
 
 def _judged(documents: DataFrame, carried: list[str], vocabulary: str | None) -> tuple[DataFrame, Column, Column]:
@@ -311,10 +335,13 @@ def _judged(documents: DataFrame, carried: list[str], vocabulary: str | None) ->
     bands = written(_learned_bands(passed.select(*columns)), "quality-bands")
     for band, chosen, keys in ((own, "language is not null", ("language", "script", "length")), (every, "language is null", ("script", "length"))):
         same = reduce(and_, (group[key] == F.col(band)[key] for key in keys))
-        rows = rows.join(F.broadcast(bands.where(chosen).select(F.struct("*").alias(band))), same, "left")
+        rows = rows.join(bands.where(chosen).select(F.struct("*").alias(band)), same, "left")
 
-    entropy = F.coalesce(F.col(own)["token_entropy"], F.col(every)["token_entropy"])
-    chars, per_token = F.col(own)["chars_per_token"], found["chars_per_token"]
+    usual = _usual(group["length"], group["script"])
+    entropy, chars = (
+        _blended(F.col(own), measure, _blended(F.col(every), measure, usual[measure])) for measure in ("token_entropy", "chars_per_token")
+    )
+    per_token = found["chars_per_token"]
     entropy_margin = ENTROPY_REACH * F.greatest(entropy[1] - entropy[0], F.lit(LEAST_ENTROPY_RANGE))
     chars_margin = CHARS_REACH * F.greatest(chars[1] - chars[0], F.lit(LEAST_CHARS_RANGE))
     fits = F.coalesce(found["token_entropy"] >= entropy[0] - entropy_margin, F.lit(True))

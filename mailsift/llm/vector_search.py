@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 SAMPLE = 4096
 NEIGHBOURS = 10
-#: Vectors of a part, on average, as far as the sample can tell parts apart.
-PART_VECTORS = 3000
+#: Vectors of the sample that a part has at least; they limit how many parts
+#: can be told apart.
 SMALLEST_PART = 64
 #: Share of the parts that a query visits, and their least number.
 VISITED_SHARE, LEAST_VISITED = 0.6, 3
@@ -142,7 +142,7 @@ def search(table: DataFrame, queries: Column, nearest: int = 5, sample: int = SA
     count = vectors.count()
     learnt = np.array([row.embedding for row in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).collect()], float)
     levels = 0
-    while len(learnt) >> levels + 1 >= SMALLEST_PART and count >> levels + 1 >= PART_VECTORS // 2:
+    while len(learnt) >> levels + 1 >= SMALLEST_PART:
         levels += 1
     router = None
     if levels:

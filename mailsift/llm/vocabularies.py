@@ -7,7 +7,6 @@ is the environment variable TOKENIZER_DIR.
 from __future__ import annotations
 
 import base64
-import json
 import os
 import re
 from collections.abc import Iterator
@@ -71,6 +70,10 @@ class PieceIds:
             yield b"".join(map(self.known.__getitem__, pieces))
 
 
+#: Marks the first piece of a text, which no space precedes.  Decoded UTF-8
+#: never holds this lone surrogate.
+FIRST = "\ud800"
+
 #: A space that doesn't begin a word: more white space or nothing follows.
 _LOOSE = re.compile(r" (?:\s|$)")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -78,8 +81,8 @@ _CUT = re.compile(r"(?<=\S) (?=\S)")
 
 def _pieces(text: str) -> list[str]:
     """The text cut at every single space that begins a word.  The first
-    piece, which no space precedes, is marked by a leading NUL."""
-    return ("\0" + text).split(" ") if not _LOOSE.search(text) else _CUT.split("\0" + text)
+    piece is marked by ``FIRST``."""
+    return (FIRST + text).split(" ") if not _LOOSE.search(text) else _CUT.split(FIRST + text)
 
 
 @lru_cache(maxsize=4)
@@ -96,7 +99,7 @@ def piece_ids(path: str, dtype: str = "<u2") -> PieceIds:
     def encode_many(pieces: list[str]) -> Iterator[bytes]:
         # A line feed before a space is a token of its own, so pieces without
         # one can share a call.
-        alone = [piece[:1] == "\0" or "\n" in piece or piece[-1:].isspace() for piece in pieces]
+        alone = [piece[:1] == FIRST or "\n" in piece or piece[-1:].isspace() for piece in pieces]
         joined = "\n ".join(piece for piece, single in zip(pieces, alone) if not single)
         ids = encoding.encode_to_numpy(" " + joined, disallowed_special=()).astype(dtype)
         cuts = np.flatnonzero(ids == line_feed) * ids.itemsize
@@ -104,17 +107,9 @@ def piece_ids(path: str, dtype: str = "<u2") -> PieceIds:
         shared = map(data.__getitem__, map(slice, [0, *(cuts + ids.itemsize).tolist()], [*cuts.tolist(), len(data)]))
         for piece, single in zip(pieces, alone):
             if single:
-                text = piece[1:] if piece[:1] == "\0" else " " + piece
+                text = piece[1:] if piece[:1] == FIRST else " " + piece
                 yield np.asarray(encoding.encode_ordinary(text), dtype).tobytes()
             else:
                 yield next(shared)
 
     return PieceIds(encode_many)
-
-
-def vocabulary_size(path: str) -> int:
-    """Number of ids of a ``tokenizers`` file."""
-    with open(path, encoding="utf-8") as file:
-        content = json.load(file)
-    ids = [*content["model"]["vocab"].values(), *(t["id"] for t in content.get("added_tokens", []))]
-    return max(ids) + 1

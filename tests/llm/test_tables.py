@@ -6,11 +6,13 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from mailsift.llm import vector_search
 from mailsift.llm.chat_format import format_chats, masked_text, parse_turns
 from mailsift.llm.url_rules import ALLOW, BLOCK, UrlRule, judge_urls, site_rule, word_rule
-from mailsift.llm.vector_search import search
+from mailsift.llm.vector_search import fit_router, search
 
 
 def test_url_rules_equal_trying_every_rule(spark):
@@ -71,16 +73,20 @@ def test_neighbours_of_few_and_odd_vectors(spark):
     assert search(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
-def test_learned_parts_find_nine_of_ten_neighbours(spark):
+@pytest.mark.parametrize("count", [500, 9000])
+def test_learned_parts_find_nine_of_ten_neighbours(spark, monkeypatch, count):
+    learnt = []
+    monkeypatch.setattr(vector_search, "fit_router", lambda units, parts: learnt.append(parts.max() + 1) or fit_router(units, parts))
     random = np.random.default_rng(2)
     centres = random.standard_normal((12, 16))
-    vectors = {i: centres[i % 12] + 0.7 * random.standard_normal(16) for i in range(9000)}
+    vectors = {i: centres[i % 12] + 0.7 * random.standard_normal(16) for i in range(count)}
     table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id bigint, embedding array<double>")
-    found = search(table, F.col("vec_id") % 150 == 0).collect()
+    found = search(table, F.col("vec_id") % (count // 60) == 0).collect()
     matrix = np.array(list(vectors.values()))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     hits = 0
-    for query in range(0, 9000, 150):
+    for query in range(0, count, count // 60):
         near = np.argsort(-(matrix @ matrix[query]))
         hits += len({r.vec_id for r in found if r.query_id == query} & set(near[near != query][:5].tolist()))
-    assert len(found) == 300 and hits >= 270
+    assert len(found) == 5 * len(range(0, count, count // 60)) and hits >= 0.9 * len(found)
+    assert learnt == [4 if count == 500 else 64]

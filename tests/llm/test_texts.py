@@ -40,6 +40,7 @@ def texts(seed: int = 1, count: int = 60) -> list[tuple[int | None, str | None]]
         near[len(near) // 2] = "changed"
         rows += [(1000 + i, " ".join(near)), (2000 + i, prose[i])]
     odd = [None, "", " ", "\n\n", "one", "one two", "ONE two", " lead", "trail ", "a  b\r\n\tc", "w " * 30_000]
+    odd += ["\0", "\0lead", "a \0b c", "a \0", "\0 \0\0 a", "x\0 y \0\n z \0"]
     return rows + [(3000 + i, text) for i, text in enumerate(odd)] + [(None, prose[0]), (None, None), rows[5], rows[5]]
 
 
@@ -135,6 +136,8 @@ def test_one_document_of_each_class_stays(spark, documents):
     got = collections.Counter(r.doc_id for r in kept.collect())
     assert got.pop(None) == 2 and got == +want
     assert keep_one_of_each_class(frame(spark, [])).count() == 0
+    clashing = documents.selectExpr("doc_id", "text", "1 as id", "2 as set_key", "3 as rows", "4 as copy", "5 as component_id")
+    assert keep_one_of_each_class(clashing).count() == kept.count()
 
 
 def test_linked_sets_share_a_signature():
@@ -186,6 +189,16 @@ def test_texts_far_from_others_of_their_language_are_rejected(spark):
     assert keep_good(documents).where("doc_id < 2").count() == 0
 
 
+def test_few_documents_are_judged_like_many(spark, sf_medium):
+    documents, labels = (spark.read.parquet(f"{sf_medium}/{name}.parquet") for name in ("documents", "labels"))
+    few = documents.join(labels, "doc_id").orderBy("doc_id").limit(100)
+    alone, among = (score_rules(table).select("doc_id", "kept") for table in (few, documents))
+    both = few.join(alone, "doc_id").join(among.withColumnRenamed("kept", "kept_among"), "doc_id").toPandas()
+    assert (both.kept == both.kept_among).mean() >= 0.97
+    junk = both[(both.quality == 0) & ~both.kept_among]
+    assert len(junk) > 10 and junk.kept.mean() < 0.1 and both.kept[both.quality == 1].mean() > 0.97
+
+
 def test_quality_rules_agree_with_labels_they_never_see(spark, sf_medium):
     documents, labels = (spark.read.parquet(f"{sf_medium}/{name}.parquet") for name in ("documents", "labels"))
     found = score_rules(documents).where("not base_failed").join(labels, "doc_id").toPandas()
