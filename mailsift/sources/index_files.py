@@ -32,7 +32,7 @@ from mailsift.sources.tables import MAIL_TABLES, MailTables, table_path
 
 # Columns each index table is read with, ROWID first.
 INDEX_QUERIES = {
-    "messages": "SELECT ROWID, global_message_id, mailbox, sender, subject, date_received FROM messages",
+    "messages": "SELECT ROWID, CAST(global_message_id AS TEXT), mailbox, sender, subject, date_received FROM messages",
     "mailboxes": "SELECT ROWID, url FROM mailboxes",
     "addresses": "SELECT ROWID, address FROM addresses",
     "subjects": "SELECT ROWID, subject FROM subjects",

@@ -4,8 +4,8 @@ Every table but ``cleanup_rules`` carries ``store_id``: the mail index the
 row came from.  Row ids are unique only within a store, so every join and
 grouping in this package includes ``store_id``.
 
-Loading checks each table's stored schema (a Parquet footer read, no data
-scan) against the declaration: a missing column, or a stored type that
+Loading checks a table's stored schema (a Parquet footer read, no data scan)
+against the declaration, and ``scan_mail_tables`` that of every file: a missing column, or a stored type that
 cannot be read as the declared one, raises ``SchemaMismatch`` naming the
 table and column.  Extra stored columns are ignored (and pruned from the
 scan).  Text is never trimmed, case-changed or normalised here.
@@ -14,12 +14,17 @@ scan).  Text is never trimmed, case-changed or normalised here.
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass, fields
-from typing import Iterable
+from typing import Iterable, Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import read_schema
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 log = logging.getLogger(__name__)
 
@@ -204,14 +209,56 @@ def load_mail_tables(
     return MailTables(**{n: read_table(spark, root, n) for n in wanted})
 
 
+def check_every_file(spark: SparkSession, root: str, name: str) -> None:
+    """Raise ``SchemaMismatch`` if any file of a table lacks a declared column
+    or stores it as another type.
+
+    Spark takes a table's schema from one file and reads a column that another
+    file lacks as NULL.  Here tasks read the footers of all files in parallel.
+    Where the files lie in a store that only Spark can open, the check of the
+    one file made on loading has to do, and a warning says so.
+    """
+    declared = MAIL_TABLES[name]
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            problems, unread = [], []
+            for file in batch.column(0).to_pylist():
+                try:
+                    filesystem, path = FileSystem.from_uri(re.sub("^file:/+", "file:///", file))
+                    with filesystem.open_input_file(path) as opened:
+                        schema = read_schema(opened)
+                except (OSError, pa.ArrowException) as reason:
+                    problems.append(f"{file}: {reason}")
+                    unread.append(True)
+                    continue
+                fields = [schema.field(field.name) for field in declared.fields if field.name in schema.names]
+                try:
+                    _check(name, from_arrow_schema(pa.schema(fields), prefer_timestamp_ntz=True), declared)
+                except SchemaMismatch as mismatch:
+                    problems.append(f"{mismatch} in {file}")
+                    unread.append(False)
+            yield pa.RecordBatch.from_arrays([pa.array(problems, pa.string()), pa.array(unread, pa.bool_())], ["problem", "unread"])
+
+    files = spark.read.parquet(table_path(root, name)).select("_metadata.file_path").distinct()
+    found = files.mapInArrow(check, "problem string, unread boolean").groupBy("unread").agg(F.min("problem").alias("problem")).collect()
+    for row in found:
+        if not row.unread:
+            raise SchemaMismatch(row.problem)
+    for row in found:
+        log.warning("only one file of table %r was checked, since others can't be opened outside Spark: %s", name, row.problem)
+
+
 def scan_mail_tables(spark: SparkSession, root: str, report: bool = False) -> MailTables:
-    """Read all seven tables with declared schemas and check them.
+    """Read all seven tables with declared schemas and check every file.
 
     With ``report`` the rows read per table are computed and logged at INFO
     level (one small job per table).  Identical repeated rows, nulls and raw
     text are all kept as stored.
     """
     tables = load_mail_tables(spark, root)
+    for name in INDEX_TABLES:
+        check_every_file(spark, root, name)
     if report:
         for row in tables.row_counts().collect():
             log.info("read %s rows from %s", row["rows"], row["table_name"])
