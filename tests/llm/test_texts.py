@@ -191,12 +191,14 @@ def test_texts_far_from_others_of_their_language_are_rejected(spark):
 
 def test_few_documents_are_judged_like_many(spark, sf_medium):
     documents, labels = (spark.read.parquet(f"{sf_medium}/{name}.parquet") for name in ("documents", "labels"))
-    few = documents.join(labels, "doc_id").orderBy("doc_id").limit(100)
-    alone, among = (score_rules(table).select("doc_id", "kept") for table in (few, documents))
+    # Base rules look at one text only, so texts that fail them say nothing here.
+    among = score_rules(documents).where("not base_failed").select("doc_id", "kept")
+    few = documents.join(labels, "doc_id").join(among, "doc_id", "left_semi").orderBy("doc_id").limit(100)
+    alone = score_rules(few).select("doc_id", "kept")
     both = few.join(alone, "doc_id").join(among.withColumnRenamed("kept", "kept_among"), "doc_id").toPandas()
     assert (both.kept == both.kept_among).mean() >= 0.97
     junk = both[(both.quality == 0) & ~both.kept_among]
-    assert len(junk) > 10 and junk.kept.mean() < 0.1 and both.kept[both.quality == 1].mean() > 0.97
+    assert len(junk) > 5 and junk.kept.mean() < 0.1 and both.kept[both.quality == 1].mean() > 0.97
 
 
 def test_quality_rules_agree_with_labels_they_never_see(spark, sf_medium):
