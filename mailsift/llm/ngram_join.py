@@ -6,8 +6,9 @@ different texts is lost, and none is assumed:
 
 1. Each text becomes a set of hashed n-grams and, from it, signatures (see
    ``set_index``), of which linked sets share at least one.
-2. Sets that share signatures, directly or through others, form families.
-   Exact copies have the same signatures and count once.
+2. Sets that share a signature are compared by short patterns, which rule out
+   almost every pair that does not link and never one that does.  What
+   remains connects sets to families.  Exact copies count once.
 3. All sets of a family are compared exactly.  A large family is cut into
    blocks, and each task compares two of them, so memory stays bounded.
 
@@ -34,6 +35,13 @@ from mailsift.llm.words import mix, shingle_hashes, text_blocks, words_of
 
 #: Signatures that one task sorts at a time.
 RANGE_SIGNATURES = 2_000_000
+#: More sets than this that share one signature are connected without looking
+#: at their patterns; the exact comparison still decides about their links.
+CROWD = 4096
+#: Rows of sets and shared signatures that one task compares by pattern.
+CELL_ROWS = 100_000
+#: Bits of a pattern.
+PATTERN_BITS = 512
 #: Sets of a large family that are compared with as many others in one task.
 BLOCK_SETS = 512
 #: Bits of the filter that finds the texts of families; more documents than
@@ -60,9 +68,18 @@ def _set_key(elements: np.ndarray) -> int:
     return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
 
 
+def _pattern(elements: np.ndarray) -> bytes:
+    """For each of ``PATTERN_BITS`` parts of the universe whether the set has
+    an odd number of elements there.  An element that only one of two sets
+    has changes one bit, so patterns differ in no more bits than sets do in
+    elements."""
+    counts = np.bincount((mix(elements) % np.uint64(PATTERN_BITS)).astype(np.int64), minlength=PATTERN_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
 def _sketch(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: number of n-grams, key of the set and its signatures;
-    a task writes the signatures of equal sets once."""
+    """Per document: number of n-grams, key of the set, its signatures and
+    its pattern; a task writes the last two of equal sets once."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, seen = set_index(percent), set()
@@ -70,7 +87,7 @@ def _sketch(documents: DataFrame, size: int, percent: int) -> DataFrame:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
                 named = part.column("doc_id").is_valid().to_pylist()
-                counts, keys, found = [], [], []
+                counts, keys, found, patterns = [], [], [], []
                 for elements, has_id in zip(text_sets(part.column("text"), size), named):
                     key = _set_key(elements) if len(elements) else None
                     new = has_id and key is not None and key not in seen
@@ -79,30 +96,31 @@ def _sketch(documents: DataFrame, size: int, percent: int) -> DataFrame:
                     counts.append(len(elements))
                     keys.append(key)
                     found.append(index.signatures(elements).tobytes() if new else None)
-                columns = [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys, pa.int64()), pa.array(found, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "signatures"])
+                    patterns.append(_pattern(elements) if new else None)
+                columns = [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys, pa.int64())]
+                columns += [pa.array(found, pa.binary()), pa.array(patterns, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "signatures", "pattern"])
 
     rows = documents.select(F.col("doc_id").cast("bigint"), "text")
-    return rows.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, set_key bigint, signatures binary")
+    return rows.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, set_key bigint, signatures binary, pattern binary")
 
 
-def _stars(signatures: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct signatures, the smallest key of each, and pairs of that key
-    with every other one of the signature."""
+def _sharing(signatures: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct rows in order, where each signature starts, and its number of keys."""
     order = np.lexsort((keys, signatures))
     signatures, keys = signatures[order], keys[order]
-    first = np.flatnonzero(np.concatenate([[True], signatures[1:] != signatures[:-1]]))
-    leader = np.repeat(keys[first], np.diff(np.append(first, len(keys))))
-    other = leader != keys
-    pairs = np.unique(np.stack([leader[other], keys[other]], axis=1), axis=0)
-    return signatures[first], keys[first], pairs
+    next_signature = signatures[1:] != signatures[:-1]
+    new = np.concatenate([[True], next_signature | (keys[1:] != keys[:-1])])
+    first = np.flatnonzero(np.concatenate([[True], next_signature])[new])
+    return signatures[new], keys[new], first, np.diff(np.append(first, new.sum()))
 
 
 def _candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs of set keys that connect all sets sharing a signature.
+    """Groups of sets that share a signature, as rows (group, a), and for
+    crowded signatures pairs (null, a, b) that connect all their sets.
 
-    Each task first connects its own sets and passes on one of them for each
-    signature, so a signature that very many sets share stays small.
+    A task that finds a crowded signature among its own sets passes on one of
+    them and its pairs with the others, so no later task gets them all.
     """
     total = sketches.select(F.sum(F.octet_length("signatures")) / 8).first()[0] or 0
     ranges = int(total // RANGE_SIGNATURES) + 1
@@ -123,31 +141,95 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     def combine(held: list[tuple[bytes, int]]) -> pa.RecordBatch:
         signatures = np.frombuffer(b"".join(found for found, _ in held), np.uint64)
         keys = np.repeat(np.array([key for _, key in held], np.int64), [len(found) // 8 for found, _ in held])
-        signatures, keys, pairs = _stars(signatures, keys)
-        # A pair found here travels on as two sets that share one more signature.
-        shared = mix(pairs[:, 0].view(np.uint64)) if len(pairs) else np.zeros(0, np.uint64)
-        signatures = np.concatenate([signatures, shared, shared])
-        keys = np.concatenate([keys, pairs[:, 0], pairs[:, 1]])
+        signatures, keys, first, sizes = _sharing(signatures, keys)
+        crowded = np.repeat(sizes > CROWD, sizes)
+        pairs = np.stack([np.repeat(keys[first], sizes), keys], axis=1)[crowded]
+        pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+        # A pair travels on as two sets that share a signature of their own.
+        shared = mix(mix(pairs[:, 0].view(np.uint64)) ^ pairs[:, 1].view(np.uint64))
+        stays = ~crowded
+        stays[first] = True
+        signatures = np.concatenate([signatures[stays], shared, shared])
+        keys = np.concatenate([keys[stays], pairs[:, 0], pairs[:, 1]])
+        whole = np.concatenate([crowded[stays], np.ones(2 * len(pairs), bool)])
         place = ((signatures >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
         order = np.argsort(place, kind="stable")
-        signatures, keys = signatures[order], keys[order]
         cuts = np.searchsorted(place[order], np.arange(ranges + 1))
         some = np.flatnonzero(np.diff(cuts))
-        parts = [(signatures[cuts[i] : cuts[i + 1]].tobytes(), keys[cuts[i] : cuts[i + 1]].tobytes()) for i in some]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(some, pa.int32()), pa.array([a for a, _ in parts], pa.binary()), pa.array([b for _, b in parts], pa.binary())],
-            ["range", "signatures", "keys"],
+        parts = [order[cuts[i] : cuts[i + 1]] for i in some]
+        columns = [
+            pa.array([signatures[part].tobytes() for part in parts], pa.binary()),
+            pa.array([keys[part].tobytes() for part in parts], pa.binary()),
+            pa.array([signatures[part[whole[part]]].tobytes() for part in parts], pa.binary()),
+        ]
+        return pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *columns], ["range", "signatures", "keys", "crowded"])
+
+    def group(table: pa.Table) -> pa.Table:
+        signatures, keys, crowded = (
+            np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+            for name, kind in (("signatures", np.uint64), ("keys", np.int64), ("crowded", np.uint64))
         )
+        signatures, keys, first, sizes = _sharing(signatures, keys)
+        whole = (sizes > CROWD) | np.isin(signatures[first], crowded)
+        pairs = np.stack([np.repeat(keys[first], sizes), keys], axis=1)[np.repeat(whole, sizes)]
+        pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+        # Signatures with the same sets make one group.
+        names = mix(np.add.reduceat(mix(keys.view(np.uint64)), first)).view(np.int64)
+        wanted = np.zeros(len(first), bool)
+        wanted[np.unique(names, return_index=True)[1]] = True
+        wanted &= ~whole & (sizes > 1)
+        member, names = np.repeat(wanted, sizes), np.repeat(names[wanted], sizes[wanted])
+        none = pa.nulls(len(pairs), pa.int64()), pa.nulls(len(names), pa.int64())
+        columns = [(none[0], pa.array(names)), (pa.array(pairs[:, 0]), pa.array(keys[member])), (pa.array(pairs[:, 1]), none[1])]
+        return pa.table([pa.chunked_array(column) for column in columns], ["group", "a", "b"])
+
+    rows = sketches.where("signatures is not null").select("set_key", "signatures")
+    spread_out = rows.mapInArrow(spread, "range int, signatures binary, keys binary, crowded binary")
+    return spread_out.groupBy("range").applyInArrow(group, "group bigint, a bigint, b bigint")
+
+
+def _likely_links(candidates: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect all sets which share a signature and, by
+    their sizes and patterns, may link."""
 
-    def connect(table: pa.Table) -> pa.Table:
-        signatures = np.frombuffer(b"".join(table.column("signatures").to_pylist()), np.uint64)
-        keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.int64)
-        pairs = _stars(signatures, keys)[2].reshape(-1, 2)
+    def compare(table: pa.Table) -> pa.Table:
+        groups, keys, counts = (table.column(name).to_numpy() for name in ("group", "a", "n_shingles"))
+        order = np.argsort(groups, kind="stable")
+        groups, keys, counts = groups[order], keys[order], counts[order]
+        patterns = np.frombuffer(b"".join(table.column("pattern").to_pylist()), np.uint64).reshape(len(keys), -1)[order]
+
+        def may_link(one: np.ndarray | int, other: np.ndarray) -> np.ndarray:
+            differ = np.bitwise_count(patterns[one] ^ patterns[other]).sum(axis=1, dtype=np.int64)
+            differ = np.maximum(differ, np.abs(counts[one] - counts[other]))
+            return (100 + percent) * differ <= (100 - percent) * (counts[one] + counts[other])
+
+        first = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
+        ends = np.append(first[1:], len(keys))
+        leader = np.repeat(first, ends - first)
+        near = may_link(leader, np.arange(len(keys)))
+        done = np.logical_and.reduceat(near, first)
+        own = np.flatnonzero(np.repeat(done, ends - first))
+        found = [np.stack([keys[leader[own]], keys[own]], axis=1)]
+        for start, end in zip(first[~done].tolist(), ends[~done].tolist()):
+            unseen, edge = np.arange(start, end), []
+            while len(unseen):
+                if not edge:
+                    edge, unseen = [int(unseen[0])], unseen[1:]
+                node = edge.pop()
+                near = may_link(node, unseen)
+                reached, unseen = unseen[near], unseen[~near]
+                edge += reached.tolist()
+                found.append(np.stack([np.full(len(reached), keys[node]), keys[reached]], axis=1))
+        pairs = np.concatenate(found)
+        pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    rows = sketches.where("signatures is not null").select("set_key", "signatures")
-    spread_out = rows.mapInArrow(spread, "range int, signatures binary, keys binary")
-    return spread_out.groupBy("range").applyInArrow(connect, "a bigint, b bigint")
+    members = candidates.where("group is not null").select("group", "a").distinct()
+    cells = members.count() // CELL_ROWS + 1
+    patterns = sketches.where("pattern is not null").select(F.col("set_key").alias("a"), "n_shingles", "pattern").dropDuplicates(["a"])
+    placed = members.join(patterns, "a").withColumn("cell", F.pmod("group", F.lit(cells)))
+    likely = placed.groupBy("cell").applyInArrow(compare, "a bigint, b bigint")
+    return likely.unionByName(candidates.where("group is null").select("a", "b"))
 
 
 def _blocks(families: DataFrame, named: DataFrame) -> DataFrame:
@@ -157,12 +239,13 @@ def _blocks(families: DataFrame, named: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     placed = families.join(sizes, "root").withColumn("block", own)
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    placed = placed.join(named, F.col("node") == F.col("set_key")).select("doc_id", "set_key", "root", "blocks", "block", other.alias("other"))
+    placed = placed.join(named, F.col("node") == F.col("set_key"))
+    placed = placed.select("doc_id", "copies", "set_key", "root", "blocks", "block", other.alias("other"))
     shared = placed.where("blocks = 1").count() // BLOCK_SETS + 1
     cell = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(shared))).otherwise(
         F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other"))
     )
-    return placed.select("doc_id", "set_key", "root", cell.alias("cell"))
+    return placed.select("doc_id", "copies", "set_key", "root", "block", (F.col("block") == F.col("other")).alias("own"), cell.alias("cell"))
 
 
 def _filter_of(named: DataFrame) -> bytes:
@@ -178,7 +261,7 @@ def _filter_of(named: DataFrame) -> bytes:
 
 
 def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the first one of its component among these sets."""
+    """Which of these sets link, as a matrix."""
     sizes = np.array([len(x) for x in sets])
     elements, column = np.unique(np.concatenate(sets), return_inverse=True)
     row = np.repeat(np.arange(len(sets)), sizes)
@@ -193,11 +276,15 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         part = np.zeros((len(sets), width), np.float32)
         part[row[a:b], column[a:b] - start] = 1
         common += part @ part.T
-    links = (100 + percent) * common.astype(np.int64) >= percent * (sizes[:, None] + sizes)
-    first = np.full(len(sets), -1)
-    for i in range(len(sets)):
+    return (100 + percent) * common.astype(np.int64) >= percent * (sizes[:, None] + sizes)
+
+
+def _first_reached(links: np.ndarray) -> np.ndarray:
+    """For each row of the matrix the first one of its component."""
+    first = np.full(len(links), -1)
+    for i in range(len(links)):
         if first[i] < 0:
-            reached = np.zeros(len(sets), bool)
+            reached = np.zeros(len(links), bool)
             edge = np.array([i])
             reached[i] = True
             while len(edge):
@@ -208,7 +295,8 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _links(documents: DataFrame, cells: DataFrame, bits: bytes, size: int, percent: int) -> DataFrame:
-    """Pairs of set keys that connect the sets linked within each cell."""
+    """Pairs (a, b) of set keys that connect the sets linked within each cell,
+    with the number of documents that link with b there."""
     shared = documents.sparkSession.sparkContext.broadcast(np.frombuffer(bits, np.uint8))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,43 +313,59 @@ def _links(documents: DataFrame, cells: DataFrame, bits: bytes, size: int, perce
                 )
 
     def compare(table: pa.Table) -> pa.Table:
-        families: dict[int, dict[int, np.ndarray]] = {}
-        for root, key, elements in zip(*(table.column(name).to_pylist() for name in ("root", "set_key", "elements"))):
-            families.setdefault(root, {})[key] = np.frombuffer(elements, np.uint64)
-        pairs = []
+        families: dict[int, dict[int, tuple[bytes, int, int, bool]]] = {}
+        columns = (table.column(name).to_pylist() for name in ("root", "set_key", "elements", "copies", "block", "own"))
+        for root, key, *row in zip(*columns):
+            families.setdefault(root, {})[key] = row
+        found = []
         for family in families.values():
             keys = np.array(sorted(family), np.int64)
-            first = _linked([family[key] for key in keys.tolist()], percent)
-            pairs.append(np.stack([keys[first], keys], axis=1)[first != np.arange(len(keys))])
-        found = np.concatenate(pairs)
-        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+            elements, copies, block, own = zip(*(family[key] for key in keys.tolist()))
+            links = _linked([np.frombuffer(x, np.uint64) for x in elements], percent)
+            first = keys[_first_reached(links)]
+            np.fill_diagonal(links, False)
+            if not own[0]:  # two blocks meet; pairs within one are counted in its own cell
+                links &= np.not_equal.outer(block, block)
+            found.append(np.stack([first, keys, links @ np.array(copies)], axis=1)[(first != keys) | links.any(axis=1)])
+        rows = np.concatenate(found)
+        return pa.table({"a": rows[:, 0], "b": rows[:, 1], "links": rows[:, 2]})
 
     rows = documents.where("doc_id is not null").select(
         F.col("doc_id").cast("bigint"), "text", F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(FILTER_BITS)).alias("place")
     )
     found = rows.mapInArrow(sets, "doc_id bigint, set_key bigint, elements binary")
     # The key also tells apart different texts that carry the same doc_id.
-    placed = found.join(cells, ["doc_id", "set_key"]).select("cell", "root", "set_key", "elements")
-    return placed.groupBy("cell").applyInArrow(compare, "a bigint, b bigint")
+    placed = found.join(cells, ["doc_id", "set_key"]).drop("doc_id")
+    return placed.groupBy("cell").applyInArrow(compare, "a bigint, b bigint, links bigint")
 
 
 def near_duplicate_classes(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Rows of doc_id, n_shingles and component_id, the smallest doc_id that
-    links lead to; one row for each row of ``documents``."""
+    """Rows of doc_id, n_shingles, component_id (the smallest doc_id that
+    links lead to) and n_links (rows with doc_id that it links with, exact
+    copies included); one row for each row of ``documents``."""
     sketches = written(_sketch(documents, size, percent), "sketches")
-    families = written(connected_components(_candidates(sketches)), "families")
-    named = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null")
+    candidates = written(_candidates(sketches), "candidates")
+    families = written(connected_components(_likely_links(candidates, sketches, percent)), "families")
+    named = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count("doc_id").alias("copies"))
+    named = named.where("doc_id is not null")
     wanted = written(named.join(families, F.col("node") == F.col("set_key"), "left_semi"), "family-texts")
-    links = _links(documents, _blocks(families, wanted), _filter_of(wanted), size, percent)
+    links = written(_links(documents, _blocks(families, wanted), _filter_of(wanted), size, percent), "links")
     classes = connected_components(links)
 
     joined = wanted.join(classes, F.col("set_key") == F.col("node"))
     smallest = joined.groupBy("root").agg(F.min("doc_id").alias("smallest"))
-    linked = joined.join(smallest, "root").select("set_key", "smallest")
-    same = named.join(linked, "set_key", "left").select("set_key", F.coalesce("smallest", "doc_id").alias("component_id"))
-    found = sketches.drop("signatures").join(same, "set_key", "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), "set_key")
+    others = links.groupBy(F.col("b").alias("set_key")).agg(F.sum("links").alias("others"))
+    linked = joined.join(smallest, "root").join(others, "set_key", "left").select("set_key", "smallest", "others")
+    same = named.join(linked, "set_key", "left").select(
+        "set_key",
+        F.coalesce("smallest", "doc_id").alias("component_id"),
+        (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
+    )
+    found = sketches.drop("signatures", "pattern").join(same, "set_key", "left")
+    component, n_links = (
+        F.when(F.col("doc_id").isNotNull(), F.coalesce(*columns)) for columns in (("component_id", "doc_id"), ("n_links", F.lit(0)))
+    )
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), n_links.alias("n_links"), "set_key")
 
 
 def keep_one_of_each_class(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

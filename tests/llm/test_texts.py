@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mailsift.llm import ngram_join
 from mailsift.llm.byte_pair import decode_ids, encode_texts
 from mailsift.llm.ngram_join import keep_one_of_each_class, near_duplicate_classes
 from mailsift.llm.packing import pack_documents
@@ -121,11 +122,35 @@ def _classes(rows, size, percent):
     return sorted((-1 if i is None else i, len(_set(text, size)), root.get(i)) for i, text in rows)
 
 
+def _link_counts(rows, size, percent):
+    """Links of each row with others that have a doc_id."""
+    named = [(i, _set(text, size)) for i, text in rows if i is not None]
+    return sorted((i, sum(bool(x) and 100 * len(x & y) >= percent * len(x | y) for _, y in named) - bool(x)) for i, x in named)
+
+
 @pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
 def test_near_duplicates_equal_brute_force(spark, documents, size, percent):
     found = near_duplicate_classes(documents, size, percent).collect()
     got = sorted((-1 if r.doc_id is None else r.doc_id, r.n_shingles, r.component_id) for r in found)
     assert got == _classes(texts(), size, percent)
+    assert sorted((r.doc_id, r.n_links) for r in found if r.doc_id is not None) == _link_counts(texts(), size, percent)
+
+
+@pytest.mark.parametrize("crowd, block", [(ngram_join.CROWD, 4), (2, 3)])
+def test_crowded_signatures_and_large_families_lose_no_link(spark, monkeypatch, crowd, block):
+    monkeypatch.setattr(ngram_join, "CROWD", crowd)
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
+    monkeypatch.setattr(ngram_join, "RANGE_SIGNATURES", 3000)
+    random = np.random.default_rng(4)
+    rows = []
+    for start in range(0, 120, 40):
+        words = [f"w{i}" for i in random.integers(0, 500, 90)]
+        for i in range(start, start + 40):  # a chain whose ends no longer link
+            words[int(random.integers(0, 90))] = f"v{i}"
+            rows.append((i, " ".join(words)))
+    found = near_duplicate_classes(frame(spark, rows), 4, 85).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == _classes(rows, 4, 85)
+    assert sorted((r.doc_id, r.n_links) for r in found) == _link_counts(rows, 4, 85)
 
 
 def test_one_document_of_each_class_stays(spark, documents):
