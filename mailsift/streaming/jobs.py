@@ -12,10 +12,8 @@ replaces its own output instead of adding to it.
   in update mode.  Each micro-batch writes the groups it changed; the
   current value of a group is its largest count written so far (counts
   only grow).
-* ``surplus_stream`` - keeps the set of redundant copies current: new
-  distinct copies and per-batch lowest ids are appended per micro-batch,
-  and the current set is the copies that are not the lowest id of their
-  key so far.
+* ``surplus_stream`` - keeps the set of redundant copies current: each
+  micro-batch adds the copies that became redundant with it.
 * ``drain_stream`` - applies a criteria rule to arriving messages against
   static lookups; the folder decision, scope and gate are those of the
   batch job.
@@ -116,17 +114,20 @@ def latest_counts(spark: SparkSession, run: StreamRun, keys: list[str], value: s
 
 
 def surplus_stream(messages: DataFrame, mailboxes: DataFrame, pattern: str, run: StreamRun) -> None:
-    """Keep the inputs of the redundant-copy set current as rows arrive.
+    """Keep the set of redundant copies current as rows arrive.
 
+    The kept copy of an email is the one with the lowest id so far.  That id
+    only falls, so a copy once redundant stays so, and the set only grows.
     Each micro-batch of new distinct scope copies (streaming de-duplication
-    on the row identity, state in the checkpoint) is written twice, under
-    its batch id: the copies themselves (``output/copies``) and the lowest
-    id per logical email within the batch (``output/keepers``).  Because a
-    minimum only ever decreases, the current keeper of a key is the minimum
-    over all batches, and the current redundant copies are the copies that
-    are not a current keeper (``current_surplus``).  A copy with a lower id
-    arriving later thereby turns the earlier keeper into a redundant copy.
-    Everything stays in the JVM; per-batch work is proportional to the batch.
+    on the row identity, state in the checkpoint) writes, under its batch id:
+
+    * ``output/keepers``: the kept copy of every email for which it changed,
+      with the copy kept before;
+    * ``output/surplus``: new copies that are not kept, and copies that a
+      lower id has just replaced.
+
+    Of earlier batches only ``keepers`` is read, never the copies, and a
+    repeated micro-batch finds the same keepers as the first time.
     """
     copies = (
         messages.join(scope_folders(mailboxes, pattern), ["store_id", "mailbox_id"], "left_semi")
@@ -135,29 +136,35 @@ def surplus_stream(messages: DataFrame, mailboxes: DataFrame, pattern: str, run:
         .select("store_id", "global_message_id", "message_id")
     )
 
+    email = ["store_id", "global_message_id"]
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{run.output}/copies/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
-        batch.sparkSession.read.schema(batch.schema).parquet(path).groupBy("store_id", "global_message_id").agg(F.min("message_id").alias("keeper_id")) \
-            .write.mode("overwrite").parquet(f"{run.output}/keepers/batch_id={batch_id}")
+        def kept(frame: DataFrame, name: str) -> DataFrame:
+            path = f"{run.output}/{name}/batch_id={batch_id}"
+            frame.write.mode("overwrite").parquet(path)
+            return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+        new = kept(batch, "copies")
+        lowest = new.groupBy(*email).agg(F.min("message_id").alias("message_id"))
+        if batch_id:
+            earlier = batch.sparkSession.read.parquet(f"{run.output}/keepers").where(F.col("batch_id") < batch_id)
+            earlier = earlier.join(lowest, email, "left_semi").groupBy(*email).agg(F.min("message_id").alias("replaced_id"))
+            lowest = lowest.join(earlier, email, "left")
+        else:
+            lowest = lowest.withColumn("replaced_id", F.lit(None).cast("bigint"))
+        keepers = kept(lowest.where("replaced_id is null or message_id < replaced_id"), "keepers")
+        # Compared by row identity, never by the email, which may have very many copies.
+        row = ["store_id", "message_id"]
+        replaced = keepers.where("replaced_id is not null").select("store_id", F.col("replaced_id").alias("message_id"))
+        kept(new.join(keepers, row, "left_anti").select(*row).unionByName(replaced), "surplus")
 
     _run(copies.writeStream.outputMode("append").foreachBatch(write), run)
 
 
 def current_surplus(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Redundant copies as of the last completed micro-batch:
-    (store_id, message_id).  Anti-joined on the row identity of the keepers,
-    never on the (possibly hot) logical-email key."""
-    copies = spark.read.parquet(f"{run.output}/copies")
-    keepers = (
-        spark.read.parquet(f"{run.output}/keepers")
-        .groupBy("store_id", "global_message_id")
-        .agg(F.min("keeper_id").alias("message_id"))
-        .select("store_id", "message_id")
-    )
-    return copies.dropDuplicates(["store_id", "message_id"]).join(
-        keepers, ["store_id", "message_id"], "left_anti"
-    ).select("store_id", "message_id")
+    (store_id, message_id)."""
+    return spark.read.parquet(f"{run.output}/surplus").select("store_id", "message_id")
 
 
 # ------------------------------------------------------------------ applying rules

@@ -82,3 +82,23 @@ def test_messages_of_a_blocked_store_are_handled_once_it_is_ready(spark):
     for _ in range(2):  # another run must not repeat them
         jobs.drain_stream(jobs.table_stream(spark, landing, "messages"), synced, DEFAULT_DELETE, run)
         assert handled("a") == handled("b") == [1, 2, 3, 6, 8, 9]
+
+
+def test_redundant_copies_are_read_without_the_old_copies(spark):
+    t = fixture_tables(spark, stores=("a",))
+    inbox = filter_mailbox(t.messages, t.mailboxes, "%INBOX%").where("global_message_id is not null").first()
+    landing, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="streams-")
+    run = jobs.StreamRun(f"{work}/checkpoint", f"{work}/output")
+    waves = [([70, 71], [71]), ([60, 72], [70, 71, 72]), ([73], [70, 71, 72, 73]), ([73, 50, 40], [50, 60, 70, 71, 72, 73])]
+    for ids, surplus in waves:  # each copy of one email, lower ids coming late
+        copies = spark.createDataFrame([{**inbox.asDict(), "message_id": i} for i in ids], t.messages.schema)
+        _land(copies, landing)
+        jobs.surplus_stream(jobs.table_stream(spark, landing, "messages"), t.mailboxes, "%INBOX%", run)
+        found = jobs.current_surplus(spark, run)
+        assert sorted(r.message_id for r in found.collect()) == surplus
+        assert all("/surplus/" in path for path in found.inputFiles())
+    last = max(int(name) for name in os.listdir(f"{run.checkpoint}/commits") if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):  # as if the run had ended before its last commit
+        os.remove(f"{run.checkpoint}/commits/{name}")
+    jobs.surplus_stream(jobs.table_stream(spark, landing, "messages"), t.mailboxes, "%INBOX%", run)
+    assert sorted(r.message_id for r in jobs.current_surplus(spark, run).collect()) == waves[-1][1]
