@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mailsift.llm import vector_search
 from mailsift.llm.chat_format import format_chats, masked_text, parse_turns
 from mailsift.llm.url_rules import ALLOW, BLOCK, UrlRule, judge_urls, site_rule, word_rule
-from mailsift.llm.vector_search import fit_router, search
+from mailsift.llm.vector_search import balanced_parts, fit_router, learn_parts, neighbour_graph, search
 
 
 def test_url_rules_equal_trying_every_rule(spark):
@@ -73,20 +73,55 @@ def test_neighbours_of_few_and_odd_vectors(spark):
     assert search(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
-@pytest.mark.parametrize("count", [500, 9000])
-def test_learned_parts_find_nine_of_ten_neighbours(spark, monkeypatch, count):
-    learnt = []
-    monkeypatch.setattr(vector_search, "fit_router", lambda units, parts: learnt.append(parts.max() + 1) or fit_router(units, parts))
+def _recall(spark, count, groups, spread, **settings):
     random = np.random.default_rng(2)
-    centres = random.standard_normal((12, 16))
-    vectors = {i: centres[i % 12] + 0.7 * random.standard_normal(16) for i in range(count)}
+    centres = random.standard_normal((groups, 16))
+    vectors = {i: centres[i % groups] + spread * random.standard_normal(16) for i in range(count)}
     table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id bigint, embedding array<double>")
-    found = search(table, F.col("vec_id") % (count // 60) == 0).collect()
+    found = search(table, F.col("vec_id") % (count // 60) == 0, **settings).collect()
     matrix = np.array(list(vectors.values()))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    hits = 0
-    for query in range(0, count, count // 60):
+    asked, hits = range(0, count, count // 60), 0
+    for query in asked:
         near = np.argsort(-(matrix @ matrix[query]))
         hits += len({r.vec_id for r in found if r.query_id == query} & set(near[near != query][:5].tolist()))
-    assert len(found) == 5 * len(range(0, count, count // 60)) and hits >= 0.9 * len(found)
+    assert len(found) == 5 * len(asked)
+    return hits / len(found)
+
+
+@pytest.mark.parametrize("count", [500, 9000])
+def test_learned_parts_find_nine_of_ten_neighbours(spark, monkeypatch, count):
+    learnt = []
+    monkeypatch.setattr(vector_search, "fit_router", lambda units, parts: learnt.append(parts.max() + 1) or fit_router(units, parts))
+    assert _recall(spark, count, 12, 0.7) >= 0.9
     assert learnt == [4 if count == 500 else 64]
+
+
+def test_parts_of_large_tables_are_split_again(spark, monkeypatch):
+    split = []
+    found = vector_search._split_parts
+    monkeypatch.setattr(vector_search, "_split_parts", lambda *given: split.append(found(*given)) or split[-1])
+    assert _recall(spark, 9000, 300, 0.7, sample=512, part_vectors=500) >= 0.9
+    assert len(split[0]) == 8 and all(router.outer.shape[1] > 1 for router in split[0].values())
+
+
+def test_results_are_whole_where_visited_parts_hold_few_vectors(spark):
+    """One far-off group of two vectors among a thousand others."""
+    random = np.random.default_rng(6)
+    vectors = np.abs(random.standard_normal((1000, 8)))
+    vectors[:2] *= -1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    assert search(table, F.col("vec_id") < 2, nearest=400).groupBy("query_id").count().where("count = 400").count() == 2
+
+
+def test_parts_have_equal_sizes():
+    vectors = np.random.default_rng(5).standard_normal((640, 8))
+    parts = balanced_parts(neighbour_graph(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)), 4)
+    assert np.bincount(parts).tolist() == [40] * 16
+
+
+def test_queries_visit_few_parts_where_vectors_form_groups():
+    random = np.random.default_rng(4)
+    vectors = np.repeat(random.standard_normal((200, 32)), 23, axis=0) + 0.3 * random.standard_normal((4600, 32))
+    grouped, loose = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (vectors, random.standard_normal((4600, 32))))
+    assert learn_parts(grouped[random.permutation(4600)], 5).visited <= 6 < learn_parts(loose, 5).visited
