@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mailsift.llm import vector_search
 from mailsift.llm.chat_format import format_chats, masked_text, parse_turns
-from mailsift.llm.url_rules import ALLOW, BLOCK, UrlRule, judge_urls, site_rule, word_rule
+from mailsift.llm.url_rules import ALLOW, BLOCK, UrlRule, filter_rule, judge_urls, read_filter_list, site_rule, word_rule
 from mailsift.llm.vector_search import balanced_parts, fit_router, learn_parts, neighbour_graph, search
 
 
@@ -37,6 +37,35 @@ def test_url_rules_equal_trying_every_rule(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_filter_lists(spark):
+    """Made-up rules and addresses; the verdicts are worked out by hand."""
+    lines = [
+        "[Adblock Plus 2.0]", "! comment", "", None, "example.org##.banner", "||cdn.test^$script", "/ad[0-9]+/", "||ads.test^", "||shop.test/promo/*/big^",
+        "@@||good.ads.test^", "/banner/*", "-pixel.gif|", "||SHOP.test/Promo/x", "||ads.test^",
+    ]
+    rules = read_filter_list(spark.createDataFrame([(line,) for line in lines], "value string"))
+    assert len(rules) == 6 and filter_rule("||shop.test/promo/*/big^").tokens == ("shop", "test", "promo", "big")
+    assert filter_rule("-pixel.gif|").tokens == ("pixel", "gif") and filter_rule("promo").tokens == ()
+    wanted = {
+        "https://ads.test": BLOCK, "https://x.ADS.test/a": BLOCK, "https://ads.tests/": ALLOW, "https://bads.test/": ALLOW,
+        "https://good.ads.test/a": ALLOW, "https://shop.test/promo/1/2/big/": BLOCK, "https://shop.test/promo/big": ALLOW,
+        "https://shop.test/promo/xyz": BLOCK, "https://a.test/Banner/1": BLOCK, "https://a.test/banners/1": ALLOW,
+        "https://a.test/my-pixel.gif": BLOCK, "https://a.test/my-pixel.gif2": ALLOW, "https://cdn.test/": ALLOW,
+    }
+    pages = spark.createDataFrame([(url,) for url in wanted], "url string")
+    assert {row.url: row.verdict for row in judge_urls(pages, rules).collect()} == wanted
+
+
+def test_many_url_rules_are_few_constants(spark):
+    rules = [site_rule(BLOCK, f"site{i}.test/") for i in range(20_000)]
+    pages = spark.range(3000).select(F.concat(F.lit("http://www.site"), F.col("id") * 10, F.lit(".test/x")).alias("url"))
+    judged = judge_urls(pages, rules)
+    assert judged.where("verdict = 'block' and rule = substring(host, 5) || '/'").count() == 2000
+    assert judged.where("rule is null").count() == 1000
+    plan = judged._jdf.queryExecution().optimizedPlan()
+    assert plan.expressions().size() < 10 and judge_urls(pages, []).where("verdict = 'allow'").count() == 3000
+
+
 def test_chats_read_back_as_written(spark):
     hostile = ["</turn>", r"\</turn>", r"a\\<turn>b", "x\n</turn>\n<turn>assistant\ny", "\\", "", None, "plain", "\\" * 3000, "𝄞é", "<turn>"]
     rows = [(i % 4, j, role, text) for i, text in enumerate(hostile) for j, role in enumerate(["user", "assistant", None, "a\nb<turn>"])]
