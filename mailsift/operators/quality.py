@@ -6,8 +6,8 @@ in case or padding.  These reports count and list such problems so that a
 cleanup run can be planned (and so that rows which cannot be routed are set
 aside instead of silently dropped by a join).
 
-Dangling references are found with left-anti joins against the lookup keys;
-counts are aggregates with map-side partial aggregation.
+Dangling references are found by comparing sets of ids; counts are aggregates
+with map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -17,10 +17,44 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailsift.config import new_work_dir, stored
+from mailsift.functions.ids import id_bit, id_block, ids_of
 from mailsift.functions.text import WHITE_SPACE, address_domain, normal_address, percent_decode
 from mailsift.operators.selection import distinct_messages
 
 
+#: The references of a message: kind, column, and the id column of the table it points to.
+REFERENCES = (
+    ("mailbox", "mailbox_id", "mailbox_id"),
+    ("sender", "sender_id", "address_id"),
+    ("subject", "subject_id", "subject_id"),
+)
+
+
+def missing_references(messages: DataFrame, mailboxes: DataFrame, addresses: DataFrame, subjects: DataFrame) -> DataFrame:
+    """(store_id, reference, missing_id): ids that messages point to and that
+    no folder, address or subject of the store has, once each.
+
+    Row ids lie close together, so the ids of a store are compared as bits, 64
+    neighbours in one number: tasks combine their rows before they shuffle
+    anything, and no message is joined.  Scattered ids take a row each.
+    """
+    def ids(frame: DataFrame, side: str, *columns: tuple[str, str]) -> DataFrame:
+        found = frame.select("store_id", F.inline(F.array(*[
+            F.struct(F.lit(kind).alias("reference"), F.col(column).alias("id")) for kind, column in columns
+        ]))).where("id is not null")
+        bits = found.groupBy("store_id", "reference", id_block("id").alias("block")).agg(F.bit_or(id_bit("id")).alias("bits"))
+        return bits.withColumnRenamed("bits", side)
+
+    lookups = [ids(table, "known", (kind, key)) for table, (kind, _, key) in zip((mailboxes, addresses, subjects), REFERENCES)]
+    used = ids(messages, "used", *[(kind, column) for kind, column, _ in REFERENCES])
+    both = used.join(reduce(DataFrame.unionByName, lookups), ["store_id", "reference", "block"], "left")
+    missing = F.col("used").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0).cast("long"))))
+    return both.withColumn("missing", missing).where("missing != 0").select(
+        "store_id", "reference", F.explode(ids_of("block", "missing")).alias("missing_id")
+    )
+
+
 def _dangling(messages: DataFrame, ref: str, lookup: DataFrame, lookup_id: str) -> DataFrame:
     keys = lookup.select("store_id", F.col(lookup_id).alias(ref))
     return messages.where(F.col(ref).isNotNull()).join(keys, ["store_id", ref], "left_anti")
@@ -114,19 +148,18 @@ def unroutable_messages(messages: DataFrame, mailboxes: DataFrame) -> DataFrame:
 
 
 def orphan_references(messages: DataFrame, mailboxes: DataFrame, addresses: DataFrame, subjects: DataFrame) -> DataFrame:
-    """(store_id, message_id, reference, missing_id) per dangling reference."""
-    distinct = distinct_messages(messages)
-    parts = [
-        _dangling(distinct, ref, lookup, lookup_id).select(
-            "store_id", "message_id", F.lit(kind).alias("reference"), F.col(ref).alias("missing_id")
-        )
-        for kind, ref, lookup, lookup_id in (
-            ("mailbox", "mailbox_id", mailboxes, "mailbox_id"),
-            ("sender", "sender_id", addresses, "address_id"),
-            ("subject", "subject_id", subjects, "subject_id"),
-        )
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """(store_id, message_id, reference, missing_id) per dangling reference.
+
+    The missing ids are found first and stored: they are few, and Spark then
+    knows that and looks messages up among them without a shuffle.
+    """
+    missing = missing_references(messages, mailboxes, addresses, subjects)
+    missing = stored(missing, new_work_dir(messages.sparkSession, "missing-references"))
+    references = messages.select("store_id", "message_id", F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("reference"), F.col(column).alias("missing_id")) for kind, column, _ in REFERENCES
+    ])))
+    found = references.join(missing, ["store_id", "reference", "missing_id"], "left_semi")
+    return found.select("store_id", "message_id", "reference", "missing_id").distinct()
 
 
 def _per_sender(messages: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@ return was worked out by reading the rows."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pytest
 
+from mailsift.operators import quality
 from mailsift.plans import catalog
 from mailsift.sources.tables import MAIL_TABLES
 from tests.fixture import fixture_tables
@@ -72,3 +74,20 @@ def test_missing_folders_are_named_for_each_batch(spark, folder):
     mailboxes.where("name != 'Archive'").write.parquet(f"{path}/mailboxes.parquet")
     assert catalog.batch_failure_reasons(spark, folder).count() == 0
     assert [tuple(r) for r in catalog.batch_failure_reasons(spark, path).collect()] == [("a", 1, "missing_destination", "Archive", 2)]
+
+
+@pytest.mark.parametrize("name", ["orphan_references"])
+def test_whole_messages_are_not_compared(spark, folder, name, capsys):
+    getattr(catalog, name)(spark, folder).explain()
+    plan = capsys.readouterr().out
+    assert "keys=[" in plan and not re.search(r"keys=\[[^\]]*\bglobal_message_id#", plan), plan
+
+
+def test_missing_references_of_any_ids(spark):
+    tables, far = fixture_tables(spark), 1 << 40
+    used = [-65, -64, -1, 0, 63, 64, far, far + 1, None]
+    known = [-64, 0, 64, far, 7]
+    messages = spark.createDataFrame([("b", i, "g", None, n, None, None) for i, n in enumerate(used)], tables.messages.schema)
+    addresses = spark.createDataFrame([("b", n, "x") for n in known] + [("c", -1, "x")], tables.addresses.schema)
+    found = quality.missing_references(messages, tables.mailboxes, addresses, tables.subjects)
+    assert sorted(map(tuple, found.collect())) == [("b", "sender", n) for n in (-65, -1, 63, far + 1)]
