@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.config import new_work_dir, stored
-from mailsift.functions.ids import id_bit, id_block, ids_of
+from mailsift.functions.ids import count_ids, id_bit, id_block, ids_of
 from mailsift.functions.text import WHITE_SPACE, address_domain, normal_address, percent_decode
 from mailsift.operators.selection import distinct_messages
 
@@ -55,11 +55,6 @@ def missing_references(messages: DataFrame, mailboxes: DataFrame, addresses: Dat
     )
 
 
-def _dangling(messages: DataFrame, ref: str, lookup: DataFrame, lookup_id: str) -> DataFrame:
-    keys = lookup.select("store_id", F.col(lookup_id).alias(ref))
-    return messages.where(F.col(ref).isNotNull()).join(keys, ["store_id", ref], "left_anti")
-
-
 def _problem_counts(df: DataFrame, table: str, problem: str) -> DataFrame:
     return df.groupBy("store_id").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(table).alias("table_name"), "store_id", F.lit(problem).alias("problem"), "rows"
@@ -78,26 +73,29 @@ def _flag_counts(df: DataFrame, table: str, flags: dict[str, object]) -> DataFra
     return stacked.select(F.lit(table).alias("table_name"), "store_id", "p.problem", F.col("p.rows").cast("long").alias("rows"))
 
 
-def message_problems(messages: DataFrame, mailboxes: DataFrame, addresses: DataFrame, subjects: DataFrame) -> DataFrame:
-    """(table_name, store_id, problem, rows) for the messages table."""
-    distinct = distinct_messages(messages)
-    repeated = messages.groupBy("store_id").agg(
-        (F.count(F.lit(1)) - F.count_distinct("message_id")).alias("rows")
-    ).select(F.lit("messages").alias("table_name"), "store_id", F.lit("repeated_row").alias("problem"), "rows")
-    flags = _flag_counts(distinct, "messages", {
+def message_problems(messages: DataFrame, orphans: DataFrame) -> DataFrame:
+    """(table_name, store_id, problem, rows) for the messages table, given its
+    ``orphan_references``.  Only rows with a problem are compared with each
+    other to count them once."""
+    ids = count_ids(messages, "message_id")
+    repeated = ids.select(
+        F.lit("messages").alias("table_name"), "store_id", F.lit("repeated_row").alias("problem"), (F.col("rows") - F.col("ids")).alias("rows")
+    )
+    flags = {
         "null_global_message_id": F.col("global_message_id").isNull(),
-        "empty_global_message_id": F.col("global_message_id") == "",
+        "empty_global_message_id": F.coalesce(F.col("global_message_id") == "", F.lit(False)),
         "null_mailbox": F.col("mailbox_id").isNull(),
         "null_sender": F.col("sender_id").isNull(),
         "null_subject": F.col("subject_id").isNull(),
         "null_date": F.col("date_received").isNull(),
-    })
-    dangling = [
-        _problem_counts(_dangling(distinct, "mailbox_id", mailboxes, "mailbox_id"), "messages", "dangling_mailbox"),
-        _problem_counts(_dangling(distinct, "sender_id", addresses, "address_id"), "messages", "dangling_sender"),
-        _problem_counts(_dangling(distinct, "subject_id", subjects, "subject_id"), "messages", "dangling_subject"),
-    ]
-    return reduce(DataFrame.unionByName, [repeated, flags, *dangling])
+    }
+    flagged = messages.where(reduce(lambda a, b: a | b, flags.values())).select(
+        "store_id", "message_id", *[test.alias(name) for name, test in flags.items()]
+    ).distinct()
+    dangling = orphans.groupBy("store_id", "reference").agg(F.count("*").alias("rows")).select(
+        F.lit("messages").alias("table_name"), "store_id", F.concat(F.lit("dangling_"), "reference").alias("problem"), "rows"
+    )
+    return reduce(DataFrame.unionByName, [repeated, _flag_counts(flagged, "messages", {name: F.col(name) for name in flags}), dangling])
 
 
 def ambiguous_folder_rows(mailboxes: DataFrame) -> DataFrame:
@@ -130,7 +128,8 @@ def lookup_problems(mailboxes: DataFrame, addresses: DataFrame, subjects: DataFr
 
 def validate_tables(messages: DataFrame, mailboxes: DataFrame, addresses: DataFrame, subjects: DataFrame) -> DataFrame:
     """One row per (table_name, store_id, problem) with rows > 0."""
-    allp = message_problems(messages, mailboxes, addresses, subjects).unionByName(
+    orphans = orphan_references(messages, mailboxes, addresses, subjects)
+    allp = message_problems(messages, orphans).unionByName(
         lookup_problems(mailboxes, addresses, subjects)
     )
     return allp.where(F.col("rows") > 0).select("table_name", "store_id", "problem", F.col("rows").cast("long"))
@@ -139,12 +138,11 @@ def validate_tables(messages: DataFrame, mailboxes: DataFrame, addresses: DataFr
 def unroutable_messages(messages: DataFrame, mailboxes: DataFrame) -> DataFrame:
     """Distinct message rows that no folder join can place, with ``problem``
     'null_mailbox' or 'dangling_mailbox': the quarantine."""
-    distinct = distinct_messages(messages)
-    nulls = distinct.where(F.col("mailbox_id").isNull()).withColumn("problem", F.lit("null_mailbox"))
-    dangling = _dangling(distinct, "mailbox_id", mailboxes, "mailbox_id").withColumn(
-        "problem", F.lit("dangling_mailbox")
-    )
-    return nulls.unionByName(dangling)
+    nulls = messages.where(F.col("mailbox_id").isNull()).withColumn("problem", F.lit("null_mailbox"))
+    known = mailboxes.select("store_id", "mailbox_id")
+    dangling = messages.where(F.col("mailbox_id").isNotNull()).join(known, ["store_id", "mailbox_id"], "left_anti")
+    dangling = dangling.select(*messages.columns, F.lit("dangling_mailbox").alias("problem"))
+    return nulls.unionByName(dangling).distinct()
 
 
 def orphan_references(messages: DataFrame, mailboxes: DataFrame, addresses: DataFrame, subjects: DataFrame) -> DataFrame:
