@@ -76,7 +76,7 @@ def test_missing_folders_are_named_for_each_batch(spark, folder):
     assert [tuple(r) for r in catalog.batch_failure_reasons(spark, path).collect()] == [("a", 1, "missing_destination", "Archive", 2)]
 
 
-@pytest.mark.parametrize("name", ["orphan_references", "validate_mail_tables"])
+@pytest.mark.parametrize("name", ["orphan_references", "validate_mail_tables", "audit_reconcile"])
 def test_whole_messages_are_not_compared(spark, folder, name, capsys):
     getattr(catalog, name)(spark, folder).explain()
     plan = capsys.readouterr().out
