@@ -21,9 +21,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mailsift.operators.actions import MOVED, apply_moves
-from mailsift.operators.selection import distinct_messages
 from mailsift.sources.tables import MAIL_TABLES
 
 #: Message ids of a store that share a slice.
@@ -33,7 +33,14 @@ SLICE_ROWS = 4_000_000
 #: Small tables have this many slices too, so that they share data as well.
 LEAST_SLICES = 16
 
+#: Parts of a slice that tasks gather by themselves when it is first written.
+SLICE_PARTS = 8
+#: Moves that are sent to every task in one run: some 100 MB.
+MOVES_AT_ONCE = 1_000_000
+
 _MANIFEST = "slice int, slices int, written_by string"
+#: What is stored of a message: also whether the version that wrote it moved it.
+_WITH_MOVES = T.StructType([*MAIL_TABLES["messages"], T.StructField("moved", T.BooleanType()), T.StructField("from_mailbox_id", T.LongType())])
 
 
 def slice_of(slices: int) -> Column:
@@ -51,29 +58,59 @@ class MessageVersions:
     def publish_first(self, messages: DataFrame, slices: int | None = None) -> None:
         """Store the distinct rows of ``messages`` as version 0."""
         slices = slices or messages.count() // SLICE_ROWS + LEAST_SLICES
+        # Equal rows share a part of a slice, so one shuffle finds them and
+        # gathers the slices.
+        part = F.pmod(F.expr(f"message_id div {RANGE_IDS}"), F.lit(SLICE_PARTS))
+        placed = messages.withColumns({"slice": slice_of(slices), "part": part}).repartition("slice", "part").distinct().drop("part")
+        name = self._write(placed.withColumns({"moved": F.lit(False), "from_mailbox_id": F.lit(None).cast("bigint")}))
+        stored = self.spark.read.schema("message_id bigint, slice int").parquet(self._data(name)).select("slice").distinct()
         # A row of no slice keeps their number, even for an empty table.
         kept = self.spark.createDataFrame([(-1, slices, "")], _MANIFEST)
-        self._publish(0, slices, distinct_messages(messages), kept)
+        self._list(0, kept.unionByName(stored.select("slice", F.lit(slices).alias("slices"), F.lit(name).alias("written_by"))))
 
     def publish_moves(self, version: int, actions: DataFrame) -> int:
         """Apply the moves of a stored action table to a version and store the
-        result as the next one, whose number is returned."""
+        result as the next one, whose number is returned.
+
+        Slices are rewritten where they are: tasks get the moves, not the
+        messages, sent to them.  Many moves take several runs over some slices
+        each, so that those of one run fit into memory.
+        """
         manifest = self._manifest(version)
         slices = manifest.first().slices
-        moved = actions.where(F.col("status") == MOVED)
-        touched = moved.select(slice_of(slices).alias("slice")).distinct()
-        changed = apply_moves(self._rows(manifest.join(touched, "slice", "left_semi")), moved)
-        self._publish(version + 1, slices, changed, manifest.join(touched, "slice", "left_anti"))
+        moved = actions.where(F.col("status") == MOVED).withColumn("slice", slice_of(slices))
+        # One row for each slice, as in the manifest.
+        touched = moved.groupBy("slice").count().join(manifest.select("slice"), "slice", "left_semi").orderBy("slice").collect()
+        runs, moves = [], MOVES_AT_ONCE
+        for row in touched:
+            if moves + row["count"] > MOVES_AT_ONCE:
+                runs.append([])
+                moves = 0
+            runs[-1].append(row["slice"])
+            moves += row["count"]
+        written = []
+        for run in runs:
+            here = F.col("slice").isin(run)
+            rows = self._rows(manifest.where(here)).withColumn("from_mailbox_id", F.col("mailbox_id"))
+            changed = apply_moves(rows, F.broadcast(moved.where(here).select("store_id", "message_id", "to_mailbox_id", "status")))
+            left = ~F.col("mailbox_id").eqNullSafe(F.col("from_mailbox_id"))
+            name = self._write(changed.withColumns({"slice": slice_of(slices), "moved": left}))
+            written += [(number, slices, name) for number in run]
+        kept = manifest.where(~F.col("slice").isin([row["slice"] for row in touched]))
+        self._list(version + 1, kept.unionByName(self.spark.createDataFrame(written, _MANIFEST)))
         return version + 1
 
-    def _publish(self, version: int, slices: int, rows: DataFrame, kept: DataFrame) -> None:
-        """Write ``rows``, then the manifest, which lists them and ``kept``."""
+    def _data(self, name: str) -> str:
+        return f"{self.folder}/data/{name}"
+
+    def _write(self, rows: DataFrame) -> str:
+        """Store rows by their slice under a new name, which is returned."""
         name = uuid.uuid4().hex
-        path = f"{self.folder}/data/{name}"
-        rows.withColumn("slice", slice_of(slices)).repartition("slice").write.partitionBy("slice").parquet(path)
-        stored = self.spark.read.schema("message_id bigint, slice int").parquet(path).select("slice").distinct()
-        stored = stored.select("slice", F.lit(slices).alias("slices"), F.lit(name).alias("written_by"))
-        kept.select(*stored.columns).unionByName(stored).coalesce(1).write.mode("errorifexists").parquet(self._listing(version))
+        rows.write.partitionBy("slice").option("compression", "zstd").parquet(self._data(name))
+        return name
+
+    def _list(self, version: int, manifest: DataFrame) -> None:
+        manifest.coalesce(1).write.mode("errorifexists").parquet(self._listing(version))
 
     def _listing(self, version: int) -> str:
         return f"{self.folder}/versions/version={version}"
@@ -81,11 +118,10 @@ class MessageVersions:
     def _manifest(self, version: int) -> DataFrame:
         return self.spark.read.schema(_MANIFEST).parquet(self._listing(version))
 
-    def _rows(self, manifest: DataFrame) -> DataFrame:
+    def _rows(self, manifest: DataFrame, schema: T.StructType = MAIL_TABLES["messages"]) -> DataFrame:
         """The messages in the listed slices.  The list goes to the driver: it
         names folders to read, one for some 100 MB each."""
-        paths = [f"{self.folder}/data/{part.written_by}/slice={part.slice}" for part in manifest.where("slice >= 0").collect()]
-        schema = MAIL_TABLES["messages"]
+        paths = [f"{self._data(part.written_by)}/slice={part.slice}" for part in manifest.where("slice >= 0").collect()]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def read(self, version: int) -> DataFrame:
@@ -94,11 +130,9 @@ class MessageVersions:
 
     def moves(self, version: int) -> DataFrame:
         """What changed from the version before: (store_id, message_id,
-        from_mailbox_id, to_mailbox_id).  Reads only rewritten slices."""
-        old, new, same = self._manifest(version - 1), self._manifest(version), ["slice", "written_by"]
-        before, after = self._rows(old.join(new, same, "left_anti")), self._rows(new.join(old, same, "left_anti"))
-        key = ["store_id", "message_id"]
-        both = before.select(*key, F.col("mailbox_id").alias("from_mailbox_id")).join(
-            after.select(*key, F.col("mailbox_id").alias("to_mailbox_id")), key
+        from_mailbox_id, to_mailbox_id).  Reads only rewritten slices, whose rows
+        say where a message was before."""
+        new = self._manifest(version).join(self._manifest(version - 1), ["slice", "written_by"], "left_anti")
+        return self._rows(new, _WITH_MOVES).where("moved").select(
+            "store_id", "message_id", "from_mailbox_id", F.col("mailbox_id").alias("to_mailbox_id")
         )
-        return both.where(~F.col("from_mailbox_id").eqNullSafe(F.col("to_mailbox_id")))

@@ -13,9 +13,10 @@ from mailsift.functions.patterns import like, matches_prepared, prepared_pattern
 from mailsift.operators import contacts
 from mailsift.operators.actions import own_account_targets
 from mailsift.operators.selection import Like, distinct_messages, filter_subject
+from mailsift.plans import versions
 from mailsift.plans.filing import run_filing_rules
 from mailsift.plans.jobs import run_job, undo_job, write_job
-from mailsift.plans.rulebook import report_cleanup_rules, saved_rules
+from mailsift.plans.rulebook import replay_rules, report_cleanup_rules, saved_rules
 from mailsift.plans.rules import DEFAULT_DELETE, Rule
 from mailsift.plans.versions import MessageVersions
 from mailsift.sources.tables import MAIL_TABLES
@@ -239,3 +240,27 @@ def test_filing_is_suggested_from_most_used_folders(spark):
     ]
     tied = contacts.suggest_filing(messages.where("message_id != 11"), tables.mailboxes, tables.addresses)
     assert ("Archive", 2) in _rows(tied, "destination", "filed")
+
+
+def test_versions_take_many_moves_in_several_runs(spark, monkeypatch):
+    tables = fixture_tables(spark, stores=tuple("abcdefgh"))
+    published = MessageVersions(spark, _folder("versions"))
+    published.publish_first(tables.messages, slices=50)
+    result = write_job(run_job(tables, DEFAULT_DELETE), _folder("delete"))
+    actions = spark.read.parquet(result["actions"])
+    monkeypatch.setattr(versions, "MOVES_AT_ONCE", 10)
+    published.publish_moves(0, actions)
+    assert len({file.split("/slice=")[0] for file in published.read(1).inputFiles()}) > 2
+    assert _rows(published.read(1), "*") == _rows(spark.read.parquet(result["messages"]), "*")
+    columns = ["store_id", "message_id", "from_mailbox_id", "to_mailbox_id"]
+    assert _rows(published.moves(1), *columns) == _rows(actions.where("status = 'moved'"), *columns) != []
+
+
+def test_rules_join_messages_without_a_shuffle(spark, capsys):
+    tables = fixture_tables(spark, stores=("a", "b"))
+    rules = _rules(spark, (1, "delete", "%INBOX%", "%example.com", "like", "%Newsletter%", "INBOX", "Deleted Messages", False, None, 1))
+    found = replay_rules(tables, saved_rules(rules), _folder("rules"))
+    found.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    # Messages 1 to 3 of each store.
+    assert _rows(found, "store_id", "message_id", "status") == [(s, m, "moved") for s in "ab" for m in (1, 2, 3)]
