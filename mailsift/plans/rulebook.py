@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mailsift.config import stored
 from mailsift.functions.patterns import like
 from mailsift.operators.actions import FAILED, MOVED, SKIPPED, apply_moves
 from mailsift.operators.duplicates import KEY
@@ -32,9 +33,9 @@ from mailsift.operators.selection import (
     MESSAGE_COLUMNS,
     Equals,
     Like,
-    distinct_messages,
+    messages_by_id,
 )
-from mailsift.plans.jobs import refused_stores, select_candidates
+from mailsift.plans.jobs import folder_plan, refused_stores, select_candidates
 from mailsift.plans.rules import Rule, RuleRejected
 from mailsift.sources.tables import MailTables
 
@@ -156,22 +157,29 @@ def _rules_met(lookup: DataFrame, id_col: str, out_col: str, value_col: str, rul
     ).where(F.size(rules_col) > 0)
 
 
-def _with_matching_rules(tables: MailTables, messages: DataFrame, rules: list[SavedRule]) -> DataFrame:
+def _with_matching_rules(
+    tables: MailTables, messages: DataFrame, rules: list[SavedRule], work_dir: str | None = None
+) -> DataFrame:
     """(store_id, message_id, mailbox_id, matching): the delete and move rules,
-    in the order of ``rules``, whose sender and subject tests a message passes."""
+    in the order of ``rules``, whose sender and subject tests a message passes.
+
+    With ``work_dir`` the rules of each address and subject are stored there
+    first.  Most pass none, which Spark then knows: it needn't shuffle messages
+    to join the few that do."""
+    def known(lists: DataFrame, name: str) -> DataFrame:
+        return lists if work_dir is None else stored(lists, f"{work_dir}/{name}")
+
     addresses, = tables.require("addresses")
-    picked = messages.join(
-        _rules_met(addresses, "address_id", "sender_id", "address", "matching",
-                   [(r.rule_id, r.rule.sender) for r in rules]),
-        ["store_id", "sender_id"],
-    )
+    by_sender = _rules_met(addresses, "address_id", "sender_id", "address", "matching",
+                           [(r.rule_id, r.rule.sender) for r in rules])
+    picked = messages.join(known(by_sender, "senders"), ["store_id", "sender_id"])
     with_subject = [r for r in rules if r.rule.subject is not None]
     if with_subject:
         subjects, = tables.require("subjects")
         met = _rules_met(subjects, "subject_id", "subject_id", "subject", "_by_subject",
                          [(r.rule_id, r.rule.subject) for r in with_subject])
         needs = [r.rule_id for r in with_subject]
-        picked = picked.join(met, ["store_id", "subject_id"], "left").withColumn("matching", F.filter(
+        picked = picked.join(known(met, "subjects"), ["store_id", "subject_id"], "left").withColumn("matching", F.filter(
             "matching",
             lambda rid: ~rid.isin(needs) | F.coalesce(F.array_contains("_by_subject", rid), F.lit(False)),
         )).where(F.size("matching") > 0)
@@ -358,22 +366,24 @@ _DONE = "array<struct<rule_id: bigint, from_mailbox_id: bigint, to_mailbox_id: b
 _DECISIONS = "array<struct<rule_id: bigint, status: string, to_mailbox_id: bigint>>"
 
 
-def replay_rules(tables: MailTables, rules: list[SavedRule]) -> DataFrame:
+def replay_rules(tables: MailTables, rules: list[SavedRule], work_dir: str) -> DataFrame:
     """Actions of consecutive delete and move rules, from one pass.
 
     (store_id, message_id, step, rule_id, from_mailbox_id, to_mailbox_id,
     status).  Every message goes through its matching rules in order; a rule
     that moves it decides in which folder the next one finds it, unless the
-    rule is a dry run.  ``step`` numbers the actions of a message.
+    rule is a dry run.  ``step`` numbers the actions of a message.  What the
+    rules say about folders, addresses and subjects is stored in ``work_dir``.
     """
     messages, = tables.require("messages")
-    folders = folder_decisions(tables, rules, gate=True)
+    folders = stored(folder_decisions(tables, rules, gate=True), f"{work_dir}/folders")
+    able = messages.join(folders.select("store_id", "mailbox_id"), ["store_id", "mailbox_id"], "left_semi")
     # At most one destination folder for each rule and store.
     destinations = folders.where("is_destination").groupBy("store_id").agg(
         F.collect_set(F.struct("mailbox_id", "decisions")).alias("destinations")
     )
     found = (
-        _with_matching_rules(tables, messages, rules)
+        _with_matching_rules(tables, able, rules, work_dir)
         .join(folders.drop("is_destination"), ["store_id", "mailbox_id"])
         .join(destinations, "store_id", "left")
     )
@@ -454,12 +464,13 @@ def apply_cleanup_rules(
         state = tables.replace(messages=current)
         if group[0].rule.job == "deduplicate":
             _refused(mailboxes, group[0]).write.mode("append").parquet(f"{work_dir}/rejected")
-            actions = select_candidates(state, group[0].rule).select(
+            folders = stored(folder_plan(state, group[0].rule), f"{work_dir}/resolved/pass={number}/folders")
+            actions = select_candidates(state, group[0].rule, folders=folders).select(
                 "store_id", "message_id", F.lit(0).alias("step"), F.lit(group[0].rule_id).cast("long").alias("rule_id"),
                 F.col("mailbox_id").alias("from_mailbox_id"), "to_mailbox_id", "status",
             )
         else:
-            actions = replay_rules(state, group)
+            actions = replay_rules(state, group, f"{work_dir}/resolved/pass={number}")
         path = f"{work_dir}/actions/pass={number}"
         actions.write.mode("errorifexists").parquet(path)
         moved = spark.read.parquet(path).where((F.col("status") == MOVED) & ~F.col("rule_id").isin(previews)).groupBy("store_id", "message_id").agg(
@@ -472,7 +483,7 @@ def apply_cleanup_rules(
     rejected = [(r.rule_id, None, r.problem) for r in live if r.problem is not None]
     spark.createDataFrame(rejected, "rule_id long, store_id string, reason string") \
         .write.mode("append").parquet(f"{work_dir}/rejected")
-    final = distinct_messages(messages)
+    final = messages_by_id(messages)
     if moves is not None:
         final = apply_moves(final, moves.withColumn("status", F.lit(MOVED)))
     final.write.mode("errorifexists").parquet(f"{work_dir}/messages")
