@@ -32,7 +32,7 @@ from mailsift.config import stored
 from mailsift.functions.patterns import like, matches_prepared, prepared_pattern
 from mailsift.operators.actions import MOVED, apply_moves
 from mailsift.operators.reports import blocked_stores, zero_filled, store_universe
-from mailsift.operators.selection import distinct_messages
+from mailsift.operators.selection import messages_by_id
 from mailsift.sources.tables import MailTables
 
 _RULE = ["rule_id", "priority", "sender_match", "sender_filter", "tests_subject", "subject_filter"]
@@ -184,7 +184,7 @@ def run_filing_rules(tables: MailTables, rules: DataFrame, work_dir: str) -> Fil
     moved = stored(found.select(
         "store_id", "message_id", F.col("mailbox_id").alias("from_mailbox_id"), last.alias("to_mailbox_id"),
         F.size("moves").cast("bigint").alias("moves"), "looped"), f"{work_dir}/moved")
-    after = stored(apply_moves(distinct_messages(messages), moved.withColumn("status", F.lit(MOVED))), f"{work_dir}/messages")
+    after = stored(apply_moves(messages_by_id(messages), moved.withColumn("status", F.lit(MOVED))), f"{work_dir}/messages")
 
     counts = moved.groupBy("store_id").agg(
         F.count("*").alias("moved"), F.sum("moves").alias("moves"), F.count_if("looped").alias("looped")
