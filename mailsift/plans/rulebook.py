@@ -13,11 +13,15 @@ ones are replayed for each message in a single pass.  A deduplicate rule
 compares messages with each other and takes a pass of its own.  The running
 state is the small table of moves made so far, written after every pass
 (cutting the lineage); the snapshot is rebuilt from it once at the end.
+
+Little of a message is sent between tasks.  Numbers stand for the long store
+ids meanwhile, and a pass looks up moves only for messages that can be in its
+folders by now.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,12 +33,7 @@ from mailsift.functions.patterns import like
 from mailsift.operators.actions import FAILED, MOVED, SKIPPED, apply_moves
 from mailsift.operators.duplicates import KEY
 from mailsift.operators.reports import blocked_stores, store_universe
-from mailsift.operators.selection import (
-    MESSAGE_COLUMNS,
-    Equals,
-    Like,
-    messages_by_id,
-)
+from mailsift.operators.selection import Equals, Like, messages_by_id
 from mailsift.plans.jobs import folder_plan, refused_stores, select_candidates
 from mailsift.plans.rules import Rule, RuleRejected
 from mailsift.sources.tables import MailTables
@@ -366,7 +365,29 @@ _DONE = "array<struct<rule_id: bigint, from_mailbox_id: bigint, to_mailbox_id: b
 _DECISIONS = "array<struct<rule_id: bigint, status: string, to_mailbox_id: bigint>>"
 
 
-def replay_rules(tables: MailTables, rules: list[SavedRule], work_dir: str) -> DataFrame:
+@dataclass(frozen=True)
+class _Moves:
+    """What the passes so far have moved."""
+
+    latest: DataFrame  # store_id, message_id, to_mailbox_id: where each moved message is now
+    left: DataFrame    # store_id, mailbox_id: the folders that messages were moved from
+
+    def apply(self, messages: DataFrame) -> DataFrame:
+        """Rows of ``messages`` with the folders they are in now."""
+        now = F.coalesce(F.col("to_mailbox_id"), F.col("mailbox_id"))
+        return messages.join(self.latest, ["store_id", "message_id"], "left").withColumn("mailbox_id", now).select(*messages.columns)
+
+
+def _possibly_in(messages: DataFrame, folders: DataFrame, moves: _Moves | None) -> DataFrame:
+    """Messages, as before any move, that can be in one of ``folders`` now: they
+    were there or in a folder that messages have left."""
+    places = folders.select("store_id", "mailbox_id")
+    if moves is not None:
+        places = places.unionByName(moves.left)
+    return messages.join(places, ["store_id", "mailbox_id"], "left_semi")
+
+
+def replay_rules(tables: MailTables, rules: list[SavedRule], work_dir: str, moves: _Moves | None = None) -> DataFrame:
     """Actions of consecutive delete and move rules, from one pass.
 
     (store_id, message_id, step, rule_id, from_mailbox_id, to_mailbox_id,
@@ -374,17 +395,19 @@ def replay_rules(tables: MailTables, rules: list[SavedRule], work_dir: str) -> D
     that moves it decides in which folder the next one finds it, unless the
     rule is a dry run.  ``step`` numbers the actions of a message.  What the
     rules say about folders, addresses and subjects is stored in ``work_dir``.
+    Messages start where ``moves`` have put them.
     """
     messages, = tables.require("messages")
     folders = stored(folder_decisions(tables, rules, gate=True), f"{work_dir}/folders")
-    able = messages.join(folders.select("store_id", "mailbox_id"), ["store_id", "mailbox_id"], "left_semi")
+    picked = _with_matching_rules(tables, _possibly_in(messages, folders, moves), rules, work_dir)
+    if moves is not None:
+        picked = moves.apply(picked)
     # At most one destination folder for each rule and store.
     destinations = folders.where("is_destination").groupBy("store_id").agg(
         F.collect_set(F.struct("mailbox_id", "decisions")).alias("destinations")
     )
     found = (
-        _with_matching_rules(tables, able, rules, work_dir)
-        .join(folders.drop("is_destination"), ["store_id", "mailbox_id"])
+        picked.join(folders.drop("is_destination"), ["store_id", "mailbox_id"])
         .join(destinations, "store_id", "left")
     )
 
@@ -434,6 +457,24 @@ def _refused(mailboxes: DataFrame, saved: SavedRule) -> DataFrame:
                          F.lit("destination folder is inside the scope").alias("reason"))
 
 
+def _numbered(rows: DataFrame, stores: DataFrame) -> DataFrame:
+    """``rows`` with the numbers of their stores as ``store_id``."""
+    return rows.join(stores, "store_id", "left").withColumn("store_id", F.col("number")).select(*rows.columns)
+
+
+def _named(rows: DataFrame, stores: DataFrame) -> DataFrame:
+    """``rows`` with the ids of their stores again."""
+    names = stores.select(F.col("number").alias("store_id"), F.col("store_id").alias("name"))
+    return rows.join(names, "store_id", "left").withColumn("store_id", F.col("name")).select(*rows.columns)
+
+
+def _for_numbers(rules: list[SavedRule], stores: DataFrame) -> list[SavedRule]:
+    """The rules for tables with store numbers; -1 is a store without messages."""
+    own = [r.rule.store_id for r in rules if r.rule.store_id is not None]
+    numbers = {row["store_id"]: row["number"] for row in stores.where(F.col("store_id").isin(own)).collect()} if own else {}
+    return [r if r.rule.store_id is None else replace(r, rule=replace(r.rule, store_id=numbers.get(r.rule.store_id, -1))) for r in rules]
+
+
 def apply_cleanup_rules(
     tables: MailTables, rules: list[SavedRule], work_dir: str, dry_runs: bool = False
 ) -> RulebookResult:
@@ -445,48 +486,53 @@ def apply_cleanup_rules(
     pass), ``work_dir/messages`` (the final snapshot) and
     ``work_dir/rejected``.  The snapshot after each pass is never
     materialised: the moves made so far (``work_dir/moves/pass=N``) are, and
-    each pass reads ``base ⟕ moves``.
+    each pass reads ``base ⟕ moves``.  ``work_dir/stores`` numbers the stores.
     """
     messages, mailboxes = tables.require("messages", "mailboxes")
     spark = messages.sparkSession
     live = [r for r in rules if dry_runs or not r.dry_run]
     previews = [r.rule_id for r in live if r.dry_run]
-    passes = _passes([r for r in live if r.problem is None])
+    stores = stored(
+        messages.select("store_id").distinct().withColumn("number", F.monotonically_increasing_id()), f"{work_dir}/stores"
+    )
+    names = ("messages", "mailboxes", "addresses", "subjects", "local_message_actions")
+    numbered = tables.replace(**{name: _numbered(table, stores) for name, table in zip(names, tables.require(*names))})
+    runnable = [r for r in live if r.problem is None]
+    for saved in runnable:
+        if saved.rule.job == "deduplicate":
+            _refused(mailboxes, saved).write.mode("append").parquet(f"{work_dir}/rejected")
+    passes = _passes(_for_numbers(runnable, stores))
     moves = None
     for number, group in enumerate(passes):
         # Candidates are de-duplicated inside the selection, so a pass reads
         # the raw rows (no whole-table de-duplication).
-        current = messages
-        if moves is not None:
-            current = messages.join(moves, ["store_id", "message_id"], "left").withColumn(
-                "mailbox_id", F.coalesce(F.col("to_mailbox_id"), F.col("mailbox_id"))
-            ).select(*MESSAGE_COLUMNS)
-        state = tables.replace(messages=current)
+        resolved = f"{work_dir}/resolved/pass={number}"
         if group[0].rule.job == "deduplicate":
-            _refused(mailboxes, group[0]).write.mode("append").parquet(f"{work_dir}/rejected")
-            folders = stored(folder_plan(state, group[0].rule), f"{work_dir}/resolved/pass={number}/folders")
-            actions = select_candidates(state, group[0].rule, folders=folders).select(
+            folders = stored(folder_plan(numbered, group[0].rule), f"{resolved}/folders")
+            current = _possibly_in(numbered.messages, folders, moves)
+            if moves is not None:
+                current = moves.apply(current)
+            actions = select_candidates(numbered.replace(messages=current), group[0].rule, folders=folders).select(
                 "store_id", "message_id", F.lit(0).alias("step"), F.lit(group[0].rule_id).cast("long").alias("rule_id"),
                 F.col("mailbox_id").alias("from_mailbox_id"), "to_mailbox_id", "status",
             )
         else:
-            actions = replay_rules(state, group, f"{work_dir}/resolved/pass={number}")
-        path = f"{work_dir}/actions/pass={number}"
-        actions.write.mode("errorifexists").parquet(path)
-        moved = spark.read.parquet(path).where((F.col("status") == MOVED) & ~F.col("rule_id").isin(previews)).groupBy("store_id", "message_id").agg(
-            F.max_by("to_mailbox_id", "step").alias("to_mailbox_id")
-        )
+            actions = replay_rules(numbered, group, resolved, moves)
+        acted = stored(_named(actions, stores), f"{work_dir}/actions/pass={number}")
+        moved = _numbered(acted.where((F.col("status") == MOVED) & ~F.col("rule_id").isin(previews)), stores)
+        left = stored(moved.select("store_id", F.col("from_mailbox_id").alias("mailbox_id")).distinct(), f"{resolved}/left")
+        latest = moved.groupBy("store_id", "message_id").agg(F.max_by("to_mailbox_id", "step").alias("to_mailbox_id"))
         if moves is not None:
-            moved = moves.join(moved, ["store_id", "message_id"], "left_anti").unionByName(moved)
-        moved.write.mode("errorifexists").parquet(f"{work_dir}/moves/pass={number}")
-        moves = spark.read.parquet(f"{work_dir}/moves/pass={number}")
+            latest = moves.latest.join(latest, ["store_id", "message_id"], "left_anti").unionByName(latest)
+            left = moves.left.unionByName(left)
+        moves = _Moves(stored(latest, f"{work_dir}/moves/pass={number}"), left)
     rejected = [(r.rule_id, None, r.problem) for r in live if r.problem is not None]
     spark.createDataFrame(rejected, "rule_id long, store_id string, reason string") \
         .write.mode("append").parquet(f"{work_dir}/rejected")
-    final = messages_by_id(messages)
+    final = messages_by_id(numbered.messages)
     if moves is not None:
-        final = apply_moves(final, moves.withColumn("status", F.lit(MOVED)))
-    final.write.mode("errorifexists").parquet(f"{work_dir}/messages")
+        final = apply_moves(final, moves.latest.withColumn("status", F.lit(MOVED)))
+    _named(final, stores).write.option("compression", "zstd").mode("errorifexists").parquet(f"{work_dir}/messages")
     if passes:
         actions = spark.read.schema(ACTIONS_SCHEMA).parquet(f"{work_dir}/actions")
     else:

@@ -65,6 +65,25 @@ def test_rules_in_order_equal_one_job_per_rule(spark):
     assert len([name for name in os.listdir(f"{work}/actions") if name.startswith("pass=")]) == 3
 
 
+def test_later_passes_find_moved_messages_by_store_number(spark):
+    # The third pass covers only a folder that the first one moves mail to; no store is named c.
+    rules = [
+        (1, "move", "%INBOX%", "%shop.test", "like", None, False, "INBOX", "Archive", 1, False, None, 1),
+        (2, "deduplicate", "%INBOX%", None, None, None, False, "INBOX", "Deleted Messages", 1, False, "b", 2),
+        (3, "delete", "%Archive", "alerts@shop.test", "equals", None, False, "Archive", "Deleted Messages", 1, False, None, 3),
+        (4, "delete", "%", "%", "like", None, False, "INBOX", "Deleted Messages", 1, False, "c", 4),
+    ]
+    tables = fixture_tables(spark, stores=("a", "b"), repeat_rows=True)
+    saved = saved_rules(spark.createDataFrame(rules, MAIL_TABLES["cleanup_rules"]))
+    work = os.path.join(tempfile.mkdtemp(prefix="rulebook-"), "run")
+    got = apply_cleanup_rules(tables, saved, work)
+    actions = sorted(tuple(r) for r in got.actions.collect())
+    assert (actions, sorted(tuple(r) for r in got.messages.collect())) == _sequential(tables, saved)
+    assert {(a[0], a[1]) for a in actions if a[5] == "moved"} == {(1, "a"), (1, "b"), (2, "b"), (3, "a"), (3, "b")}
+    # Long store ids are not sent along with every message.
+    assert dict(spark.read.parquet(f"{work}/moves/pass=2").dtypes)["store_id"] == "bigint"
+
+
 def test_previews_include_rules_that_must_not_run(spark):
     # The destination of rule 1 is its source, and the trash of rule 2 lies in its scope.
     rules = [
