publish_cleanup_versions: read moves without reading whole slices

Symptom: publishing versions of 2.6 million messages read 35.2 million rows.
Evidence: listing the moves read every row of every rewritten slice (7.8 million rows for three versions), and one more pass over the first version only asked which slices exist.
Fix: moved messages are stored first in the files of their slice, so Parquet skips the rest when moves are read; file names tell which slices exist.
Effect: at 1 GB of input CPU 2014 -> 1453 s, shuffle 5.14 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 4.76 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 8306 -> 5739 s, shuffle 32.39 -> 32.56 GB, spill 0.00 -> 0.00 GB, read 30.77 -> 29.26 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 2215 -> 2215 MB; with hot keys, at 1 GB of input CPU 1968 -> 1978 s, shuffle 5.12 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 4.73 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -4,7 +4,8 @@ Messages are stored in slices: ranges of ids of one store stay together, and a
 number of slices fixed at the first version holds them all.  A job that moves
 messages rewrites the slices holding them; the new version's manifest lists
 these and, for the rest, what earlier versions wrote.  Nothing is changed or
-removed, so earlier versions stay readable.
+removed, so earlier versions stay readable.  Moved messages come first in the
+files of their slice, so that reading the moves of a version skips the others.
 
     data/<written by>/slice=<number>/*.parquet
     versions/version=<number>/                 the manifest, written last
@@ -16,6 +17,7 @@ publish; readers need no coordination.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -63,10 +65,11 @@ class MessageVersions:
         part = F.pmod(F.expr(f"message_id div {RANGE_IDS}"), F.lit(SLICE_PARTS))
         placed = messages.withColumns({"slice": slice_of(slices), "part": part}).repartition("slice", "part").distinct().drop("part")
         name = self._write(placed.withColumns({"moved": F.lit(False), "from_mailbox_id": F.lit(None).cast("bigint")}))
-        stored = self.spark.read.schema("message_id bigint, slice int").parquet(self._data(name)).select("slice").distinct()
+        # The names of the files tell which slices there are; no row is read for that.
+        files = self.spark.read.schema(MAIL_TABLES["messages"]).parquet(self._data(name)).inputFiles()
+        stored = sorted({int(re.search(r"/slice=(\d+)/", file)[1]) for file in files})
         # A row of no slice keeps their number, even for an empty table.
-        kept = self.spark.createDataFrame([(-1, slices, "")], _MANIFEST)
-        self._list(0, kept.unionByName(stored.select("slice", F.lit(slices).alias("slices"), F.lit(name).alias("written_by"))))
+        self._list(0, self.spark.createDataFrame([(-1, slices, ""), *((number, slices, name) for number in stored)], _MANIFEST))
 
     def publish_moves(self, version: int, actions: DataFrame) -> int:
         """Apply the moves of a stored action table to a version and store the
@@ -94,7 +97,8 @@ class MessageVersions:
             rows = self._rows(manifest.where(here)).withColumn("from_mailbox_id", F.col("mailbox_id"))
             changed = apply_moves(rows, F.broadcast(moved.where(here).select("store_id", "message_id", "to_mailbox_id", "status")))
             left = ~F.col("mailbox_id").eqNullSafe(F.col("from_mailbox_id"))
-            name = self._write(changed.withColumns({"slice": slice_of(slices), "moved": left}))
+            changed = changed.withColumns({"slice": slice_of(slices), "moved": left})
+            name = self._write(changed.sortWithinPartitions("slice", F.desc("moved")))
             written += [(number, slices, name) for number in run]
         kept = manifest.where(~F.col("slice").isin([row["slice"] for row in touched]))
         self._list(version + 1, kept.unionByName(self.spark.createDataFrame(written, _MANIFEST)))
@@ -130,8 +134,8 @@ class MessageVersions:
 
     def moves(self, version: int) -> DataFrame:
         """What changed from the version before: (store_id, message_id,
-        from_mailbox_id, to_mailbox_id).  Reads only rewritten slices, whose rows
-        say where a message was before."""
+        from_mailbox_id, to_mailbox_id).  Reads only the first rows of rewritten
+        slices, which say where a message was before."""
         new = self._manifest(version).join(self._manifest(version - 1), ["slice", "written_by"], "left_anti")
         return self._rows(new, _WITH_MOVES).where("moved").select(
             "store_id", "message_id", "from_mailbox_id", F.col("mailbox_id").alias("to_mailbox_id")

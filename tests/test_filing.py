@@ -202,6 +202,28 @@ def test_versions_share_what_did_not_change(spark):
     assert empty.publish_moves(0, actions) == 1 and empty.read(1).count() == 0 == empty.moves(1).count()
 
 
+def test_versions_store_moved_messages_first(spark):
+    tables = fixture_tables(spark, stores=tuple("abcdefgh"), repeat_rows=True)
+    lost = spark.createDataFrame([("a", 50, None, None, None, None, None)] * 2, tables.messages.schema)
+    folder = _folder("versions")
+    published = MessageVersions(spark, folder)
+    published.publish_first(tables.messages.union(lost), slices=3)
+    # Message 14 is in folder 3 already, and no store has a message 99.
+    moves = [(s, m, 3, status) for s in "ab" for m, status in [(9, "moved"), (13, "moved"), (14, "moved"), (50, "moved"), (99, "moved"), (1, "skipped")]]
+    actions = spark.createDataFrame(moves, "store_id string, message_id long, to_mailbox_id long, status string")
+    published.publish_moves(0, actions)
+    assert _rows(published.moves(1).na.fill(-1), "store_id", "message_id", "from_mailbox_id", "to_mailbox_id") == [
+        ("a", 9, 1, 3), ("a", 13, 99, 3), ("a", 50, -1, 3), ("b", 9, 1, 3), ("b", 13, 99, 3)
+    ]
+    assert published.read(1).count() == published.read(0).count() == 8 * 14 + 1
+    moved_rows = {}
+    for file in published.read(1).inputFiles():
+        rows = spark.read.parquet(file).select("moved", "_metadata.row_index").orderBy("row_index").collect()
+        moved_rows[file] = [row.moved for row in rows]
+    assert sum(map(sum, moved_rows.values())) == 5
+    assert all(found == sorted(found, reverse=True) for found in moved_rows.values())
+
+
 def test_old_mail_is_judged_by_its_own_account(spark):
     mailboxes = fixture_tables(spark).mailboxes
     second = spark.createDataFrame([("a", 9, "imap://two//Archive", 2, "Archive"), ("a", 8, None, None, "INBOX")], mailboxes.schema)
