@@ -5,9 +5,9 @@ the same person.  The smallest ``address_id`` of such spellings stands for all
 of them (``people``), so that large tables are joined and compared by number.
 Mail is outgoing if it lies in a sent folder, whatever the account.
 
-Messages are counted per id before any text is joined, so neither a very
-frequent sender nor a very large folder makes one task larger than others.
-Identical repeated rows, of messages and of recipients, count once.
+Messages are counted before any text is joined, so neither a very frequent
+sender nor a very large folder makes one task larger than others.  Identical
+repeated rows, of messages and of recipients, count once.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.functions.ids import id_bit, id_block
 from mailsift.functions.text import normal_address
 from mailsift.operators.duplicates import INBOX_NAMES, SENT_NAMES
 
@@ -46,27 +47,35 @@ def strangers(messages: DataFrame, mailboxes: DataFrame, addresses: DataFrame, r
 
 def correspondents(messages: DataFrame, mailboxes: DataFrame, addresses: DataFrame, recipients: DataFrame) -> DataFrame:
     """Mail with each person: (store_id, address, received, written, to_self,
-    spellings).  ``to_self`` counts messages whose sender is also a recipient."""
+    spellings).  ``to_self`` counts messages whose sender is also a recipient.
+
+    The messages by and to a person are sets of ids (``functions.ids``), in which
+    repeated rows make no difference.  Tasks hold their part of the addresses in
+    memory, and neither sort messages and recipients nor compare their rows.
+    """
     known = people(addresses)
-    folders = _sent_folders(mailboxes).withColumn("outgoing", F.lit(True))
-    mail = (
-        messages.select("store_id", "message_id", "mailbox_id", "sender_id").distinct()
-        .join(folders, ["store_id", "mailbox_id"], "left").withColumn("outgoing", F.coalesce("outgoing", F.lit(False)))
+    persons, here = known.hint("shuffle_hash"), ["store_id", "address_id"]
+    block, bit, none = id_block("message_id").alias("block"), id_bit("message_id"), F.lit(0).cast("long")
+    by = messages.select("store_id", "message_id", F.col("sender_id").alias("address_id")).join(persons, here)
+    mail = by.select("store_id", "person", block, bit.alias("by"), none.alias("to")).unionByName(
+        recipients.join(persons, here).select("store_id", "person", block, none.alias("by"), bit.alias("to"))
+    )
+    outgoing = messages.join(_sent_folders(mailboxes), ["store_id", "mailbox_id"], "left_semi").groupBy("store_id", block).agg(
+        F.bit_or(bit).alias("outgoing")
     )
-    by_id = mail.where("not outgoing").groupBy("store_id", F.col("sender_id").alias("address_id")).agg(F.count("*").alias("received"))
-    received = by_id.join(known, ["store_id", "address_id"]).groupBy("store_id", "person").agg(F.sum("received").alias("received"))
-
-    senders = known.select("store_id", F.col("address_id").alias("sender_id"), F.col("person").alias("sender"))
-    sent_to = recipients.join(known, ["store_id", "address_id"]).select("store_id", "message_id", "person").distinct()
-    met = sent_to.join(mail.join(senders, ["store_id", "sender_id"], "left"), ["store_id", "message_id"])
-    sent = met.groupBy("store_id", "person").agg(
-        F.count_if("outgoing").alias("written"), F.count_if(F.col("sender") == F.col("person")).alias("to_self")
+    sets = mail.groupBy("store_id", "person", "block").agg(F.bit_or("by").alias("by"), F.bit_or("to").alias("to")).join(
+        outgoing.hint("shuffle_hash"), ["store_id", "block"], "left"
+    ).withColumn("outgoing", F.coalesce("outgoing", none))
+    by, to, outgoing = F.col("by"), F.col("to"), F.col("outgoing")
+    counts = sets.groupBy("store_id", "person").agg(
+        F.sum(F.bit_count(by.bitwiseAND(F.bitwise_not(outgoing)))).alias("received"),
+        F.sum(F.bit_count(to.bitwiseAND(outgoing))).alias("written"),
+        F.sum(F.bit_count(by.bitwiseAND(to))).alias("to_self"),
     )
     texts = addresses.join(known, ["store_id", "address_id"]).select("store_id", "person", "address").distinct()
     texts = texts.groupBy("store_id", "person").agg(
         normal_address(F.min("address")).alias("address"), F.count("*").alias("spellings")
     )
-    counts = received.join(sent, ["store_id", "person"], "full").fillna(0)
     return counts.join(texts, ["store_id", "person"]).where("received + written + to_self > 0").select(
         "store_id", "address", "received", "written", "to_self", "spellings"
     )

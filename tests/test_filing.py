@@ -4,6 +4,7 @@ contacts, on hand-checked rows.  See ``tests.fixture`` for the messages."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -251,6 +252,25 @@ def test_contacts_merge_spellings(spark):
     assert _rows(unknown, "address_id") == [(3,), (8,)]
 
 
+def test_contacts_count_odd_and_repeated_rows_once(spark):
+    tables = fixture_tables(spark)
+    # Folder 2 holds sent mail; ids lie at both ends of a block of 64 and far away.
+    mail = [(-1, 1, 1), (0, 2, 4), (63, 2, 1), (64, 2, 1), (65, None, 1), (1 << 40, 2, None), (66, 99, 99), (67, 1, 2)]
+    messages = spark.createDataFrame([("a", i, None, box, sender, None, None) for i, box, sender in mail] * 2, tables.messages.schema)
+    to = [(-1, 1), (0, 1), (0, 2), (63, 2), (64, 4), (65, 4), (1 << 40, 4), (66, 99), (67, None), (5000, 4)]
+    recipients = spark.createDataFrame([("a", *pair) for pair in to] * 3 + [("b", 64, 4)], MAIL_TABLES["recipients"])
+    found = contacts.correspondents(messages, tables.mailboxes, tables.addresses, recipients)
+    assert _rows(found, "store_id", "address", "received", "written", "to_self", "spellings") == [
+        ("a", "alerts@shop.test", 0, 2, 0, 2),   # written 64 and the last
+        ("a", "news@example.com", 3, 2, 2, 2),   # received -1, 65 and 67, written 0 and 63, to oneself -1 and 63
+    ]
+    nothing = contacts.correspondents(messages.limit(0), tables.mailboxes, tables.addresses, recipients)
+    assert nothing.count() == 0
+    # Tasks hold no list of single messages to find repeated rows.
+    keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", found._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("message_id" in some for some in keys)
+
+
 def test_filing_is_suggested_from_most_used_folders(spark):
     tables = fixture_tables(spark, repeat_rows=True)
     rows = [("a", 100 + i, None, box, 4, None, None) for i, box in enumerate([4, 4, 6, 6, 2, 2, 2])]
