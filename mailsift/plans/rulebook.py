cleanup_rules_preview: send each email id between tasks once

Symptom: previewing saved rules over 90 MB of tables shuffled 618 MB.
Evidence: most of it was for the deduplicate rules, which sent the long email ids between tasks three times: twice to find repeated rows and once to compare folders.
Fix: one aggregate finds the copies that all rules keep, and only redundant copies are checked for repeats; what rules say about folders is stored first, so messages outside every scope are left out before the shuffle. rule_impact_by_folder shares these steps, and rule_overlap the second one.
Effect: at 1 GB of input CPU 1192 -> 973 s, shuffle 6.87 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 610 -> 577 MB; at 6 GB of input CPU 5099 -> 4024 s, shuffle 45.86 -> 24.16 GB, spill 0.00 -> 0.00 GB, read 8.07 -> 8.08 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 573 -> 539 MB; with hot keys, at 1 GB of input CPU 1142 -> 944 s, shuffle 6.78 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 644 -> 610 MB.

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mailsift.config import stored
+from mailsift.config import new_work_dir, stored
 from mailsift.functions.patterns import like
 from mailsift.operators.actions import FAILED, MOVED, SKIPPED, apply_moves
 from mailsift.operators.duplicates import KEY
@@ -246,23 +246,29 @@ def rule_sanity_checks(cleanup_rules: DataFrame, mailboxes: DataFrame) -> DataFr
 # ------------------------------------------------------------------ one pass over many rules
 
 
-def _surplus_of_rules(messages: DataFrame, folders: DataFrame) -> DataFrame:
+def _surplus_of_rules(messages: DataFrame, folders: DataFrame, rule_ids: list[int]) -> DataFrame:
     """Redundant copies under each of several deduplicate rules, whose scopes
     and decisions ``folders`` holds.
 
-    The lowest id of an email in each folder is found once for all rules; only
-    these few rows are repeated for each rule to find the copies that it keeps.
-    A copy is repeated last, for the rules under which it is redundant.
+    One aggregate finds the copy of each email that every rule keeps; the long
+    email ids are not sent between tasks again.  A copy is repeated last, for the
+    rules under which it is redundant, so only those copies are compared to find
+    repeated rows.
     """
-    copies = messages.where("global_message_id is not null").select("store_id", "message_id", "mailbox_id", "global_message_id").distinct()
-    lowest = copies.groupBy(*KEY, "mailbox_id").agg(F.min("message_id").alias("lowest"))
-    kept = lowest.join(folders, ["store_id", "mailbox_id"]).select(*KEY, "lowest", F.inline("decisions")).groupBy("rule_id", *KEY).agg(
-        F.min("lowest").alias("message_id")
+    copies = messages.where("global_message_id is not null")
+    lowest = [F.min(F.when(F.array_contains("decisions.rule_id", F.lit(i).cast("long")), F.col("message_id"))) for i in rule_ids]
+    kept = copies.join(folders, ["store_id", "mailbox_id"]).groupBy(*KEY).agg(
+        F.array(*[F.struct(F.lit(i).cast("long").alias("rule_id"), low.alias("message_id")) for i, low in zip(rule_ids, lowest)]).alias("kept")
     )
-    kept_by = kept.groupBy("store_id", "message_id").agg(F.collect_set("rule_id").alias("kept_by"))
-    found = copies.join(folders, ["store_id", "mailbox_id"]).join(kept_by, ["store_id", "message_id"], "left")
+    kept_by = kept.select("store_id", F.inline("kept")).where("message_id is not null").groupBy("store_id", "message_id").agg(
+        F.collect_set("rule_id").alias("kept_by")
+    )
+    found = _possibly_in(copies, folders, None).select("store_id", "message_id", "mailbox_id").join(
+        kept_by, ["store_id", "message_id"], "left"
+    ).join(folders, ["store_id", "mailbox_id"])
     surplus = F.filter("decisions", lambda d: ~F.coalesce(F.array_contains("kept_by", d["rule_id"]), F.lit(False)))
-    return found.select("store_id", "message_id", "mailbox_id", F.inline(surplus))
+    found = found.select("store_id", "message_id", "mailbox_id", surplus.alias("surplus")).where(F.size("surplus") > 0)
+    return found.distinct().select("store_id", "message_id", "mailbox_id", F.inline("surplus"))
 
 
 def rule_candidates(tables: MailTables, rules: list[SavedRule], gate: bool) -> DataFrame:
@@ -270,9 +276,12 @@ def rule_candidates(tables: MailTables, rules: list[SavedRule], gate: bool) -> D
 
     (rule_id, store_id, message_id, mailbox_id, status, to_mailbox_id); one
     row per rule and distinct candidate.  Rules that must not run are
-    evaluated too, so a preview shows what they would reach.
+    evaluated too, so a preview shows what they would reach.  What the rules
+    say about folders is stored first: Spark then knows how little it is and
+    needn't shuffle messages to join it.
     """
     messages, = tables.require("messages")
+    work_dir = new_work_dir(messages.sparkSession, "rule-candidates")
     live = [r for r in rules if r.rule is not None]
     criteria = [r for r in live if r.rule.job != "deduplicate"]
     dedup = [r for r in live if r.rule.job == "deduplicate"]
@@ -280,14 +289,14 @@ def rule_candidates(tables: MailTables, rules: list[SavedRule], gate: bool) -> D
 
     parts = []
     if criteria:
-        reached = _with_matching_rules(tables, messages, criteria).join(
-            folder_decisions(tables, criteria, gate), ["store_id", "mailbox_id"]
-        )
+        folders = stored(folder_decisions(tables, criteria, gate), f"{work_dir}/folders")
+        reached = _with_matching_rules(tables, _possibly_in(messages, folders, None), criteria).join(folders, ["store_id", "mailbox_id"])
         hits = F.filter("decisions", lambda d: F.array_contains("matching", d["rule_id"]))
         reached = reached.select("store_id", "message_id", "mailbox_id", hits.alias("hits")).where(F.size("hits") > 0)
         parts.append(reached.distinct().select("store_id", "message_id", "mailbox_id", F.inline("hits")).select(*cols))
     if dedup:
-        parts.append(_surplus_of_rules(messages, folder_decisions(tables, dedup, gate).drop("is_destination")).select(*cols))
+        folders = stored(folder_decisions(tables, dedup, gate).drop("is_destination"), f"{work_dir}/deduplicated")
+        parts.append(_surplus_of_rules(messages, folders, [r.rule_id for r in dedup]).select(*cols))
     if not parts:
         return messages.sparkSession.createDataFrame(
             [], "rule_id long, store_id string, message_id long, mailbox_id long, status string, to_mailbox_id long")

@@ -117,3 +117,23 @@ def test_deduplicate_rules_share_their_first_aggregate(spark):
         if "Generate inline" in line:
             below = [x for j, x in enumerate(plan) if j > i and all(depth[k] > depth[i] for k in range(i + 1, j + 1))]
             assert any("Aggregate" in x for x in below)
+
+
+def test_deduplicate_rules_group_emails_once(spark):
+    rules = [(i, "deduplicate", scope, None, None, None, False, "INBOX", "Deleted Messages", 1, False, store, i)
+             for i, (scope, store) in enumerate([("%INBOX%", None), ("%", "b"), ("%nowhere%", None)])]
+    tables = fixture_tables(spark, stores=("a", "b"), repeat_rows=True)
+    # Without a folder or an email id, with an empty email id, and the lowest copy of an email.
+    odd = [("b", 50, "g100", None), ("b", 51, None, 1), ("b", 52, "", 1), ("b", 53, "", 4), ("b", 0, "g100", 4)]
+    more = spark.createDataFrame([(*row, None, None, None) for row in odd] * 2, tables.messages.schema)
+    tables = tables.replace(messages=tables.messages.union(more))
+    saved = saved_rules(spark.createDataFrame(rules, MAIL_TABLES["cleanup_rules"]))
+    found = rule_candidates(tables, saved, gate=False)
+    got = sorted((r.rule_id, r.store_id, r.message_id) for r in found.collect())
+    want = []
+    for r in saved:
+        scope = distinct_messages(filter_mailbox(tables.messages, tables.mailboxes, r.rule.mailbox_like))
+        want += [(r.rule_id, x.store_id, x.message_id) for x in surplus_duplicates(scope).collect() if r.rule.store_id in (None, x.store_id)]
+    assert got == sorted(want) and (1, "b", 53) in got and (1, "b", 1) in got and (0, "b", 1) not in got
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("Aggregate [" in line and "global_message_id" in line for line in plan) == 1
